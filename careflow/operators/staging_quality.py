@@ -67,18 +67,22 @@ def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: i
     pairs are ever formed). Rounds repeat until no label changes; the lineage is
     cut with ``checkpoint`` every few rounds.
     """
-    label = nodes.select("cd_cliente", F.col("cd_cliente").alias("label"))
+    links = links.cache()
+    # First round straight from the links: each node takes the smallest node sharing an attribute.
+    label = nodes.select("cd_cliente", F.col("cd_cliente").alias("label")).cache()
     for round_no in range(1, max_rounds + 1):
         attr_label = links.join(label, "cd_cliente").groupBy("attr").agg(F.min("label").alias("alabel"))
         offered = links.join(attr_label, "attr").groupBy("cd_cliente").agg(F.min("alabel").alias("offer"))
         new = (label.join(offered, "cd_cliente", "left")
                .select("cd_cliente", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        if round_no % checkpoint_every == 0:
-            new = new.checkpoint()
+        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
         changed = new.join(label.withColumnRenamed("label", "old"), "cd_cliente").where(F.col("label") < F.col("old"))
-        if changed.isEmpty():
-            return new
+        done = changed.isEmpty()
+        label.unpersist()
         label = new
+        if done:
+            links.unpersist()
+            return label
     raise RuntimeError("identity clusters did not converge")
 
 
