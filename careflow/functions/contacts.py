@@ -40,18 +40,17 @@ def cpf_digits(c: Column | str) -> Column:
     return F.when(F.length(d) > 0, d)
 
 
-def _check_digit(d: Column, n: int) -> Column:
+def _check_digit(digits: Column, n: int) -> Column:
     # Weighted sum of the first n digits with weights n+1 .. 2; remainder below 2 gives 0.
-    total = sum(F.substring(d, i + 1, 1).cast("int") * (n + 1 - i) for i in range(n))
-    r = total % 11
+    weighted = F.zip_with(F.slice(digits, 1, n), F.sequence(F.lit(n + 1), F.lit(2), F.lit(-1)), lambda a, b: a * b)
+    r = F.aggregate(weighted, F.lit(0), lambda acc, x: acc + x) % 11
     return F.when(r < 2, F.lit(0)).otherwise(11 - r)
 
 
 def cpf_is_valid(digits: Column | str) -> Column:
     """11 digits, not all equal, both mod-11 check digits right."""
     d = col(digits)
-    shape = (F.length(d) == 11) & d.rlike("^[0-9]{11}$") & ~d.rlike(r"^([0-9])\1{10}$")
-    return F.coalesce(
-        F.when(shape, (_check_digit(d, 9) == F.substring(d, 10, 1).cast("int"))
-               & (_check_digit(d, 10) == F.substring(d, 11, 1).cast("int"))),
-        F.lit(False))
+    shape = d.rlike("^[0-9]{11}$") & ~d.rlike(r"^([0-9])\1{10}$")
+    xs = F.transform(F.split(d, ""), lambda c: c.cast("int"))
+    ok = (_check_digit(xs, 9) == F.element_at(xs, 10)) & (_check_digit(xs, 10) == F.element_at(xs, 11))
+    return F.coalesce(F.when(shape, ok), F.lit(False))
