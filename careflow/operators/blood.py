@@ -54,7 +54,7 @@ def transform_load_log(methods: DataFrame, run_id: int) -> LoadResult:
     return LoadResult(loaded, log)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the job returns.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the job returns.
 
 BLOOD_COMPONENT_FLAG_SQL = """SELECT nr_sequencia, ds_proc_exame,
     CASE WHEN contains(upper(ds_proc_exame), 'PLAQUETA') OR contains(upper(ds_proc_exame), 'HEMACIA') THEN 'S'

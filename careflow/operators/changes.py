@@ -172,7 +172,7 @@ def register_history(changes: DataFrame) -> DataFrame:
                      F.when(deleted, "S").otherwise("N").alias("ie_excluido"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs return.
 
 APPEND_ONLY_GUARD_SQL = """SELECT DISTINCT nr_seq_alteracao, ie_operacao,
     CASE WHEN ie_operacao = 'I' THEN 'S' ELSE 'N' END AS ie_aceito,

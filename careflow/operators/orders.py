@@ -105,7 +105,7 @@ def supplier_delivery_delay(items: DataFrame) -> DataFrame:
                  F.count(F.when(delay > 0, 1)).alias("qt_atrasados")))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs return.
 
 REJECTED_BRAND_ALERT_SQL = """WITH e AS (SELECT DISTINCT * FROM mat_marca_aval WHERE nr_seq_status_aval = 2),
   p AS (SELECT * FROM oc_item WHERE dt_baixa IS NULL

@@ -166,7 +166,7 @@ def contact_quality_report(persons: DataFrame) -> DataFrame:
                        F.count(F.when(~phone & ~email, 1)).alias("qt_sem_contato"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs return.
 
 BACKFILL_CANDIDATES_SQL = """SELECT p.cd_pessoa,
     CASE WHEN p.nr_cliente IS NULL AND p.nr_cliente_dv IS NULL THEN '0'

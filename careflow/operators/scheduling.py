@@ -265,7 +265,7 @@ def reminder_outbox(agenda: DataFrame, persons: DataFrame, as_of: str = AS_OF) -
                     F.lit(1).cast("bigint").alias("nr_seq_processo")))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs return.
 
 _MODALITY_SQL = """CASE substring(coalesce({c}, ''), 1, 3)
       WHEN 'TC ' THEN 'TOMOGRAFIA COMPUTADORIZADA ' WHEN 'RM ' THEN 'RESSONÂNCIA MAGNÉTICA '

@@ -172,7 +172,7 @@ def register_staging_discrepancy(staging: DataFrame, persons: DataFrame) -> Data
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("DATE_RE", "TIME_RE")]
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs return.
 
 _DATE_OK_SQL = """(regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND try_strptime({c}, '%d/%m/%Y') IS NOT NULL)"""
 

@@ -133,7 +133,7 @@ def daily_admissions_discharges(stays: DataFrame) -> DataFrame:
                     (F.sum("adm").over(w) - F.sum("gone").over(w)).cast("bigint").alias("qt_internados_fim")))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the jobs return.
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs return.
 
 LENGTH_OF_STAY_BY_CLINIC_SQL = """SELECT ds_clinica, CAST(date_trunc('month', dt_alta) AS DATE) AS dt_mes, count(*) AS qt_altas,
     avg(epoch_us(dt_alta - dt_entrada) / 86400e6) AS media_dias, max(epoch_us(dt_alta - dt_entrada) / 86400e6) AS max_dias

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, gathered from the operator modules.
+"""Expected-result SQL of the jobs, gathered from the operator modules.
 
 Each operator module states, next to its code, DuckDB SQL for the jobs whose
 result SQL can express (constants named ``<JOB>_SQL``). Tests run it over the
@@ -14,7 +14,7 @@ MODULES = (blood, changes, integration, messaging, orders, registry, scheduling,
 
 
 def oracle_queries() -> dict[str, str]:
-    """Job name -> DuckDB SQL for every job that has reference SQL."""
+    """Job name -> DuckDB SQL for every job that has expected-result SQL."""
     out: dict[str, str] = {}
     for module in MODULES:
         for name, value in vars(module).items():

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python brute force on the test tables."""
+"""Jobs without expected-result SQL, checked against plain-Python brute force on the test tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns on the same tables."""
+"""Every job with expected-result SQL returns exactly what the SQL returns on the same tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ QUERIES = oracle_queries()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     spark_cols, spark_rows = rows_of_spark(getattr(jobs, name)(spark, sf001))
     duck_cols, duck_rows = duckdb_rows(sf001, QUERIES[name])
     problem = diff(spark_cols, spark_rows, duck_cols, duck_rows)
