@@ -45,7 +45,7 @@ def rejected_brand_alert(events: DataFrame, items: DataFrame, as_of: str = AS_OF
 
 def alert_outbox(alerts: DataFrame) -> DataFrame:
     """E-mail outbox rows for alerts, keyed by event so a rerun rewrites the same rows."""
-    body = F.concat_ws(F.lit("\r\n"),
+    body = F.concat_ws("\r\n",
                        F.concat(F.lit("Marca: "), F.coalesce("ds_marca", F.lit(""))),
                        F.concat(F.lit("Referência: "), F.coalesce("cd_referencia", F.lit(""))),
                        F.concat(F.lit("Equipamento: "), F.coalesce("ds_equipamento", F.lit(""))),
