@@ -8,12 +8,14 @@ and collapse to one event.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.contacts import clean_phone, phone_is_valid
+from careflow.functions.ordering import earliest_after, latest_before
 
 FIELDS = ["nm_pessoa", "ie_sexo", "nr_celular", "ds_email", "dt_obito"]
+BUCKET_EVENTS = 100_000  # events per bucket of the ordered lookups (by event number)
 ALLOWED_SEX = ("F", "I", "M")
 DEATH_PROFILES = (1, 4)
 REASON_OPEN_STAY = "atendimento aberto"
@@ -158,17 +160,26 @@ def merge_changes(persons: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def register_history(changes: DataFrame) -> DataFrame:
-    """One version per event: fields carried forward since the last delete, valid until the next event."""
+    """One version per event: fields carried forward since the last delete, valid until the next event.
+
+    Carried values are latest-earlier lookups split by day of the change, so a
+    patient with a very long history is not replayed in one task.
+    """
     ev = distinct_changes(changes)
-    order = Window.partitionBy("cd_pessoa").orderBy("nr_seq_alteracao")
-    ev = ev.withColumn("_seg", F.sum(F.when(F.col("ie_operacao") == "D", 1).otherwise(0)).over(
-        order.rowsBetween(Window.unboundedPreceding, -1)))
-    ev = ev.withColumn("_seg", F.coalesce("_seg", F.lit(0)))
-    carry = Window.partitionBy("cd_pessoa", "_seg").orderBy("nr_seq_alteracao").rowsBetween(Window.unboundedPreceding, 0)
+    seq = F.col("nr_seq_alteracao")
+    bucket = F.floor(seq / F.lit(BUCKET_EVENTS))
+    order = [seq]
     deleted = F.col("ie_operacao") == "D"
-    fields = [F.when(deleted, None).otherwise(F.last(f, ignorenulls=True).over(carry)).alias(f) for f in FIELDS]
-    return ev.select("cd_pessoa", "nr_seq_alteracao", F.col("dt_alteracao").alias("dt_inicio"),
-                     F.lead("dt_alteracao").over(order).alias("dt_fim"), *fields,
+    ev = latest_before(ev, ["cd_pessoa"], bucket, order, F.when(deleted, seq), "_last_d", inclusive=True)
+    carried = {f"_c_{f}": F.when(~deleted & F.col(f).isNotNull(), F.struct(seq.alias("s"), F.col(f).alias("v")))
+               for f in FIELDS}
+    carried["_d_at"] = F.when(deleted, seq)
+    ev = latest_before(ev, ["cd_pessoa"], bucket, order, carried, inclusive=True)
+    ev = earliest_after(ev, ["cd_pessoa"], bucket, order, F.col("dt_alteracao"), "dt_fim")
+    since_delete = lambda f: F.when(F.col("_last_d").isNull() | (F.col(f"_c_{f}.s") > F.col("_last_d")),
+                                    F.col(f"_c_{f}.v"))
+    fields = [F.when(deleted, None).otherwise(since_delete(f)).alias(f) for f in FIELDS]
+    return ev.select("cd_pessoa", "nr_seq_alteracao", F.col("dt_alteracao").alias("dt_inicio"), "dt_fim", *fields,
                      F.when(deleted, "S").otherwise("N").alias("ie_excluido"))
 
 

@@ -7,11 +7,12 @@ evaluation events, so a few very busy equipments never multiply rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.dates import seconds_between, ts
 from careflow.functions.lists import ordered_join
+from careflow.functions.ordering import day_bucket, earliest_after
 
 AS_OF = "2025-10-01 00:00:00"
 REJECTED = 2
@@ -56,14 +57,18 @@ def alert_outbox(alerts: DataFrame) -> DataFrame:
 
 
 def brand_status_history(events: DataFrame) -> DataFrame:
-    """Validity interval of every evaluation status per (brand, equipment)."""
+    """Validity interval of every evaluation status per (brand, equipment).
+
+    The next event of a pair is an earliest-later lookup split by day, so a
+    pair with a very long history is not one task.
+    """
     ev = distinct_events(events).where(F.col("nr_seq_status_aval").isNotNull())
-    w = Window.partitionBy("nr_sequencia", "cd_equipamento").orderBy("dt_evento", "nr_seq_evento")
-    nxt = F.lead("dt_evento").over(w)
-    is_last = F.lead("nr_seq_evento").over(w).isNull()
+    keys = ["nr_sequencia", "cd_equipamento"]
+    ev = earliest_after(ev, keys, day_bucket("dt_evento"), [F.col("dt_evento"), F.col("nr_seq_evento")],
+                        {"dt_fim": F.col("dt_evento"), "_next": F.col("nr_seq_evento")})
     return ev.select("nr_sequencia", "cd_equipamento", "nr_seq_evento", "nr_seq_status_aval",
-                     F.col("dt_evento").alias("dt_inicio"), nxt.alias("dt_fim"),
-                     F.when(is_last, "S").otherwise("N").alias("ie_atual"))
+                     F.col("dt_evento").alias("dt_inicio"), "dt_fim",
+                     F.when(F.col("_next").isNull(), "S").otherwise("N").alias("ie_atual"))
 
 
 def current_status(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ time order; they are zipped and sorted per row, with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.dates import month_start, seconds_between, ts
@@ -102,7 +102,8 @@ def readmission_30_days(stays: DataFrame, days: int = READMISSION_DAYS) -> DataF
     """Stays starting 0..``days`` days after the same patient's previous discharge."""
     prev = F.struct(F.col("nr_atendimento").alias("nr"), F.col("dt_alta").alias("alta"))
     with_prev = latest_before(stays.select("nr_atendimento", "cd_pessoa", "dt_entrada", "dt_alta"), ["cd_pessoa"],
-                              F.year("dt_entrada"), [F.col("dt_entrada"), F.col("nr_atendimento")], prev, "_prev")
+                              F.unix_date(F.to_date("dt_entrada")), [F.col("dt_entrada"), F.col("nr_atendimento")],
+                              prev, "_prev")
     gap = seconds_between(F.col("_prev.alta"), F.col("dt_entrada"))
     return (with_prev.where(F.col("_prev.alta").isNotNull() & (gap >= 0) & (gap <= days * 86400))
             .select("nr_atendimento", "cd_pessoa", F.col("_prev.nr").alias("nr_atendimento_anterior"),
@@ -112,25 +113,25 @@ def readmission_30_days(stays: DataFrame, days: int = READMISSION_DAYS) -> DataF
 def daily_admissions_discharges(stays: DataFrame) -> DataFrame:
     """Admissions, discharges and patients in house at the end of every day in range.
 
-    In-house counts are running sums over the (small) per-day table:
-    admitted by the day's end minus those both admitted and discharged by then.
+    A stay is in house at the end of each day from its admission date up to
+    the day before its discharge date (open stays: up to the last day of the
+    range), so in-house counts are a count over each stay's days: parallel
+    across stays, with no running total over the calendar.
     """
     adm, alta = F.to_date("dt_entrada"), F.to_date("dt_alta")
-    per_day = (stays.select(F.explode(F.array(
-        F.struct(adm.alias("d"), F.lit(1).alias("a"), F.lit(0).alias("x"), F.lit(0).alias("b")),
-        F.struct(alta.alias("d"), F.lit(0).alias("a"), F.lit(1).alias("x"), F.lit(0).alias("b")),
-        F.struct(F.when(alta.isNotNull(), F.greatest(adm, alta)).alias("d"), F.lit(0).alias("a"), F.lit(0).alias("x"),
-                 F.lit(1).alias("b")))).alias("e"))
-        .where(F.col("e.d").isNotNull())
-        .groupBy(F.col("e.d").alias("dt_dia"))
-        .agg(F.sum("e.a").alias("adm"), F.sum("e.x").alias("alt"), F.sum("e.b").alias("gone")))
     bounds = stays.agg(F.min(adm).alias("lo"), F.greatest(F.max(adm), F.max(alta)).alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("dt_dia"))
-    w = Window.orderBy("dt_dia").rowsBetween(Window.unboundedPreceding, 0)
-    return (calendar.join(per_day, "dt_dia", "left").na.fill(0, ["adm", "alt", "gone"])
-            .select("dt_dia", F.col("adm").cast("bigint").alias("qt_admissoes"),
-                    F.col("alt").cast("bigint").alias("qt_altas"),
-                    (F.sum("adm").over(w) - F.sum("gone").over(w)).cast("bigint").alias("qt_internados_fim")))
+    range_end = bounds.select("hi").scalar()  # a scalar subquery, evaluated once
+    last_day = F.coalesce(F.date_sub(alta, 1), range_end)
+    in_house = (stays.where(last_day >= adm)
+                .select(F.explode(F.sequence(adm, last_day)).alias("dt_dia"))
+                .groupBy("dt_dia").agg(F.count(F.lit(1)).alias("fim")))
+    admitted = stays.groupBy(adm.alias("dt_dia")).agg(F.count(F.lit(1)).alias("adm"))
+    discharged = stays.where(alta.isNotNull()).groupBy(alta.alias("dt_dia")).agg(F.count(F.lit(1)).alias("alt"))
+    out = (calendar.join(admitted, "dt_dia", "left").join(discharged, "dt_dia", "left").join(in_house, "dt_dia", "left")
+           .na.fill(0, ["adm", "alt", "fim"]))
+    return out.select("dt_dia", F.col("adm").cast("bigint").alias("qt_admissoes"),
+                      F.col("alt").cast("bigint").alias("qt_altas"), F.col("fim").cast("bigint").alias("qt_internados_fim"))
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs return.
