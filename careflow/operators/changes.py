@@ -24,6 +24,8 @@ REASON_BAD_SEX = "sexo invalido"
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
+    """One row per event. Repeated deliveries are identical rows, so callers filter
+    before this step and the filter reaches the Parquet scan."""
     return changes.dropDuplicates(["nr_seq_alteracao"])
 
 
@@ -54,7 +56,7 @@ def domain_message(column: str, allowed: tuple[str, ...]) -> Column:
 def domain_validation(changes: DataFrame, column: str = "ie_sexo", allowed: tuple[str, ...] = ALLOWED_SEX) -> DataFrame:
     """Inserts and updates whose ``column`` is outside ``allowed`` (exact match; NULL rejected)."""
     ok = F.coalesce(F.col(column).isin(*allowed), F.lit(False))
-    return (distinct_changes(changes).where(F.col("ie_operacao").isin("I", "U"))
+    return (distinct_changes(changes.where(F.col("ie_operacao").isin("I", "U")))
             .select("nr_seq_alteracao", column, F.when(ok, "S").otherwise("N").alias("ie_valido"),
                     F.when(~ok, domain_message(column, allowed)).alias("ds_motivo")))
 
@@ -81,7 +83,7 @@ def _reasons(*pairs: tuple[Column, str]) -> Column:
 def death_registration_guard(changes: DataFrame, stays: DataFrame,
                              permitted_profiles: tuple[int, ...] = DEATH_PROFILES) -> DataFrame:
     """Newly registered deaths, accepted only without an open stay and with a permitted profile."""
-    deaths = _death_registrations(distinct_changes(changes))
+    deaths = distinct_changes(_death_registrations(changes))
     j = deaths.join(_open_stay_flags(deaths, stays), "nr_seq_alteracao", "left")
     reason = _reasons((F.coalesce("_open", F.lit(False)), REASON_OPEN_STAY),
                       (~F.coalesce(F.col("cd_perfil").isin(*permitted_profiles), F.lit(False)), REASON_NO_PERMISSION))
@@ -98,7 +100,7 @@ def death_followups(decisions: DataFrame) -> DataFrame:
 def change_guard(changes: DataFrame, stays: DataFrame, permitted_profiles: tuple[int, ...] = DEATH_PROFILES,
                  allowed_sex: tuple[str, ...] = ALLOWED_SEX) -> DataFrame:
     """All register guards on inserts and updates: sex domain, then death-registration rules."""
-    ev = distinct_changes(changes).where(F.col("ie_operacao").isin("I", "U"))
+    ev = distinct_changes(changes.where(F.col("ie_operacao").isin("I", "U")))
     is_death = (F.col("ie_operacao") == "U") & F.col("dt_obito_ant").isNull() & F.col("dt_obito").isNotNull()
     j = ev.join(_open_stay_flags(_death_registrations(ev), stays), "nr_seq_alteracao", "left")
     reason = _reasons(
@@ -111,7 +113,7 @@ def change_guard(changes: DataFrame, stays: DataFrame, permitted_profiles: tuple
 
 def cleanse_and_route(changes: DataFrame, persons: DataFrame) -> DataFrame:
     """Changed rows with a cleaned phone, the current register name, and load/error routing."""
-    ev = distinct_changes(changes).where(F.col("ie_operacao").isin("I", "U"))
+    ev = distinct_changes(changes.where(F.col("ie_operacao").isin("I", "U")))
     j = ev.select("nr_seq_alteracao", "cd_pessoa", clean_phone("nr_celular").alias("nr_celular_limpo")).join(
         persons.select("cd_pessoa", F.col("nm_pessoa").alias("nm_pessoa_atual"), F.lit(True).alias("_exists")),
         "cd_pessoa", "left")

@@ -49,53 +49,71 @@ def _order() -> list[Column]:
     return [F.col("dt_atualizacao"), F.col("nr_sequencia"), F.col("_kind")]
 
 
-def cancel_apply(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
-    """Cancellations applied to slots.
-
-    A cancellation applies when the slot's latest earlier booking-or-cancellation
-    event is a valid booking; after an applied cancellation, further ones are
-    'ja cancelado' until the slot is booked again.
+def slot_events(bookings: DataFrame, cancels: DataFrame, staging: DataFrame | None = None) -> DataFrame:
+    """Valid bookings (B), cancellations (C) and, given ``staging``, transfers (T) of every
+    slot, each with the kind of the slot's latest earlier B-or-C event and whether a
+    valid booking came earlier.
+
+    That one lookup decides both rules: a cancellation applies when the latest
+    earlier B-or-C event is a booking, and a transfer applies (with a valid new
+    time) in the same case. For transfers it does not matter that unapplied
+    cancellations are counted: one only follows an applied cancellation or no
+    booking at all, and either way the slot is not booked.
     """
-    b = (bookings.where(F.col("ie_valido") == "S")
-         .select(SLOT, "dt_atualizacao", "nr_sequencia", F.lit("B").alias("_kind")))
-    c = (cancels.where(F.col("tp_evento") == "C")
-         .select(SLOT, "dt_atualizacao", "nr_sequencia", F.lit("C").alias("_kind")))
+    none_ts = F.lit(None).cast("timestamp_ntz")
+    none_id = F.lit(None).cast("bigint")
+    b = bookings.where(F.col("ie_valido") == "S").select(
+        "nr_sequencia", SLOT, "dt_atualizacao", F.lit("B").alias("_kind"), F.col("dt_agenda_ts").alias("_t"),
+        "cd_pessoa")
+    c = cancels.where(F.col("tp_evento") == "C").select(
+        "nr_sequencia", SLOT, "dt_atualizacao", F.lit("C").alias("_kind"), none_ts.alias("_t"), none_id.alias("cd_pessoa"))
     ev = b.unionByName(c)
-    ev = latest_before(ev, [SLOT], day_bucket("dt_atualizacao"), _order(), F.col("_kind"), "_prev_kind")
+    if staging is not None:
+        ev = ev.unionByName(staging.where(F.col("tp_evento") == "T").select(
+            "nr_sequencia", SLOT, "dt_atualizacao", F.lit("T").alias("_kind"),
+            parse_date_time("dt_agenda", "hr_ini").alias("_t"), none_id.alias("cd_pessoa")))
+    ev = latest_before(ev, [SLOT], day_bucket("dt_atualizacao"), _order(),
+                       F.when(F.col("_kind") != "T", F.col("_kind")), "_prev_bc")
     # Whether any valid booking came earlier: compare with the slot's first booking (an aggregate, no window).
     first_b = b.groupBy(SLOT).agg(F.min(F.struct(*_order())).alias("_first_b"))
-    ev = ev.join(first_b, SLOT, "left").withColumn(
-        "_had_booking", F.when(F.col("_first_b") < F.struct(*_order()), F.lit(True)))
-    applied = F.col("_prev_kind") == "B"
+    return ev.join(first_b, SLOT, "left").withColumn(
+        "_had_booking", F.coalesce(F.col("_first_b") < F.struct(*_order()), F.lit(False))).drop("_first_b")
+
+
+def _cancel_results(ev: DataFrame) -> DataFrame:
+    applied = F.coalesce(F.col("_prev_bc") == "B", F.lit(False))
     return (ev.where(F.col("_kind") == "C")
             .select("nr_sequencia", SLOT, F.when(applied, "S").otherwise("N").alias("ie_aplicado"),
-                    F.when(applied, None).when(F.col("_had_booking").isNotNull(), REASON_ALREADY_CANCELLED)
+                    F.when(applied, None).when(F.col("_had_booking"), REASON_ALREADY_CANCELLED)
                     .otherwise(REASON_NO_BOOKING).alias("ds_motivo"),
                     "dt_atualizacao"))
 
 
-def transfer_apply(staging: DataFrame, bookings: DataFrame, cancel_results: DataFrame) -> DataFrame:
-    """Transfers applied to slots: valid when the new time parses and the slot is booked."""
-    t = (staging.where(F.col("tp_evento") == "T")
-         .select("nr_sequencia", SLOT, "dt_atualizacao", parse_date_time("dt_agenda", "hr_ini").alias("dt_agenda_nova"),
-                 F.lit("T").alias("_kind")))
-    b = (bookings.where(F.col("ie_valido") == "S")
-         .select("nr_sequencia", SLOT, "dt_atualizacao", F.lit(None).cast("timestamp_ntz").alias("dt_agenda_nova"),
-                 F.lit("B").alias("_kind")))
-    c = (cancel_results.where(F.col("ie_aplicado") == "S")
-         .select("nr_sequencia", SLOT, "dt_atualizacao", F.lit(None).cast("timestamp_ntz").alias("dt_agenda_nova"),
-                 F.lit("C").alias("_kind")))
-    ev = t.unionByName(b).unionByName(c)
-    ev = latest_before(ev, [SLOT], day_bucket("dt_atualizacao"), _order(),
-                       F.when(F.col("_kind") != "T", F.col("_kind")), "_state")
-    ok_time = F.col("dt_agenda_nova").isNotNull()
-    applied = ok_time & (F.coalesce(F.col("_state"), F.lit("")) == "B")
+def _transfer_results(ev: DataFrame) -> DataFrame:
+    ok_time = F.col("_t").isNotNull()
+    applied = ok_time & F.coalesce(F.col("_prev_bc") == "B", F.lit(False))
     return (ev.where(F.col("_kind") == "T")
-            .select("nr_sequencia", SLOT, "dt_agenda_nova", F.when(applied, "S").otherwise("N").alias("ie_aplicado"),
+            .select("nr_sequencia", SLOT, F.col("_t").alias("dt_agenda_nova"),
+                    F.when(applied, "S").otherwise("N").alias("ie_aplicado"),
                     F.when(~ok_time, PHASE_BAD_DATE).when(~applied, REASON_NO_BOOKING).alias("ds_motivo"),
                     "dt_atualizacao"))
 
 
+def cancel_apply(bookings: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Cancellations applied to slots.
+
+    A cancellation applies when the slot's latest earlier booking-or-cancellation
+    event is a valid booking; after an applied cancellation, further ones are
+    'ja cancelado' until the slot is booked again.
+    """
+    return _cancel_results(slot_events(bookings, cancels))
+
+
+def transfer_apply(staging: DataFrame, bookings: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Transfers applied to slots: valid when the new time parses and the slot is booked."""
+    return _transfer_results(slot_events(bookings, cancels, staging))
+
+
 class SlotFeed(NamedTuple):
     bookings: DataFrame   # booking_ingest result
     cancels: DataFrame    # cancel_apply result
@@ -103,9 +121,10 @@ class SlotFeed(NamedTuple):
 
 
 def apply_feed(staging: DataFrame, cancels: DataFrame, persons: DataFrame) -> SlotFeed:
+    """Type the bookings, then decide every cancellation and transfer from one ordered lookup."""
     bookings = booking_ingest(staging, persons)
-    cancel_results = cancel_apply(bookings, cancels)
-    return SlotFeed(bookings, cancel_results, transfer_apply(staging, bookings, cancel_results))
+    ev = slot_events(bookings, cancels, staging)
+    return SlotFeed(bookings, _cancel_results(ev), _transfer_results(ev))
 
 
 def slot_state(feed: SlotFeed) -> DataFrame:
@@ -214,3 +233,105 @@ def distinct_patients_per_unit(staging: DataFrame, approximate: bool = False, rs
     return (staging.where(F.col("cd_cliente").isNotNull())
             .groupBy("cd_unidade_executante", F.trunc(F.to_date("dt_atualizacao"), "month").alias("dt_mes"))
             .agg(F.count(F.lit(1)).alias("qt_eventos"), distinct.cast("bigint").alias("qt_clientes")))
+
+
+# Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs return.
+
+_TS_SQL = """CASE WHEN regexp_full_match(trim({d}), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+      AND regexp_full_match(trim({h}), '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      AND CAST(substring(trim({h}), 1, 2) AS INT) < 24 AND CAST(substring(trim({h}), 4, 2) AS INT) < 60
+      AND CAST(substring(trim({h}), 7, 2) AS INT) < 60
+    THEN try_strptime(trim({d}) || ' ' || trim({h}), '%d/%m/%Y %H:%M:%S') END"""
+
+BOOKING_INGEST_SQL = f"""WITH m AS (SELECT nr_cliente, CASE WHEN count(*) = 1 THEN max(cd_pessoa) END AS cd_pessoa
+                         FROM pessoa WHERE nr_cliente IS NOT NULL GROUP BY nr_cliente),
+  b AS (SELECT s.nr_sequencia, s.id_age_consulta_hor, s.cd_cliente, m.cd_pessoa,
+          {_TS_SQL.format(d='s.dt_agenda', h='s.hr_ini')} AS dt_agenda_ts
+        FROM tbl_agendamento_consulta s LEFT JOIN m ON m.nr_cliente = s.cd_cliente WHERE s.tp_evento = 'A')
+  SELECT *, CASE WHEN dt_agenda_ts IS NOT NULL AND cd_pessoa IS NOT NULL THEN 'S' ELSE 'N' END AS ie_valido,
+    CASE WHEN dt_agenda_ts IS NULL THEN 'data invalida' WHEN cd_pessoa IS NULL THEN 'cliente nao encontrado' END
+      AS ds_fase
+  FROM b"""
+
+_EVENTS_SQL = f"""WITH bi AS ({BOOKING_INGEST_SQL}),
+  ev AS (SELECT s.id_age_consulta_hor AS slot, s.dt_atualizacao, s.nr_sequencia, 'B' AS k
+         FROM tbl_agendamento_consulta s JOIN bi USING (nr_sequencia) WHERE bi.ie_valido = 'S'
+         UNION ALL SELECT id_age_consulta_hor, dt_atualizacao, nr_sequencia, 'C' FROM tbl_cancel_consulta
+         WHERE tp_evento = 'C'),
+  seqd AS (SELECT *, lag(k) OVER (PARTITION BY slot ORDER BY dt_atualizacao, nr_sequencia, k) AS prev_k,
+             count(*) FILTER (WHERE k = 'B') OVER (PARTITION BY slot ORDER BY dt_atualizacao, nr_sequencia, k
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS nb FROM ev),
+  ca AS (SELECT nr_sequencia, slot AS id_age_consulta_hor, CASE WHEN prev_k = 'B' THEN 'S' ELSE 'N' END AS ie_aplicado,
+           CASE WHEN prev_k = 'B' THEN NULL WHEN nb > 0 THEN 'ja cancelado' ELSE 'sem agendamento valido' END
+             AS ds_motivo, dt_atualizacao
+         FROM seqd WHERE k = 'C')"""
+
+CANCEL_APPLY_SQL = _EVENTS_SQL + " SELECT nr_sequencia, id_age_consulta_hor, ie_aplicado, ds_motivo FROM ca"
+
+_TRANSFERS_SQL = _EVENTS_SQL + f""",
+  t AS (SELECT nr_sequencia, id_age_consulta_hor AS slot, dt_atualizacao,
+          {_TS_SQL.format(d='dt_agenda', h='hr_ini')} AS nova FROM tbl_agendamento_consulta WHERE tp_evento = 'T'),
+  st AS (SELECT slot, dt_atualizacao, nr_sequencia, k FROM ev WHERE k = 'B'
+         UNION ALL SELECT id_age_consulta_hor, dt_atualizacao, nr_sequencia, 'C' FROM ca WHERE ie_aplicado = 'S'),
+  tr AS (SELECT t.*, (SELECT arg_max(st.k, (st.dt_atualizacao, st.nr_sequencia, st.k)) FROM st
+                      WHERE st.slot = t.slot AND (st.dt_atualizacao, st.nr_sequencia, st.k)
+                        < (t.dt_atualizacao, t.nr_sequencia, 'T')) AS state FROM t),
+  ta AS (SELECT nr_sequencia, slot AS id_age_consulta_hor, nova AS dt_agenda_nova,
+           CASE WHEN nova IS NOT NULL AND state = 'B' THEN 'S' ELSE 'N' END AS ie_aplicado,
+           CASE WHEN nova IS NULL THEN 'data invalida' WHEN coalesce(state, '') <> 'B' THEN 'sem agendamento valido'
+             END AS ds_motivo, dt_atualizacao FROM tr)"""
+
+TRANSFER_APPLY_SQL = _TRANSFERS_SQL + " SELECT nr_sequencia, id_age_consulta_hor, dt_agenda_nova, ie_aplicado, ds_motivo FROM ta"
+
+SLOT_STATE_REBUILD_SQL = _TRANSFERS_SQL + """,
+  ap AS (SELECT bi.id_age_consulta_hor AS slot, s.dt_atualizacao, bi.nr_sequencia, 'B' AS k, bi.dt_agenda_ts AS t,
+           bi.cd_pessoa FROM bi JOIN tbl_agendamento_consulta s USING (nr_sequencia) WHERE bi.ie_valido = 'S'
+         UNION ALL SELECT id_age_consulta_hor, dt_atualizacao, nr_sequencia, 'T', dt_agenda_nova, NULL FROM ta
+           WHERE ie_aplicado = 'S'
+         UNION ALL SELECT id_age_consulta_hor, dt_atualizacao, nr_sequencia, 'C', NULL, NULL FROM ca
+           WHERE ie_aplicado = 'S')
+  SELECT slot AS id_age_consulta_hor,
+    CASE WHEN arg_max(k, (dt_atualizacao, nr_sequencia)) = 'C' THEN 'cancelado' ELSE 'agendado' END AS ie_situacao,
+    arg_max(t, (dt_atualizacao, nr_sequencia)) FILTER (WHERE k <> 'C') AS dt_agenda,
+    arg_max(cd_pessoa, (dt_atualizacao, nr_sequencia)) FILTER (WHERE k = 'B') AS cd_pessoa,
+    arg_max(nr_sequencia, (dt_atualizacao, nr_sequencia)) AS nr_seq_ultimo
+  FROM ap GROUP BY slot"""
+
+STAGING_ERROR_LOG_SQL = _TRANSFERS_SQL + """,
+  errs AS (SELECT nr_sequencia, 'agendamento' AS ds_trigger, ds_fase FROM bi WHERE ie_valido = 'N'
+           UNION ALL SELECT nr_sequencia, 'transferencia', ds_motivo FROM ta WHERE ie_aplicado = 'N')
+  SELECT e.nr_sequencia, e.ds_trigger, e.ds_fase, s.id_age_consulta_hor, s.cd_cliente, s.dt_agenda, s.hr_ini,
+    s.nm_cliente, s.dt_nasc, 'nr_sequencia ' || CAST(e.nr_sequencia AS VARCHAR) AS ds_observacao
+  FROM errs e JOIN tbl_agendamento_consulta s USING (nr_sequencia)
+  UNION ALL
+  SELECT c.nr_sequencia, 'cancelamento', ca.ds_motivo, c.id_age_consulta_hor, c.cd_cliente, NULL, NULL, NULL, NULL,
+    'nr_sequencia ' || CAST(c.nr_sequencia AS VARCHAR)
+  FROM ca JOIN tbl_cancel_consulta c USING (nr_sequencia) WHERE ca.ie_aplicado = 'N'"""
+
+CANCELLATION_REASONS_SQL = _EVENTS_SQL + """ SELECT c.cd_unidade_executante, c.id_motivo, count(*) AS qt_cancelamentos
+  FROM ca JOIN tbl_cancel_consulta c USING (nr_sequencia) WHERE ca.ie_aplicado = 'S' GROUP BY 1, 2"""
+
+_VALID_SQL = f"""WITH bi AS ({BOOKING_INGEST_SQL}),
+  v AS (SELECT s.*, bi.cd_pessoa AS cd_pessoa_ok, bi.dt_agenda_ts FROM bi JOIN tbl_agendamento_consulta s
+        USING (nr_sequencia) WHERE bi.ie_valido = 'S')"""
+
+SPECIALTY_DEMAND_BY_UNIT_SQL = _VALID_SQL + """ SELECT cd_unidade_executante, id_especialidade,
+    CAST(dt_agenda_ts AS DATE) AS dt_dia, count(DISTINCT id_age_consulta_hor) AS qt_slots, count(*) AS qt_eventos,
+    count(DISTINCT cd_pessoa_ok) AS qt_pacientes FROM v GROUP BY 1, 2, 3"""
+
+PROFESSIONAL_WORKLOAD_SQL = _VALID_SQL + """ SELECT id_profissional, CAST(date_trunc('week', dt_agenda_ts) AS DATE) AS dt_semana,
+    count(DISTINCT id_age_consulta_hor) AS qt_slots, count(DISTINCT cd_pessoa_ok) AS qt_pacientes
+  FROM v WHERE id_profissional IS NOT NULL GROUP BY 1, 2"""
+
+BOOKING_LEAD_DAYS_SQL = _VALID_SQL + """ SELECT id_especialidade, count(*) AS qt_eventos,
+    avg(CAST(dt_agenda_ts AS DATE) - CAST(dt_atualizacao AS DATE)) AS media_dias,
+    CAST(min(CAST(dt_agenda_ts AS DATE) - CAST(dt_atualizacao AS DATE)) AS BIGINT) AS min_dias,
+    CAST(max(CAST(dt_agenda_ts AS DATE) - CAST(dt_atualizacao AS DATE)) AS BIGINT) AS max_dias
+  FROM v GROUP BY 1"""
+
+SLOT_PATIENT_CONFLICTS_SQL = f"""SELECT id_age_consulta_hor, count(DISTINCT cd_pessoa) AS qt_pacientes, count(*) AS qt_eventos
+  FROM ({BOOKING_INGEST_SQL}) WHERE ie_valido = 'S' GROUP BY 1 HAVING count(DISTINCT cd_pessoa) >= 2"""
+
+REFERRAL_FLOWS_SQL = """SELECT cd_unidade_solicitante, cd_unidade_executante, count(*) AS qt_eventos,
+    count(DISTINCT id_age_consulta_hor) AS qt_slots
+  FROM tbl_agendamento_consulta WHERE tp_evento = 'A' GROUP BY 1, 2"""

@@ -37,7 +37,8 @@ def pending_by_pair(items: DataFrame, as_of: str = AS_OF) -> DataFrame:
 
 def rejected_brand_alert(events: DataFrame, items: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """One alert per rejection event whose brand still has items pending delivery."""
-    rejections = distinct_events(events).where(F.col("nr_seq_status_aval") == REJECTED)
+    # Repeated deliveries are identical rows, so filtering first is the same and reaches the scan.
+    rejections = distinct_events(events.where(F.col("nr_seq_status_aval") == REJECTED))
     pending = pending_by_pair(items, as_of).withColumnRenamed("nr_seq_marca", "nr_sequencia")
     return (rejections.join(pending, ["cd_equipamento", "nr_sequencia"])
             .select("nr_seq_evento", "nr_sequencia", "cd_equipamento", "cd_referencia", "ds_marca",
@@ -62,7 +63,7 @@ def brand_status_history(events: DataFrame) -> DataFrame:
     The next event of a pair is an earliest-later lookup split by day, so a
     pair with a very long history is not one task.
     """
-    ev = distinct_events(events).where(F.col("nr_seq_status_aval").isNotNull())
+    ev = distinct_events(events.where(F.col("nr_seq_status_aval").isNotNull()))
     keys = ["nr_sequencia", "cd_equipamento"]
     ev = earliest_after(ev, keys, day_bucket("dt_evento"), [F.col("dt_evento"), F.col("nr_seq_evento")],
                         {"dt_fim": F.col("dt_evento"), "_next": F.col("nr_seq_evento")})
@@ -73,7 +74,7 @@ def brand_status_history(events: DataFrame) -> DataFrame:
 
 def current_status(events: DataFrame) -> DataFrame:
     """Latest status per (brand, equipment): a max over (time, event) with no window."""
-    ev = distinct_events(events).where(F.col("nr_seq_status_aval").isNotNull())
+    ev = distinct_events(events.where(F.col("nr_seq_status_aval").isNotNull()))
     last = F.max(F.struct("dt_evento", "nr_seq_evento", "nr_seq_status_aval"))
     return (ev.groupBy("nr_sequencia", "cd_equipamento").agg(last.alias("_l"))
             .select("nr_sequencia", "cd_equipamento", F.col("_l.nr_seq_status_aval").alias("nr_seq_status_aval")))
