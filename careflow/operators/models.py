@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from careflow.functions.dates import ts
 from careflow.functions.dates import epoch_seconds_to_ts
-from careflow.functions.json import parse, scalar_text, string_at, whole_number
+from careflow.functions.json import scalar_text, string_at, whole_number
 from careflow.functions.text import name_key, norm_status
-from careflow.operators.messaging import V, WV
+from careflow.operators.messaging import with_document
 from careflow.operators.scheduling import derived_status
 
 AS_OF = "2025-10-01 00:00:00"
@@ -101,15 +101,12 @@ INTENT_OF_PAYLOAD = {"CONFIRMAR": "confirmar", "CANCELAR": "cancelar", "REMARCAR
 
 
 def _reply_texts(log: DataFrame) -> DataFrame:
-    d = F.col("_doc")
-    path = ".messages[0].button"
-    rows = (log.where(F.col("ie_envio_retorno") == "R").withColumn("_doc", parse(F.col("ds_json")))
-            .withColumn("payload", F.upper(F.trim(F.coalesce(string_at(d, WV + path + ".payload"),
-                                                              string_at(d, V + path + ".payload")))))
-            .withColumn("button_text", F.coalesce(scalar_text(d, WV + path + ".text"), scalar_text(d, V + path + ".text")))
-            .withColumn("free_text", F.coalesce(scalar_text(d, V + ".messages[0].text.body"),
-                                                scalar_text(d, WV + ".messages[0].text.body"))))
-    return rows
+    m, wm = F.col("_m"), F.col("_wm")
+    return (with_document(log.where(F.col("ie_envio_retorno") == "R"))
+            .withColumn("payload", F.upper(F.trim(F.coalesce(string_at(wm, "$.button.payload"),
+                                                              string_at(m, "$.button.payload")))))
+            .withColumn("button_text", F.coalesce(scalar_text(wm, "$.button.text"), scalar_text(m, "$.button.text")))
+            .withColumn("free_text", F.coalesce(scalar_text(m, "$.text.body"), scalar_text(wm, "$.text.body"))))
 
 
 def reply_intent_classifier(log: DataFrame) -> ScoredModel:
@@ -137,11 +134,10 @@ def reply_intent_classifier(log: DataFrame) -> ScoredModel:
     quality = evaluator.evaluate(pipeline.fit(labelled.where(~held)).transform(labelled.where(held)))
     model = pipeline.fit(labelled)
     labels = indexer.labels
-    d = F.col("_doc")
     free = (rows.where(F.col("free_text").isNotNull() & F.col("nr_seq_whatsapp").isNull())
-            .select(F.coalesce(scalar_text(d, V + ".contacts[0].wa_id"), scalar_text(d, WV + ".contacts[0].wa_id"))
-                    .alias("nr_telefone"),
-                    F.coalesce(epoch_seconds_to_ts(whole_number(scalar_text(d, V + ".messages[0].timestamp"))),
+            .select(F.coalesce(scalar_text(F.col("_v"), "$.contacts[0].wa_id"),
+                               scalar_text(F.col("_wv"), "$.contacts[0].wa_id")).alias("nr_telefone"),
+                    F.coalesce(epoch_seconds_to_ts(whole_number(scalar_text(F.col("_m"), "$.timestamp"))),
                                F.col("dt_registro")).alias("dt_msg"),
                     F.col("free_text").alias("ds_texto"))
             .withColumn("texto", F.lower(name_key("ds_texto"))))
