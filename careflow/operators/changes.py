@@ -172,10 +172,9 @@ def register_history(changes: DataFrame) -> DataFrame:
     bucket = F.floor(seq / F.lit(BUCKET_EVENTS))
     order = [seq]
     deleted = F.col("ie_operacao") == "D"
-    ev = latest_before(ev, ["cd_pessoa"], bucket, order, F.when(deleted, seq), "_last_d", inclusive=True)
     carried = {f"_c_{f}": F.when(~deleted & F.col(f).isNotNull(), F.struct(seq.alias("s"), F.col(f).alias("v")))
                for f in FIELDS}
-    carried["_d_at"] = F.when(deleted, seq)
+    carried["_last_d"] = F.when(deleted, seq)
     ev = latest_before(ev, ["cd_pessoa"], bucket, order, carried, inclusive=True)
     ev = earliest_after(ev, ["cd_pessoa"], bucket, order, F.col("dt_alteracao"), "dt_fim")
     since_delete = lambda f: F.when(F.col("_last_d").isNull() | (F.col(f"_c_{f}.s") > F.col("_last_d")),
