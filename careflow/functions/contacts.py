@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careflow.functions.text import col, digits_only
+from careflow.functions.text import col, digits_only, materialize
 
 
 def clean_phone(c: Column | str) -> Column:
@@ -40,17 +40,27 @@ def cpf_digits(c: Column | str) -> Column:
     return F.when(F.length(d) > 0, d)
 
 
-def _check_digit(digits: Column, n: int) -> Column:
+def _digit(number: Column, i: int) -> Column:
+    # The i-th of 11 digits (1 = leftmost) of a number below 10^11, by integer arithmetic.
+    return (F.floor(number / F.lit(10 ** (11 - i))) % 10).cast("int")
+
+
+def _check_digit(number: Column, n: int) -> Column:
     # Weighted sum of the first n digits with weights n+1 .. 2; remainder below 2 gives 0.
-    weighted = F.zip_with(F.slice(digits, 1, n), F.sequence(F.lit(n + 1), F.lit(2), F.lit(-1)), lambda a, b: a * b)
-    r = F.aggregate(weighted, F.lit(0), lambda acc, x: acc + x) % 11
+    r = sum(_digit(number, i) * (n + 2 - i) for i in range(1, n + 1)) % 11
     return F.when(r < 2, F.lit(0)).otherwise(11 - r)
 
 
-def cpf_is_valid(digits: Column | str) -> Column:
-    """11 digits, not all equal, both mod-11 check digits right."""
-    d = col(digits)
+def with_cpf_check(df: DataFrame, digits: str, out: str) -> DataFrame:
+    """Add boolean ``out``: the CPF digits in column ``digits`` are 11 digits, not all
+    equal, with both mod-11 check digits right.
+
+    The number is materialized first, so the 19 digit terms (and any later
+    filter on ``out``) read one column instead of repeating the regex tests.
+    """
+    d = F.col(digits)
     shape = d.rlike("^[0-9]{11}$") & ~d.rlike(r"^([0-9])\1{10}$")
-    xs = F.transform(F.split(d, ""), lambda c: c.cast("int"))
-    ok = (_check_digit(xs, 9) == F.element_at(xs, 10)) & (_check_digit(xs, 10) == F.element_at(xs, 11))
-    return F.coalesce(F.when(shape, ok), F.lit(False))
+    n = F.col(f"_{out}_n")
+    ok = (_check_digit(n, 9) == _digit(n, 10)) & (_check_digit(n, 10) == _digit(n, 11))
+    return (materialize(df, f"_{out}_n", F.when(shape, d.cast("bigint")))
+            .withColumn(out, F.coalesce(ok, F.lit(False))).drop(f"_{out}_n"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,3 +73,15 @@ def name_key(c: Column | str) -> Column:
     if _name_key_udf is None:
         _name_key_udf = F.pandas_udf(_name_key_batch, T.StringType())
     return _name_key_udf(col(c))
+
+
+def materialize(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, computed once per row even under later filters.
+
+    Catalyst pushes a filter below the projection that defines a column it
+    reads, substituting the column's expression; a costly expression (a JSON
+    parse, regex tests) would then run again inside the filter. Producing the
+    column through a one-element ``explode`` (a Generate node) stops filters
+    on it at that point, so the expression runs once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careflow.functions.contacts import cpf_digits, cpf_is_valid
+from careflow.functions.contacts import cpf_digits, with_cpf_check
 from careflow.functions.dates import DATE_RE, TIME_RE, parse_date, parse_date_time, parse_datetime, seconds_between, time_seconds
 from careflow.functions.text import digits_only, name_key
 from careflow.sources.schemas import BOOKING_STAGING, BOOKING_STAGING_WIDTHS
@@ -37,8 +37,8 @@ def quarantine(staging: DataFrame, violations: DataFrame) -> tuple[DataFrame, Da
 
 def patient_identity_check(staging: DataFrame) -> DataFrame:
     """Per staged row: tax-id digits, check-digit validity, and conflicting identities."""
-    rows = staging.select("nr_sequencia", "cd_cliente", cpf_digits("cpf").alias("cpf_digitos"))
-    rows = rows.withColumn("_valid", cpf_is_valid("cpf_digitos"))
+    rows = with_cpf_check(staging.select("nr_sequencia", "cd_cliente", cpf_digits("cpf").alias("cpf_digitos")),
+                          "cpf_digitos", "_valid")
     conflicts = (rows.where(F.col("_valid") & F.col("cd_cliente").isNotNull())
                  .groupBy("cpf_digitos").agg(F.count_distinct("cd_cliente").alias("_n"))
                  .where(F.col("_n") >= 2).select("cpf_digitos", F.lit(True).alias("_conflict")))
@@ -50,9 +50,9 @@ def patient_identity_check(staging: DataFrame) -> DataFrame:
 
 def identity_links(staging: DataFrame) -> DataFrame:
     """Bipartite edges (client, identity attribute): a valid tax id or a health card."""
-    d = cpf_digits("cpf")
-    cpf = (staging.where(F.col("cd_cliente").isNotNull())
-           .select("cd_cliente", F.when(cpf_is_valid(d), F.concat(F.lit("cpf:"), d)).alias("attr")))
+    digits = staging.where(F.col("cd_cliente").isNotNull()).select("cd_cliente", cpf_digits("cpf").alias("_d"))
+    cpf = (with_cpf_check(digits, "_d", "_ok")
+           .select("cd_cliente", F.when(F.col("_ok"), F.concat(F.lit("cpf:"), F.col("_d"))).alias("attr")))
     cns = (staging.where(F.col("cd_cliente").isNotNull() & F.col("nr_cns").isNotNull())
            .select("cd_cliente", F.concat(F.lit("cns:"), F.col("nr_cns").cast("string")).alias("attr")))
     return cpf.where(F.col("attr").isNotNull()).unionByName(cns).distinct()
