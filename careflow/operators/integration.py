@@ -335,3 +335,7 @@ SLOT_PATIENT_CONFLICTS_SQL = f"""SELECT id_age_consulta_hor, count(DISTINCT cd_p
 REFERRAL_FLOWS_SQL = """SELECT cd_unidade_solicitante, cd_unidade_executante, count(*) AS qt_eventos,
     count(DISTINCT id_age_consulta_hor) AS qt_slots
   FROM tbl_agendamento_consulta WHERE tp_evento = 'A' GROUP BY 1, 2"""
+
+DISTINCT_PATIENTS_PER_UNIT_SQL = """SELECT cd_unidade_executante, CAST(date_trunc('month', dt_atualizacao) AS DATE) AS dt_mes,
+    count(*) AS qt_eventos, count(DISTINCT cd_cliente) AS qt_clientes
+  FROM tbl_agendamento_consulta WHERE cd_cliente IS NOT NULL GROUP BY 1, 2"""

@@ -377,3 +377,11 @@ ATTENDANCE_MESSAGE_SQL = f"""WITH a AS (
         || coalesce({_ADDRESS_SQL}, 'recepção') || '. Chegue ' || CAST({_LEAD_SQL} AS VARCHAR) || ' minutos antes.'
     END AS ds_mensagem
   FROM a"""
+
+REMINDER_OUTBOX_SQL = f"""WITH m AS ({ATTENDANCE_MESSAGE_SQL}),
+  p AS (SELECT cd_pessoa, regexp_replace(nr_celular, '[^0-9]', '', 'g') AS d FROM pessoa),
+  f AS (SELECT cd_pessoa, CASE WHEN length(d) IN (12, 13) AND starts_with(d, '55') THEN substring(d, 3) ELSE d END AS f
+        FROM p)
+  SELECT m.nr_sequencia, '55' || f.f AS nr_telefone, m.ds_mensagem, CAST(1 AS BIGINT) AS nr_seq_processo
+  FROM m JOIN f ON f.cd_pessoa = m.cd_pessoa
+  WHERE m.ds_mensagem IS NOT NULL AND (length(f.f) = 10 OR (length(f.f) = 11 AND substring(f.f, 3, 1) = '9'))"""

@@ -236,3 +236,39 @@ LATE_STAGING_EVENTS_SQL = """WITH r AS (
     count(*) FILTER (WHERE dt_atualizacao - src > INTERVAL 24 HOUR) AS qt_atrasados,
     CAST(max(floor(epoch_us(dt_atualizacao - src) / 60e6)) AS BIGINT) AS max_atraso_min
   FROM s GROUP BY 1, 2"""
+
+_WIDTH_RULES_SQL = "\n    UNION ALL ".join(
+    f"SELECT nr_sequencia, 'largura:{c}' AS ds_regra FROM tbl_agendamento_consulta WHERE length({c}) > {w}"
+    for c, w in BOOKING_STAGING_WIDTHS.items())
+
+STAGING_SCHEMA_VALIDATION_SQL = f"""{_WIDTH_RULES_SQL}
+    UNION ALL SELECT nr_sequencia, 'precisao:nr_cns' FROM tbl_agendamento_consulta
+      WHERE length(CAST(abs(nr_cns) AS VARCHAR)) > 16
+    UNION ALL SELECT nr_sequencia, 'formato:dt_agenda' FROM tbl_agendamento_consulta
+      WHERE dt_agenda IS NOT NULL AND NOT {_DATE_OK_SQL.format(c='dt_agenda')}
+    UNION ALL SELECT nr_sequencia, 'formato:dt_nasc' FROM tbl_agendamento_consulta
+      WHERE dt_nasc IS NOT NULL AND NOT {_DATE_OK_SQL.format(c='dt_nasc')}
+    UNION ALL SELECT nr_sequencia, 'formato:hr_ini' FROM tbl_agendamento_consulta
+      WHERE hr_ini IS NOT NULL AND NOT (regexp_full_match(hr_ini, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+        AND TRY_CAST(substring(hr_ini, 1, 2) AS INT) < 24 AND TRY_CAST(substring(hr_ini, 4, 2) AS INT) < 60
+        AND TRY_CAST(substring(hr_ini, 7, 2) AS INT) < 60)"""
+
+
+def _name_key_sql(c: str) -> str:
+    return (f"trim(regexp_replace(upper(regexp_replace(nfc_normalize(strip_accents({c})), '\\p{{M}}', '', 'g')), "
+            f"'\\s+', ' ', 'g'))")
+
+
+REGISTER_STAGING_DISCREPANCY_SQL = f"""WITH j AS (
+    SELECT s.nr_sequencia, p.cd_pessoa,
+      coalesce({_name_key_sql('s.nm_cliente')}, '') AS sk, coalesce({_name_key_sql('p.nm_pessoa')}, '') AS rk,
+      CASE WHEN {_DATE_OK_SQL.format(c='trim(s.dt_nasc)')} THEN CAST(strptime(trim(s.dt_nasc), '%d/%m/%Y') AS DATE) END
+        AS sb,
+      CAST(p.dt_nascimento AS DATE) AS rb,
+      regexp_replace(s.cpf, '[^0-9]', '', 'g') AS sc, regexp_replace(p.nr_cpf, '[^0-9]', '', 'g') AS rc
+    FROM tbl_agendamento_consulta s JOIN pessoa p ON p.nr_cliente = s.cd_cliente),
+  f AS (SELECT nr_sequencia, cd_pessoa,
+          CASE WHEN sk <> '' AND rk <> '' AND sk <> rk THEN 'S' ELSE 'N' END AS ie_nome_diverge,
+          CASE WHEN sb IS NOT NULL AND (rb IS NULL OR sb <> rb) THEN 'S' ELSE 'N' END AS ie_nasc_diverge,
+          CASE WHEN length(sc) = 11 AND length(rc) = 11 AND sc <> rc THEN 'S' ELSE 'N' END AS ie_cpf_diverge FROM j)
+  SELECT * FROM f WHERE 'S' IN (ie_nome_diverge, ie_nasc_diverge, ie_cpf_diverge)"""

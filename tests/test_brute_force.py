@@ -166,3 +166,12 @@ def test_backfill_report_has_every_line(spark, sf001):
     for line in lines:
         assert line["ds_linha"] in html
 
+
+
+def test_append_only_guard_strict_mode_fails_the_batch(spark, sf0001):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    assert jobs.append_only_guard(spark, sf0001).where("ie_aceito = 'N'").count() > 0
+    with pytest.raises(PySparkException):
+        jobs.append_only_guard(spark, sf0001, strict=True).collect()
