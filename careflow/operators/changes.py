@@ -221,3 +221,17 @@ CLEANSE_AND_ROUTE_SQL = f"""WITH e AS (SELECT DISTINCT nr_seq_alteracao, cd_pess
     CASE WHEN ok AND existe THEN 'carga' ELSE 'erro' END AS ie_destino,
     CASE WHEN NOT ok THEN 'telefone invalido' WHEN NOT existe THEN 'pessoa inexistente' END AS ds_motivo
   FROM r"""
+
+
+def register_changes_by_user(changes: DataFrame) -> DataFrame:
+    """Register change events per login, operation and day, with patients touched: an
+    audit of who changes the register (one integration login carries most events,
+    which the map-side combine absorbs)."""
+    return (distinct_changes(changes)
+            .groupBy("nm_usuario", "ie_operacao", F.to_date("dt_alteracao").alias("dt_dia"))
+            .agg(F.count(F.lit(1)).alias("qt_eventos"), F.count_distinct("cd_pessoa").alias("qt_pacientes")))
+
+
+REGISTER_CHANGES_BY_USER_SQL = """SELECT nm_usuario, ie_operacao, CAST(dt_alteracao AS DATE) AS dt_dia, count(*) AS qt_eventos,
+    count(DISTINCT cd_pessoa) AS qt_pacientes
+  FROM (SELECT DISTINCT * FROM pessoa_alteracao) GROUP BY 1, 2, 3"""

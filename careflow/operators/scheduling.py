@@ -385,3 +385,19 @@ REMINDER_OUTBOX_SQL = f"""WITH m AS ({ATTENDANCE_MESSAGE_SQL}),
   SELECT m.nr_sequencia, '55' || f.f AS nr_telefone, m.ds_mensagem, CAST(1 AS BIGINT) AS nr_seq_processo
   FROM m JOIN f ON f.cd_pessoa = m.cd_pessoa
   WHERE m.ds_mensagem IS NOT NULL AND (length(f.f) = 10 OR (length(f.f) = 11 AND substring(f.f, 3, 1) = '9'))"""
+
+
+def punctuality_rate_by_room(agenda: DataFrame, as_of: str = AS_OF, tolerance_min: int = 0) -> DataFrame:
+    """Share of past, uncancelled appointments whose patient arrived on time, per room and month."""
+    flags = punctuality_flag(agenda.select("nr_sequencia", "nr_seq_local", "dt_agenda", "dt_chegadas",
+                                           "ie_status_agenda"), as_of, tolerance_min)
+    return (flags.join(agenda.select("nr_sequencia", "nr_seq_local"), "nr_sequencia")
+            .groupBy("nr_seq_local", month_start("dt_agenda").alias("dt_mes"))
+            .agg(F.count(F.lit(1)).alias("qt_total"), F.count(F.when(F.col("ie_pontual") == "S", 1)).alias("qt_pontuais"))
+            .withColumn("taxa_pontualidade", F.col("qt_pontuais") / F.col("qt_total").cast("double")))
+
+
+PUNCTUALITY_RATE_BY_ROOM_SQL = f"""SELECT a.nr_seq_local, CAST(date_trunc('month', p.dt_agenda) AS DATE) AS dt_mes, count(*) AS qt_total,
+    count(*) FILTER (WHERE p.ie_pontual = 'S') AS qt_pontuais,
+    (count(*) FILTER (WHERE p.ie_pontual = 'S'))::DOUBLE / count(*) AS taxa_pontualidade
+  FROM ({PUNCTUALITY_FLAG_SQL}) p JOIN agenda_cliente a USING (nr_sequencia) GROUP BY 1, 2"""

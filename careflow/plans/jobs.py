@@ -376,3 +376,17 @@ def patient_change_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patient_register_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.register_history(Tables(spark, tables_dir).pessoa_alteracao)
+
+
+# --- further reports ----------------------------------------------------------------------------
+
+def punctuality_rate_by_room(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return scheduling.punctuality_rate_by_room(Tables(spark, tables_dir).agenda_cliente, as_of)
+
+
+def delivery_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messaging.delivery_status_by_day(Tables(spark, tables_dir).tbl_whatsapp_log)
+
+
+def register_changes_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.register_changes_by_user(Tables(spark, tables_dir).pessoa_alteracao)
