@@ -175,3 +175,17 @@ def test_append_only_guard_strict_mode_fails_the_batch(spark, sf0001):
     assert jobs.append_only_guard(spark, sf0001).where("ie_aceito = 'N'").count() > 0
     with pytest.raises(PySparkException):
         jobs.append_only_guard(spark, sf0001, strict=True).collect()
+
+
+def test_recipient_load_probes_optional_columns(spark, sf0001):
+    from careflow.operators import messaging
+
+    # A made-up recipient table with upper-case column names and only a phone column.
+    table = spark.createDataFrame([(1, "11 91234-5678"), (2, ""), (3, None)], "CD_PESSOA bigint, NR_CELULAR string")
+    rows = messaging.recipient_load(table, "t", "s").collect()
+    assert [(r["cd_pessoa"], r["ds_email"], r["nr_celular"]) for r in rows] == [(1, None, "11 91234-5678")]
+    no_contacts = spark.createDataFrame([(1,)], "cd_pessoa bigint")
+    assert messaging.recipient_load(no_contacts, "t", "s").count() == 0
+    assert jobs.recipient_load(spark, sf0001, table=None).count() == 0
+    table.createOrReplaceTempView("destinatarios_projeto")
+    assert jobs.recipient_load(spark, sf0001, table="destinatarios_projeto").count() == 1
