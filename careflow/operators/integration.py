@@ -118,35 +118,36 @@ class SlotFeed(NamedTuple):
     bookings: DataFrame   # booking_ingest result
     cancels: DataFrame    # cancel_apply result
     transfers: DataFrame  # transfer_apply result
+    events: DataFrame     # every B, C and T event of the slots with its ``_applied`` flag
+
+
+def _applied() -> Column:
+    booked_before = F.coalesce(F.col("_prev_bc") == "B", F.lit(False))
+    kind = F.col("_kind")
+    return ((kind == "B") | ((kind == "C") & booked_before)
+            | ((kind == "T") & F.col("_t").isNotNull() & booked_before))
 
 
 def apply_feed(staging: DataFrame, cancels: DataFrame, persons: DataFrame) -> SlotFeed:
     """Type the bookings, then decide every cancellation and transfer from one ordered lookup."""
     bookings = booking_ingest(staging, persons)
-    ev = slot_events(bookings, cancels, staging)
-    return SlotFeed(bookings, _cancel_results(ev), _transfer_results(ev))
+    ev = slot_events(bookings, cancels, staging).withColumn("_applied", _applied())
+    return SlotFeed(bookings, _cancel_results(ev), _transfer_results(ev), ev)
 
 
 def slot_state(feed: SlotFeed) -> DataFrame:
     """Current state of every slot with an applied event: the last applied event decides.
 
-    Only per-slot maxima of (time, sequence, …) structs, so the aggregation is
-    partial on the map side and a slot with many events costs nothing extra.
+    One aggregation over the applied events, with only per-slot maxima of
+    (time, sequence, …) structs, so it combines map-side and a slot with many
+    events costs nothing extra.
     """
-    b = feed.bookings.where(F.col("ie_valido") == "S").select(
-        SLOT, "dt_atualizacao", "nr_sequencia", F.lit("B").alias("k"), F.col("dt_agenda_ts").alias("t"), "cd_pessoa")
-    tr = feed.transfers.where(F.col("ie_aplicado") == "S").select(
-        SLOT, "dt_atualizacao", "nr_sequencia", F.lit("T").alias("k"), F.col("dt_agenda_nova").alias("t"),
-        F.lit(None).cast("bigint").alias("cd_pessoa"))
-    c = feed.cancels.where(F.col("ie_aplicado") == "S").select(
-        SLOT, "dt_atualizacao", "nr_sequencia", F.lit("C").alias("k"), F.lit(None).cast("timestamp_ntz").alias("t"),
-        F.lit(None).cast("bigint").alias("cd_pessoa"))
-    ev = b.unionByName(tr).unionByName(c)
+    ev = feed.events.where(F.col("_applied"))
     key = lambda *extra: F.struct(F.col("dt_atualizacao").alias("a"), F.col("nr_sequencia").alias("s"), *extra)
     agg = ev.groupBy(SLOT).agg(
-        F.max(key(F.col("k").alias("k"))).alias("_last"),
-        F.max(F.when(F.col("k") != "C", key(F.col("t").alias("t")))).alias("_last_time"),
-        F.max(F.when(F.col("k") == "B", key(F.col("cd_pessoa").alias("p")))).alias("_last_booking"))
+        F.max(key(F.col("_kind").alias("k"))).alias("_last"),
+        F.max(F.when(F.col("_kind") != "C", key(F.col("_t").alias("t")))).alias("_last_time"),
+        F.max(F.when(F.col("_kind") == "B", key(F.col("cd_pessoa").alias("p")))).alias("_last_booking"))
     return agg.select(SLOT, F.when(F.col("_last.k") == "C", "cancelado").otherwise("agendado").alias("ie_situacao"),
                       F.col("_last_time.t").alias("dt_agenda"), F.col("_last_booking.p").alias("cd_pessoa"),
                       F.col("_last.s").alias("nr_seq_ultimo"))
