@@ -154,20 +154,28 @@ def slot_state(feed: SlotFeed) -> DataFrame:
 
 
 def staging_error_log(staging: DataFrame, cancels: DataFrame, feed: SlotFeed) -> DataFrame:
-    """Every staged event that could not be applied, with its phase and note."""
+    """Every staged event that could not be applied, with its phase and note.
+
+    Unapplied cancellations and transfers come from one pass over the feed's
+    events; all errors meet their staged row in one join against both staging
+    tables (keyed by source table and sequence number).
+    """
     text_cols = ["dt_agenda", "hr_ini", "nm_cliente", "dt_nasc"]
-    staged = staging.select("nr_sequencia", "cd_cliente", *text_cols)
-    b = (feed.bookings.where(F.col("ie_valido") == "N")
-         .select("nr_sequencia", F.lit("agendamento").alias("ds_trigger"), F.col("ds_fase"), SLOT))
-    t = (feed.transfers.where(F.col("ie_aplicado") == "N")
-         .select("nr_sequencia", F.lit("transferencia").alias("ds_trigger"), F.col("ds_motivo").alias("ds_fase"), SLOT))
-    from_staging = b.unionByName(t).join(staged, "nr_sequencia", "left")
-    c = (feed.cancels.where(F.col("ie_aplicado") == "N")
-         .select("nr_sequencia", F.lit("cancelamento").alias("ds_trigger"), F.col("ds_motivo").alias("ds_fase"), SLOT)
-         .join(cancels.select("nr_sequencia", "cd_cliente"), "nr_sequencia", "left"))
-    for name in text_cols:
-        c = c.withColumn(name, F.lit(None).cast("string"))
-    return (from_staging.unionByName(c)
+    none = F.lit(None).cast("string")
+    sources = (staging.select(F.lit("A").alias("_src"), "nr_sequencia", "cd_cliente", *text_cols)
+               .unionByName(cancels.select(F.lit("C").alias("_src"), "nr_sequencia", "cd_cliente",
+                                           *[none.alias(c) for c in text_cols])))
+    bad_bookings = (feed.bookings.where(F.col("ie_valido") == "N")
+                    .select(F.lit("A").alias("_src"), "nr_sequencia", F.lit("agendamento").alias("ds_trigger"),
+                            F.col("ds_fase"), SLOT))
+    kind = F.col("_kind")
+    phase = (F.when(kind == "C", F.when(F.col("_had_booking"), REASON_ALREADY_CANCELLED).otherwise(REASON_NO_BOOKING))
+             .when(F.col("_t").isNull(), PHASE_BAD_DATE).otherwise(REASON_NO_BOOKING))
+    unapplied = (feed.events.where(kind.isin("C", "T") & ~F.col("_applied"))
+                 .select(F.when(kind == "C", "C").otherwise("A").alias("_src"), "nr_sequencia",
+                         F.when(kind == "C", "cancelamento").otherwise("transferencia").alias("ds_trigger"),
+                         phase.alias("ds_fase"), SLOT))
+    return (bad_bookings.unionByName(unapplied).join(sources, ["_src", "nr_sequencia"], "left")
             .withColumn("ds_observacao", F.concat(F.lit("nr_sequencia "), F.col("nr_sequencia").cast("string")))
             .select("nr_sequencia", "ds_trigger", "ds_fase", SLOT, "cd_cliente", *text_cols, "ds_observacao"))
 
