@@ -114,11 +114,13 @@ def reply_intent_classifier(log: DataFrame) -> ScoredModel:
     the label and the button caption the text, then classify free-text replies."""
     rows = _reply_texts(log).cache()
     mapping = F.create_map(*[F.lit(x) for kv in INTENT_OF_PAYLOAD.items() for x in kv])
-    labelled = (rows.where(F.col("button_text").isNotNull())
+    # Each button reply teaches twice: its caption and its payload word, both labelled by the payload.
+    labelled = (rows.where(F.col("payload").isNotNull())
                 .select(F.xxhash64("ds_json", "dt_registro").cast("string").alias("_key"),
-                        F.lower(name_key("button_text")).alias("texto"),
+                        F.explode(F.array(F.lower(name_key("button_text")), F.lower(name_key("payload"))))
+                        .alias("texto"),
                         F.element_at(mapping, F.col("payload")).alias("ds_intencao"))
-                .where(F.col("ds_intencao").isNotNull()))
+                .where(F.col("ds_intencao").isNotNull() & F.col("texto").isNotNull()))
     indexer = StringIndexer(inputCol="ds_intencao", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
     labelled = indexer.transform(labelled)
     tokens = RegexTokenizer(inputCol="texto", outputCol="palavras", pattern="[^a-z0-9]+", minTokenLength=2)

@@ -64,25 +64,27 @@ def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: i
 
     Labels propagate node -> attribute -> node as two grouped minima per round
     (each combined map-side, so a hugely shared attribute is no hot spot and no
-    pairs are ever formed). Rounds repeat until no label changes; the lineage is
-    cut with ``checkpoint`` every few rounds.
+    pairs are ever formed). Rounds repeat until no label changes, checked with
+    one scalar per round; the lineage is cut with ``checkpoint`` every few rounds.
     """
     links = links.cache()
-    # First round straight from the links: each node takes the smallest node sharing an attribute.
     label = nodes.select("cd_cliente", F.col("cd_cliente").alias("label")).cache()
+    # Labels only decrease, so a round changed nothing exactly when the label sum did not drop.
+    label_sum = lambda df: df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    total = label_sum(label)
     for round_no in range(1, max_rounds + 1):
         attr_label = links.join(label, "cd_cliente").groupBy("attr").agg(F.min("label").alias("alabel"))
         offered = links.join(attr_label, "attr").groupBy("cd_cliente").agg(F.min("alabel").alias("offer"))
         new = (label.join(offered, "cd_cliente", "left")
                .select("cd_cliente", F.least("label", F.coalesce("offer", "label")).alias("label")))
         new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
-        changed = new.join(label.withColumnRenamed("label", "old"), "cd_cliente").where(F.col("label") < F.col("old"))
-        done = changed.isEmpty()
+        new_total = label_sum(new)
         label.unpersist()
         label = new
-        if done:
+        if new_total == total:
             links.unpersist()
             return label
+        total = new_total
     raise RuntimeError("identity clusters did not converge")
 
 
