@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careflow.operators import blood, changes, integration, messaging, orders, registry, scheduling, stays
 from careflow.operators import staging_quality as sq
-from careflow.sources.tables import Tables
+from careflow.sources.tables import Tables, resolve_table
 
 AS_OF = "2025-10-01 00:00:00"
 RUN_ID = 1
@@ -103,16 +103,6 @@ def top_chat_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messaging.top_chat_phones(Tables(spark, tables_dir).tbl_whatsapp_log)
 
 
-def resolve_table(spark: SparkSession, tables_dir: str, name: str | None) -> DataFrame | None:
-    """A table named at run time: a catalog table of that name if one exists, else
-    ``<tables_dir>/<name>.parquet``. The name is never pasted into SQL text."""
-    if name is None:
-        return None
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    return getattr(Tables(spark, tables_dir), name)
-
-
 def recipient_load(spark: SparkSession, tables_dir: str, table: str | None = "pessoa", title: str = TITLE,
                    sender: str = SENDER) -> DataFrame:
     return messaging.recipient_load(resolve_table(spark, tables_dir, table), title, sender)

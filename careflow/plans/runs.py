@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.operators import blood, changes, integration, messaging, orders, registry, scheduling
-from careflow.plans import jobs
 from careflow.operators import staging_quality as sq
 from careflow.sources.sinks import VersionedTable, write_outbox, write_partitioned
-from careflow.sources.tables import Tables
+from careflow.sources.tables import Tables, resolve_table
 
 AS_OF = "2025-10-01 00:00:00"
 
@@ -65,7 +64,7 @@ def run_identifier_backfill(spark: SparkSession, tables_dir: str, out_dir: str,
 def run_channel_fanout(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int, table: str = "pessoa",
                        title: str = "Comunicado", sender: str = "Central de Atendimento") -> DataFrame:
     """One outbox folder per channel for the run; row keys from recipient, channel and position."""
-    recipients = messaging.recipient_load(jobs.resolve_table(spark, tables_dir, table), title, sender)
+    recipients = messaging.recipient_load(resolve_table(spark, tables_dir, table), title, sender)
     rows = (messaging.channel_fanout(recipients)
             .withColumn("id_envio", messaging.outbox_key("cd_pessoa", "channel", "pos", "ds_destino"))
             .withColumn("nr_lote", F.lit(run_id)))

@@ -49,3 +49,13 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
         return self._cache[name]
+
+
+def resolve_table(spark: SparkSession, tables_dir: str, name: str | None) -> DataFrame | None:
+    """A table named at run time: a catalog table of that name if one exists, else
+    ``<tables_dir>/<name>.parquet``. The name is never pasted into SQL text."""
+    if name is None:
+        return None
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    return read_table(spark, tables_dir, name)
