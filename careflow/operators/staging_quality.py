@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.contacts import cpf_digits, with_cpf_check
-from careflow.functions.dates import DATE_RE, TIME_RE, parse_date, parse_date_time, parse_datetime, seconds_between, time_seconds
+from careflow.functions.dates import parse_date, parse_date_time, parse_datetime, seconds_between, time_seconds
 from careflow.functions.text import digits_only, name_key
 from careflow.sources.schemas import BOOKING_STAGING, BOOKING_STAGING_WIDTHS
 
@@ -171,7 +171,6 @@ def register_staging_discrepancy(staging: DataFrame, persons: DataFrame) -> Data
                      | (F.col("ie_cpf_diverge") == "S"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("DATE_RE", "TIME_RE")]
 
 
 # Expected-result SQL (DuckDB, tables as views under their names) stating what the jobs return.
