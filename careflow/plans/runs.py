@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from careflow.operators import blood, changes, integration, messaging, orders, registry, scheduling
 from careflow.operators import staging_quality as sq
@@ -111,9 +112,10 @@ def run_reminders(spark: SparkSession, tables_dir: str, out_dir: str, run_id: in
 
 
 def _read_other_runs(spark: SparkSession, path: str, run_id: int) -> DataFrame | None:
+    """Rows written by other runs, or None before the first run wrote the folder."""
     try:
         return spark.read.parquet(path).where(F.col("nr_lote") != run_id)
-    except Exception:
+    except AnalysisException:
         return None
 
 
