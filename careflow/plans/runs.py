@@ -67,7 +67,7 @@ def run_channel_fanout(spark: SparkSession, tables_dir: str, out_dir: str, run_i
     """One outbox folder per channel for the run; row keys from recipient, channel and position."""
     recipients = messaging.recipient_load(resolve_table(spark, tables_dir, table), title, sender)
     rows = (messaging.channel_fanout(recipients)
-            .withColumn("id_envio", messaging.outbox_key("cd_pessoa", "channel", "pos", "ds_destino"))
+            .withColumn("id_envio", messaging.outbox_key("cd_pessoa", "channel", "pos"))
             .withColumn("nr_lote", F.lit(run_id)))
     write_outbox(rows, os.path.join(out_dir, "outbox_canais"))
     return spark.read.parquet(os.path.join(out_dir, "outbox_canais")).where(F.col("nr_lote") == run_id)
