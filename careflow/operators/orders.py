@@ -72,6 +72,22 @@ def brand_status_history(events: DataFrame) -> DataFrame:
                      F.when(F.col("_next").isNull(), "S").otherwise("N").alias("ie_atual"))
 
 
+def merge_status_history(history: DataFrame, new_events: DataFrame) -> DataFrame:
+    """Merge new evaluation events into an existing history table.
+
+    Pairs the new events touch are rebuilt from their history rows (each row
+    is one earlier event) plus the new events, which closes the open interval
+    and adds the new ones; untouched pairs keep their rows as they are.
+    """
+    keys = ["nr_sequencia", "cd_equipamento"]
+    touched = new_events.select(*keys).distinct()
+    earlier = (history.join(touched, keys, "left_semi")
+               .select(*keys, "nr_seq_evento", "nr_seq_status_aval", F.col("dt_inicio").alias("dt_evento")))
+    fresh = new_events.select(*keys, "nr_seq_evento", "nr_seq_status_aval", "dt_evento")
+    rebuilt = brand_status_history(earlier.unionByName(fresh))
+    return history.join(touched, keys, "left_anti").unionByName(rebuilt.select(*history.columns))
+
+
 def current_status(events: DataFrame) -> DataFrame:
     """Latest status per (brand, equipment): a max over (time, event) with no window."""
     ev = distinct_events(events.where(F.col("nr_seq_status_aval").isNotNull()))

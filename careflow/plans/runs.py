@@ -192,9 +192,14 @@ def run_staging_validation(spark: SparkSession, tables_dir: str, out_dir: str, r
 
 
 def run_brand_status_history(spark: SparkSession, tables_dir: str, out_dir: str, version: int) -> DataFrame:
-    """Rebuild the evaluation history table: intervals closed and opened from all events seen."""
+    """Merge the evaluation events into the history table (a new version): touched
+    pairs get their open interval closed and the new intervals added."""
     table = VersionedTable(spark, os.path.join(out_dir, "historico_marca"))
-    table.publish(orders.brand_status_history(Tables(spark, tables_dir).mat_marca_aval), version)
+    events = Tables(spark, tables_dir).mat_marca_aval
+    current = table.current(before=version)
+    merged = (orders.brand_status_history(events) if current is None
+              else orders.merge_status_history(current, events))
+    table.publish(merged, version)
     return table.current()
 
 

@@ -189,3 +189,16 @@ def test_recipient_load_probes_optional_columns(spark, sf0001):
     assert jobs.recipient_load(spark, sf0001, table=None).count() == 0
     table.createOrReplaceTempView("destinatarios_projeto")
     assert jobs.recipient_load(spark, sf0001, table="destinatarios_projeto").count() == 1
+
+
+def test_brand_history_merge_in_two_steps_equals_whole(spark, sf001):
+    from careflow.operators import orders
+    from tests.compare import diff, rows_of_spark
+
+    events = spark.read.parquet(os.path.join(sf001, "mat_marca_aval.parquet"))
+    cut = "TIMESTAMP_NTZ'2025-10-01 00:00:00'"  # events up to the cut, then everything after it
+    first = events.where(f"dt_evento < {cut}")
+    second = events.where(f"dt_evento >= {cut}")
+    merged = orders.merge_status_history(orders.brand_status_history(first), second)
+    problem = diff(*rows_of_spark(merged), *rows_of_spark(orders.brand_status_history(events)))
+    assert problem is None, problem
