@@ -56,7 +56,7 @@ def run_identifier_backfill(spark: SparkSession, tables_dir: str, out_dir: str,
         F.lit("email").alias("channel"), F.col("nr_processamento").alias("nr_lote"),
         F.lit("Relatório de atualização de cadastro").alias("ds_titulo"), F.col("ds_html").alias("ds_mensagem"))
     write_outbox(outbox, os.path.join(out_dir, "outbox"))
-    if log.where(F.col("id_ident_atual") == "S").limit(1).count() > 0:
+    if not log.where(F.col("id_ident_atual") == "S").isEmpty():
         snapshot.publish(result.snapshot, run_id)
     log.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "backfill_log")).where(F.col("nr_processamento") == run_id)
