@@ -153,6 +153,24 @@ def slot_state(feed: SlotFeed) -> DataFrame:
                       F.col("_last.s").alias("nr_seq_ultimo"))
 
 
+EVENT_NAMES = {"B": "agendamento", "C": "cancelamento", "T": "transferencia"}
+
+
+def slot_event_timeline(feed: SlotFeed) -> DataFrame:
+    """Every valid booking, cancellation and transfer of each slot in applied order, whether
+    it applied, and the slot's state right after it: an audit of how a slot got its state.
+
+    The state after an event is that of the latest applied event at or before it
+    (a bucketed lookup, so a slot with a very long history is not one task).
+    """
+    ev = feed.events
+    state = F.when(F.col("_applied"), F.when(F.col("_kind") == "C", "cancelado").otherwise("agendado"))
+    ev = latest_before(ev, [SLOT], day_bucket("dt_atualizacao"), _order(), state, "ie_situacao_apos", inclusive=True)
+    name = F.element_at(F.create_map(*[F.lit(x) for kv in EVENT_NAMES.items() for x in kv]), F.col("_kind"))
+    return ev.select(SLOT, "nr_sequencia", "dt_atualizacao", name.alias("ds_evento"),
+                     F.when(F.col("_applied"), "S").otherwise("N").alias("ie_aplicado"), "ie_situacao_apos")
+
+
 def staging_error_log(staging: DataFrame, cancels: DataFrame, feed: SlotFeed) -> DataFrame:
     """Every staged event that could not be applied, with its phase and note.
 
@@ -348,3 +366,15 @@ REFERRAL_FLOWS_SQL = """SELECT cd_unidade_solicitante, cd_unidade_executante, co
 DISTINCT_PATIENTS_PER_UNIT_SQL = """SELECT cd_unidade_executante, CAST(date_trunc('month', dt_atualizacao) AS DATE) AS dt_mes,
     count(*) AS qt_eventos, count(DISTINCT cd_cliente) AS qt_clientes
   FROM tbl_agendamento_consulta WHERE cd_cliente IS NOT NULL GROUP BY 1, 2"""
+
+SLOT_EVENT_TIMELINE_SQL = _TRANSFERS_SQL + """,
+  allev AS (SELECT slot, dt_atualizacao, nr_sequencia, k, true AS ap FROM ev WHERE k = 'B'
+            UNION ALL SELECT id_age_consulta_hor, dt_atualizacao, nr_sequencia, 'C', ie_aplicado = 'S' FROM ca
+            UNION ALL SELECT id_age_consulta_hor, dt_atualizacao, nr_sequencia, 'T', ie_aplicado = 'S' FROM ta)
+  SELECT slot AS id_age_consulta_hor, nr_sequencia, dt_atualizacao,
+    CASE k WHEN 'B' THEN 'agendamento' WHEN 'C' THEN 'cancelamento' ELSE 'transferencia' END AS ds_evento,
+    CASE WHEN ap THEN 'S' ELSE 'N' END AS ie_aplicado,
+    last_value(CASE WHEN ap THEN CASE WHEN k = 'C' THEN 'cancelado' ELSE 'agendado' END END IGNORE NULLS)
+      OVER (PARTITION BY slot ORDER BY dt_atualizacao, nr_sequencia, k
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ie_situacao_apos
+  FROM allev"""

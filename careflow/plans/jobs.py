@@ -251,6 +251,10 @@ def slot_state_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integration.slot_state(_feed(spark, tables_dir)[1])
 
 
+def slot_event_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integration.slot_event_timeline(_feed(spark, tables_dir)[1])
+
+
 def staging_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, feed = _feed(spark, tables_dir)
     return integration.staging_error_log(t.tbl_agendamento_consulta, t.tbl_cancel_consulta, feed)
