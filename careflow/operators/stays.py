@@ -98,6 +98,20 @@ def ward_occupancy_by_day(stays: DataFrame, open_stay_end: str = OPEN_STAY_END)
     return days.groupBy("ds_setor", "dt_dia").agg(F.count(F.lit(1)).alias("qt_pacientes"))
 
 
+def ward_transfer_counts(stays: DataFrame) -> DataFrame:
+    """Ward-to-ward moves per day: consecutive movements of a stay (sorted by time,
+    then ward) that change ward, counted by the day of the move."""
+    moves = F.array_sort(_movements())
+    pairs = F.filter(F.transform(F.slice(moves, 2, F.greatest(F.size(moves) - 1, F.lit(0))),
+                                 lambda m, i: F.struct(F.element_at(moves, i + 1)["w"].alias("de"), m["w"].alias("para"),
+                                                       m["t"].alias("t"))),
+                     lambda p: ~p["de"].eqNullSafe(p["para"]))
+    return (stays.select(F.explode(pairs).alias("p"))
+            .groupBy(F.to_date("p.t").alias("dt_dia"), F.col("p.de").alias("ds_setor_origem"),
+                     F.col("p.para").alias("ds_setor_destino"))
+            .agg(F.count(F.lit(1)).alias("qt_transferencias")))
+
+
 def readmission_30_days(stays: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
     """Stays starting 0..``days`` days after the same patient's previous discharge."""
     prev = F.struct(F.col("nr_atendimento").alias("nr"), F.col("dt_alta").alias("alta"))
@@ -190,3 +204,12 @@ WARD_OCCUPANCY_BY_DAY_SQL = """WITH mv AS (
           + INTERVAL 1 DAY AS TIMESTAMP), t1 - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS mid FROM iv WHERE t0 < t1)
   SELECT w AS ds_setor, CAST(mid AS DATE) AS dt_dia, count(DISTINCT nr_atendimento) AS qt_pacientes
   FROM d GROUP BY 1, 2"""
+
+WARD_TRANSFER_COUNTS_SQL = """WITH mv AS (
+    SELECT nr_atendimento,
+      unnest(list_sort(list_filter(list_zip(dt_mov_setores, ds_setores), lambda m: m[1] IS NOT NULL))) AS m
+    FROM atendimento),
+  seqd AS (SELECT m[1] AS t, m[2] AS w, lag(m[2]) OVER (PARTITION BY nr_atendimento ORDER BY m[1], m[2]) AS de,
+             row_number() OVER (PARTITION BY nr_atendimento ORDER BY m[1], m[2]) AS rn FROM mv)
+  SELECT CAST(t AS DATE) AS dt_dia, de AS ds_setor_origem, w AS ds_setor_destino, count(*) AS qt_transferencias
+  FROM seqd WHERE rn > 1 AND de IS DISTINCT FROM w GROUP BY 1, 2, 3"""

@@ -195,6 +195,10 @@ def ward_occupancy_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stays.ward_occupancy_by_day(Tables(spark, tables_dir).atendimento)
 
 
+def ward_transfer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stays.ward_transfer_counts(Tables(spark, tables_dir).atendimento)
+
+
 def readmission_30_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stays.readmission_30_days(Tables(spark, tables_dir).atendimento)
 
