@@ -108,13 +108,15 @@ def backfill_report(lines: DataFrame, run_id: int, lines_per_page: int = 5000) -
     section = lambda title, body, n: F.when(n > 0, F.concat(F.lit(f"<h3>{title}</h3><div>"), body, F.lit("</div>")))
     body = concat_skip_null(section(SECTION_UPDATED, F.col("upd"), F.col("n_upd")),
                             section(SECTION_NOT_UPDATED, F.col("nupd"), F.col("n_nupd")))
-    run = spark.range(1).select(F.lit(run_id).cast("bigint").alias("nr_processamento"))
-    docs = run.join(sections, "nr_processamento", "left")
-    html = F.concat(F.lit("<html><body><h2>Atualização de cadastro - processamento "),
-                    F.col("nr_processamento").cast("string"), F.lit("</h2>"),
-                    F.coalesce(body, F.lit("<p>Sem atualizações</p>")), F.lit("</body></html>"))
-    return docs.select("nr_processamento", F.coalesce("nr_pagina", F.lit(0)).alias("nr_pagina"),
-                       F.lit(pages).alias("qt_paginas"), html.alias("ds_html"))
+    title = F.concat(F.lit("<html><body><h2>Atualização de cadastro - processamento "),
+                     F.lit(str(run_id)), F.lit("</h2>"))
+    if n_lines == 0:  # a run without lines still reports, on one page
+        return spark.range(1).select(F.lit(run_id).cast("bigint").alias("nr_processamento"),
+                                     F.lit(0).alias("nr_pagina"), F.lit(1).alias("qt_paginas"),
+                                     F.concat(title, F.lit("<p>Sem atualizações</p></body></html>")).alias("ds_html"))
+    return sections.select(F.lit(run_id).cast("bigint").alias("nr_processamento"), "nr_pagina",
+                           F.lit(pages).alias("qt_paginas"),
+                           F.concat(title, body, F.lit("</body></html>")).alias("ds_html"))
 
 
 def backfill_run_summary(log: DataFrame) -> DataFrame:

@@ -202,3 +202,11 @@ def test_brand_history_merge_in_two_steps_equals_whole(spark, sf001):
     merged = orders.merge_status_history(orders.brand_status_history(first), second)
     problem = diff(*rows_of_spark(merged), *rows_of_spark(orders.brand_status_history(events)))
     assert problem is None, problem
+
+
+def test_backfill_report_for_a_run_without_lines(spark, sf001):
+    from careflow.operators import registry
+
+    empty = jobs.backfill_report_lines(spark, sf001).where("false")
+    pages = registry.backfill_report(empty, run_id=9).collect()
+    assert len(pages) == 1 and "Sem atualizações" in pages[0]["ds_html"] and pages[0]["nr_processamento"] == 9
