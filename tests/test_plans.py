@@ -4,6 +4,9 @@ ranking of a top-k report (a handful of rows after the per-task top-k)."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from careflow.plans import jobs
@@ -15,7 +18,10 @@ RANKED_TOP_K = {"top_chat_phones"}
 
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_slow_or_quadratic_operators(spark, sf0001, name):
-    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(jobs, name)(spark, sf0001).explain()
+    plan = out.getvalue()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, f"{name}: {bad}"
     if name not in RANKED_TOP_K:
