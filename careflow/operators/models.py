@@ -24,6 +24,7 @@ from careflow.functions.dates import epoch_seconds_to_ts
 from careflow.functions.json import scalar_text, string_at, whole_number
 from careflow.functions.text import name_key, norm_status
 from careflow.operators.messaging import with_document
+from careflow.session import shared_dir
 from careflow.operators.scheduling import derived_status
 
 AS_OF = "2025-10-01 00:00:00"
@@ -88,7 +89,16 @@ def no_show_risk_model(agenda: DataFrame, persons: DataFrame, as_of: str = AS_OF
               .select("nr_sequencia", "cd_pessoa", "dt_agenda", _class_one(F.col("probability")).alias("vl_prob_falta"))
               .withColumn("ie_risco_alto", F.when(F.col("vl_prob_falta") >= 0.5, "S").otherwise("N"))
               .withColumn("vl_auc_validacao", F.lit(float(quality))))
-    return ScoredModel(scored, model, float(quality))
+    return ScoredModel(_release(scored, feats), model, float(quality))
+
+
+def _release(result: DataFrame, *cached: DataFrame) -> DataFrame:
+    """Write ``result`` to the session's checkpoint folder, then free the cached inputs."""
+    shared_dir(result.sparkSession, "models")  # makes sure a checkpoint folder is set
+    out = result.checkpoint()
+    for df in cached:
+        df.unpersist()
+    return out
 
 
 def _class_one(prob_vector):
@@ -148,7 +158,7 @@ def reply_intent_classifier(log: DataFrame) -> ScoredModel:
         "nr_telefone", "dt_msg", "ds_texto", "ds_intencao",
         F.array_max(vector_to_array(F.col("probability"))).alias("vl_confianca"),
         F.lit(float(quality)).alias("vl_acuracia_validacao"))
-    return ScoredModel(scored, model, float(quality))
+    return ScoredModel(_release(scored, rows), model, float(quality))
 
 
 
