@@ -36,3 +36,18 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, name):
             spark.conf.set("spark.sql.shuffle.partitions", "4")
 
     assert run(1) == run(7)
+
+
+@pytest.mark.parametrize("name", ["chat_sessions", "chat_history", "chat_reply_time", "professional_workload",
+                                  "schedule_by_status", "daily_admissions_discharges", "ward_occupancy_by_day",
+                                  "readmission_30_days", "booking_ingest", "late_staging_events",
+                                  "button_reply_counts", "inpatient_census"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    def run(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            return Counter(tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, sf001).collect())
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+    assert run("America/New_York") == run("UTC")
