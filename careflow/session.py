@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that hold on a laptop and on a large cluster alike.
 RUNTIME_CONF = {
@@ -70,3 +70,10 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back: computed once, and safe from lost executors."""
+    path = shared_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
