@@ -76,11 +76,11 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool, separators: np.nda
     after[:-1] = ~inside[1:]
     start = np.flatnonzero(inside & (before | edge[:-1]))
     end = np.flatnonzero(inside & (after | edge[1:])) + 1
-    return Words(_hash(data, start, end), start, end, np.searchsorted(start, offsets), data)
+    return Words(hash_spans(data, start, end), start, end, np.searchsorted(start, offsets), data)
 
 
-def _hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Fold each word eight bytes at a time; the few words over 256 bytes get a digest of their own."""
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash for each span of bytes. Folds eight bytes at a time; the few spans over 256 bytes get a digest of their own."""
     if not len(start):
         return np.zeros(0, np.uint64)
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
