@@ -37,7 +37,7 @@ from careflow.session import saved
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COMMON_SHARE = 500  # a shingle is common if more than one document in so many has it
-CHUNK = 256  # documents compared in one task at a time
+CHUNK = 1024  # documents compared in one task at a time; longer lists are sent once for each chunk
 _COUNTED = 4_000_000  # shingles counted together before their repeats are sent on
 
 

@@ -51,7 +51,7 @@ def corpus():
     return [(i * 3 + 7, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("chunk", [256, 8])
+@pytest.mark.parametrize("chunk", [1024, 8])
 def test_groups_match_all_pairs(spark, monkeypatch, chunk):
     monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
     docs = corpus()
