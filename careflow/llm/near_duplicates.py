@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ from careflow.session import saved
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-COMMON_SHARE = 500  # a shingle is common if more than one document in so many has it
+COMMON_SHARE = 2000  # a shingle is common if more than one document in so many has it
 CHUNK = 1024  # documents compared in one task at a time; longer lists are sent once for each chunk
 _COUNTED = 4_000_000  # shingles counted together before their repeats are sent on
 
@@ -133,7 +134,7 @@ def _links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame
                    .select(F.col("first").alias("head"), "member").distinct(), "listed")
 
     sieve = Sieve.of(listed.select("head").union(listed.select("member")), "head")
-    texts = saved(sieve.keep(docs, "doc_id"), "texts")
+    texts = saved(sieve.keep(docs, "doc_id").mapInArrow(_pack, "doc_id long, packed binary"), "texts")
     chunks = listed.groupBy("head").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     listed = saved(listed.join(chunks, "head"), "chunked")
     place = lambda n: F.pmod(F.xxhash64("member"), F.col(n))
@@ -156,10 +157,18 @@ def _links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame
 
 def _compare(tasks: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the members of each task (head, i, j); as many as it takes to connect them."""
-    return (tasks.join(texts, tasks["member"] == texts["doc_id"]).select("head", "i", "j", "doc_id", "text")
+    return (tasks.join(texts, tasks["member"] == texts["doc_id"]).select("head", "i", "j", "doc_id", "packed")
             .groupBy("head", "i", "j").applyInArrow(_compare_all, "left long, right long"))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts, which are shuffled once for each list that they are in."""
+    pack = zstandard.ZstdCompressor()
+    for batch in batches:
+        packed = [pack.compress((t.as_py() or "").encode()) for t in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+
+
 def _sign(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The signatures of each distinct set of the task."""
     done: set[bytes] = set()
@@ -219,7 +228,9 @@ def _compare_all(table: pa.Table) -> pa.Table:
     ids = table.column("doc_id").to_numpy()
     _, once = np.unique(ids, return_index=True)
     table, ids = table.take(once), ids[once]
-    sets = [s for _, data, offsets in slices(table.column("text")) for s in shingle_sets(words(data, offsets, lower=True), SHINGLE_WORDS)]
+    unpack = zstandard.ZstdDecompressor()
+    texts = pa.array([unpack.decompress(t.as_py()) for t in table.column("packed")], pa.binary()).cast(pa.string())
+    sets = [s for _, data, offsets in slices(texts) for s in shingle_sets(words(data, offsets, lower=True), SHINGLE_WORDS)]
     left, right = similar_pairs(sets)
     return pa.table({"left": ids[left], "right": ids[right]}, pa.schema([("left", pa.int64()), ("right", pa.int64())]))
 
