@@ -9,6 +9,7 @@ digits and punctuation; special tokens must hold no white space and no ASCII pun
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 from careflow.llm.words import WHITE_SPACE, hash_spans, slices
 
 BATCH_BYTES = 1 << 18
-KNOWN_CUTS = 1_000_000  # kept per worker; then it starts afresh
+KNOWN_CUTS = 2_500_000  # kept per worker; then it starts afresh
 TOKEN_LIMIT = 512
 
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[65:91] += 32
+_FOLD[9:14] = 32
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK = np.zeros(256, bool)
@@ -44,6 +48,8 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.keep_ids = keep_ids
+        rules = str(json.loads(source).get("normalizer"))
+        self.folds = "Lowercase" in rules and r"\\s+" in rules  # then case and kind of white space make no difference
         self._forget()
 
     def _forget(self) -> None:
@@ -76,6 +82,8 @@ class Encoder:
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         start = cut_places(data, offsets)
+        if self.folds and b"<|" not in data.tobytes():  # special tokens keep their case
+            data = _FOLD[data]
         end = np.append(start[1:], len(data))
         hashed, first, place = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
         keys = hashed.tolist()
