@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from careflow.functions.text import col
 
-DATE_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-TIME_RE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATETIME_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DATE_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+TIME_RE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATETIME_RE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def ts(value: str) -> Column:
@@ -66,5 +66,5 @@ def month_start(c: Column | str) -> Column:
 
 def epoch_seconds_to_ts(c: Column) -> Column:
     """Seconds after 1970-01-01 00:00:00 as a timestamp without time-zone shift."""
-    bounded = F.when(F.abs(c) < F.lit(10 ** 11), c)
+    bounded = F.when(F.abs(c) < F.lit(9_223_372_036_854), c)  # what a timestamp in microseconds can hold
     return F.timestamp_add("SECOND", bounded, ts("1970-01-01 00:00:00"))

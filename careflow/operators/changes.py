@@ -42,8 +42,9 @@ def append_only_guard(changes: DataFrame, strict: bool = False) -> DataFrame:
                                            F.when(op == "I", "S").otherwise("N").alias("ie_aceito"),
                                            reason.alias("ds_motivo"))
     if strict:
-        out = out.withColumn("ie_aceito", F.when(F.col("ie_aceito") == "S", F.col("ie_aceito")).otherwise(
-            F.raise_error(F.concat(F.lit("alteração recusada: "), F.col("ds_motivo")))))
+        # As a filter, since an unused column would be pruned together with its error.
+        out = out.where(F.when(F.col("ie_aceito") == "S", F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("alteração recusada: "), F.col("ds_motivo"))).cast("boolean")))
     return out
 
 

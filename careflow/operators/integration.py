@@ -198,6 +198,11 @@ def staging_error_log(staging: DataFrame, cancels: DataFrame, feed: SlotFeed) ->
             .select("nr_sequencia", "ds_trigger", "ds_fase", SLOT, "cd_cliente", *text_cols, "ds_observacao"))
 
 
+def replace_slots(current: DataFrame | None, rebuilt: DataFrame, touched: DataFrame) -> DataFrame:
+    """``current`` with the rows of the ``touched`` slots replaced by the ``rebuilt`` ones."""
+    return rebuilt if current is None else current.join(touched, SLOT, "left_anti").unionByName(rebuilt)
+
+
 def cancellation_reasons(cancels: DataFrame, cancel_results: DataFrame) -> DataFrame:
     """Applied cancellations per executing unit and reason code."""
     return (cancel_results.where(F.col("ie_aplicado") == "S").select("nr_sequencia")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from careflow.functions.contacts import cpf_digits, with_cpf_check
 from careflow.functions.dates import parse_date, parse_date_time, parse_datetime, seconds_between, time_seconds
 from careflow.functions.text import digits_only, name_key
+from careflow.operators.components import connected_components
 from careflow.sources.schemas import BOOKING_STAGING, BOOKING_STAGING_WIDTHS
 
 SLOT = "id_age_consulta_hor"
@@ -58,40 +59,17 @@ def identity_links(staging: DataFrame) -> DataFrame:
     return cpf.where(F.col("attr").isNotNull()).unionByName(cns).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, checkpoint_every: int = 4,
-                         max_rounds: int = 200) -> DataFrame:
-    """Smallest node id of each node's component in a node–attribute graph.
+def patient_identity_clusters(staging: DataFrame) -> DataFrame:
+    """Clusters of staged client records linked by a shared valid tax id or health card.
 
-    Labels propagate node -> attribute -> node as two grouped minima per round
-    (each combined map-side, so a hugely shared attribute is no hot spot and no
-    pairs are ever formed). Rounds repeat until no label changes, checked with
-    one scalar per round; the lineage is cut with ``checkpoint`` every few rounds.
+    Every client is linked with the smallest client of each of its attributes, so no pairs are formed.
     """
-    links = links.cache()
-    label = nodes.select("cd_cliente", F.col("cd_cliente").alias("label")).cache()
-    # Labels only decrease, so a round changed nothing exactly when the label sum did not drop.
-    label_sum = lambda df: df.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    total = label_sum(label)
-    for round_no in range(1, max_rounds + 1):
-        attr_label = links.join(label, "cd_cliente").groupBy("attr").agg(F.min("label").alias("alabel"))
-        offered = links.join(attr_label, "attr").groupBy("cd_cliente").agg(F.min("alabel").alias("offer"))
-        new = (label.join(offered, "cd_cliente", "left")
-               .select("cd_cliente", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
-        new_total = label_sum(new)
-        label.unpersist()
-        label = new
-        if new_total == total:
-            links.unpersist()
-            return label
-        total = new_total
-    raise RuntimeError("identity clusters did not converge")
-
-
-def patient_identity_clusters(staging: DataFrame) -> DataFrame:
-    """Clusters of staged client records linked by a shared valid tax id or health card."""
-    nodes = staging.where(F.col("cd_cliente").isNotNull()).select("cd_cliente").distinct()
-    comp = connected_components(nodes, identity_links(staging))
+    clients = staging.where(F.col("cd_cliente").isNotNull()).select("cd_cliente").distinct()
+    links = identity_links(staging)
+    first = links.groupBy("attr").agg(F.min("cd_cliente").alias("primeiro"))
+    found = connected_components(links.join(first, "attr"), "cd_cliente", "primeiro")
+    comp = (clients.join(found, clients["cd_cliente"] == found["node"], "left")
+            .select("cd_cliente", F.coalesce("component", "cd_cliente").alias("label")))
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("qt_membros"))
     return comp.join(sizes, "label").select("cd_cliente", F.col("label").alias("nr_cluster"), "qt_membros")
 

@@ -16,11 +16,10 @@ from typing import NamedTuple
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from careflow.operators import blood, changes, integration, messaging, orders, registry, scheduling
 from careflow.operators import staging_quality as sq
-from careflow.sources.sinks import VersionedTable, write_outbox, write_partitioned
+from careflow.sources.sinks import VersionedTable, read_written, write_outbox, write_partitioned
 from careflow.sources.tables import Tables, resolve_table
 
 AS_OF = "2025-10-01 00:00:00"
@@ -46,7 +45,8 @@ def run_identifier_backfill(spark: SparkSession, tables_dir: str, out_dir: str,
     """
     t = Tables(spark, tables_dir)
     snapshot = register_snapshot(spark, tables_dir, out_dir)
-    current = snapshot.current(before=run_id)
+    version = snapshot.version_of("backfill", run_id)
+    current = snapshot.current(before=version)
     result = registry.identifier_backfill(current, t.agenda_cliente, t.identificacao_registro, run_id, as_of)
     log = _persist(result.log)
     write_partitioned(log, os.path.join(out_dir, "backfill_log"), "nr_processamento")
@@ -57,7 +57,7 @@ def run_identifier_backfill(spark: SparkSession, tables_dir: str, out_dir: str,
         F.lit("Relatório de atualização de cadastro").alias("ds_titulo"), F.col("ds_html").alias("ds_mensagem"))
     write_outbox(outbox, os.path.join(out_dir, "outbox"))
     if not log.where(F.col("id_ident_atual") == "S").isEmpty():
-        snapshot.publish(result.snapshot, run_id)
+        snapshot.publish(result.snapshot, version, "backfill", run_id)
     log.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "backfill_log")).where(F.col("nr_processamento") == run_id)
 
@@ -77,7 +77,7 @@ def run_lookup_requests(spark: SparkSession, tables_dir: str, out_dir: str, vers
     """Replace the requests of every login present in the staging feed; other logins keep theirs."""
     table = VersionedTable(spark, os.path.join(out_dir, "requisicoes"))
     new = registry.lookup_requests(Tables(spark, tables_dir).tbl_agendamento_consulta)
-    current = table.current()
+    current = table.current(before=version)
     table.publish(new if current is None else registry.replace_login_requests(current, new), version)
     return table.current()
 
@@ -91,11 +91,15 @@ def run_chat_history(spark: SparkSession, tables_dir: str, out_dir: str, phone:
 
 def run_rejected_brand_alerts(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int,
                               as_of: str = AS_OF) -> DataFrame:
-    """Append one e-mail outbox row per alert, keyed by event so reruns rewrite the same rows."""
+    """Append one e-mail outbox row per alert; an event already alerted in another run is not queued again."""
     t = Tables(spark, tables_dir)
+    path = os.path.join(out_dir, "outbox_alertas")
     alerts = orders.alert_outbox(orders.rejected_brand_alert(t.mat_marca_aval, t.oc_item, as_of))
-    write_partitioned(alerts.withColumn("nr_lote", F.lit(run_id)), os.path.join(out_dir, "outbox_alertas"), "nr_lote")
-    return spark.read.parquet(os.path.join(out_dir, "outbox_alertas"))
+    earlier = _read_other_runs(spark, path, run_id)
+    if earlier is not None:
+        alerts = alerts.join(earlier.select("id_envio"), "id_envio", "left_anti")
+    write_partitioned(alerts.withColumn("nr_lote", F.lit(run_id)), path, "nr_lote")
+    return spark.read.parquet(path)
 
 
 def run_reminders(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int, as_of: str = AS_OF) -> DataFrame:
@@ -113,10 +117,8 @@ def run_reminders(spark: SparkSession, tables_dir: str, out_dir: str, run_id: in
 
 def _read_other_runs(spark: SparkSession, path: str, run_id: int) -> DataFrame | None:
     """Rows written by other runs, or None before the first run wrote the folder."""
-    try:
-        return spark.read.parquet(path).where(F.col("nr_lote") != run_id)
-    except AnalysisException:
-        return None
+    written = read_written(spark, path)
+    return None if written is None else written.where(F.col("nr_lote") != run_id)
 
 
 class FeedRun(NamedTuple):
@@ -126,19 +128,34 @@ class FeedRun(NamedTuple):
 
 def run_booking_feed(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int,
                      load_time: datetime | None = None) -> FeedRun:
-    """Apply the staged feeds: error log partition for the run, new version of the slot table."""
+    """Apply the staged feeds to the slot table and the error log, each a new version.
+
+    The run's events are stored, and the slots that they name are rebuilt from all events stored for them. So
+    the result is the same whether events arrive in one run or many, and an event that a later run
+    makes applicable leaves the error log.
+    """
     t = Tables(spark, tables_dir)
-    staging, cancels = t.tbl_agendamento_consulta, t.tbl_cancel_consulta
-    feed = integration.apply_feed(staging, cancels, t.pessoa)
+    stored = []
+    for name, df in (("eventos_agendamento", t.tbl_agendamento_consulta), ("eventos_cancelamento", t.tbl_cancel_consulta)):
+        df = df.withColumn("nr_lote", F.lit(run_id))
+        write_partitioned(df, os.path.join(out_dir, name), "nr_lote")
+        stored.append(read_written(spark, os.path.join(out_dir, name), df.schema))
+    slot = integration.SLOT
+    touched = _persist(t.tbl_agendamento_consulta.select(slot).union(t.tbl_cancel_consulta.select(slot)).distinct())
+    staged, cancels = (df.drop("nr_lote").join(touched, slot, "left_semi").dropDuplicates(["nr_sequencia"]) for df in stored)
+    feed = integration.apply_feed(staged, cancels, t.pessoa)
     feed = integration.SlotFeed(*[_persist(x) for x in feed])
     stamp = F.lit(load_time or datetime.now()).cast("timestamp_ntz")
-    errors = integration.staging_error_log(staging, cancels, feed).withColumn("dt_atualizacao", stamp)
-    write_partitioned(errors.withColumn("nr_lote", F.lit(run_id)), os.path.join(out_dir, "log_erro"), "nr_lote")
-    slots = VersionedTable(spark, os.path.join(out_dir, "slots"))
-    slots.publish(integration.slot_state(feed), run_id)
-    for x in feed:
+    errors = integration.staging_error_log(staged, cancels, feed).withColumn("dt_atualizacao", stamp)
+    tables = []
+    for name, rebuilt in (("log_erro", errors), ("slots", integration.slot_state(feed))):
+        table = VersionedTable(spark, os.path.join(out_dir, name))
+        current = table.current(before=run_id)
+        table.publish(integration.replace_slots(current, rebuilt, touched), run_id)
+        tables.append(table.current())
+    for x in (*feed, touched):
         x.unpersist()
-    return FeedRun(slots.current(), spark.read.parquet(os.path.join(out_dir, "log_erro")).where(F.col("nr_lote") == run_id))
+    return FeedRun(slots=tables[1], errors=tables[0])
 
 
 def run_cleanse_and_route(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int) -> DataFrame:
@@ -158,25 +175,26 @@ def run_death_registrations(spark: SparkSession, tables_dir: str, out_dir: str,
     write_partitioned(changes.death_followups(decisions).withColumn("nr_lote", F.lit(run_id)),
                       os.path.join(out_dir, "acoes_obito"), "nr_lote")
     snapshot = register_snapshot(spark, tables_dir, out_dir)
-    current = snapshot.current(before=run_id)
+    version = snapshot.version_of("death registration", run_id)
+    current = snapshot.current(before=version)
     accepted = (decisions.where(F.col("ie_aceito") == "S")
                 .groupBy("cd_pessoa").agg(F.max(F.struct("nr_seq_alteracao", "dt_obito"))["dt_obito"].alias("_obito")))
     updated = (current.join(accepted, "cd_pessoa", "left")
                .withColumn("dt_obito", F.coalesce("_obito", "dt_obito")).select(*current.columns))
-    snapshot.publish(updated, run_id)
+    snapshot.publish(updated, version, "death registration", run_id)
     decisions.unpersist()
     return decisions
 
 
-def run_patient_change_merge(spark: SparkSession, tables_dir: str, out_dir: str, version: int) -> DataFrame:
-    """Merge the change feed into a new register version (never over the version being read).
+def run_patient_change_merge(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int) -> DataFrame:
+    """Merge the change feed into a new register version, on top of what other jobs have written to it.
 
-    The merge starts from the table folder's register, so replaying the same
-    feed gives the same snapshot.
+    Merging the same feed again changes nothing.
     """
     t = Tables(spark, tables_dir)
     snapshot = register_snapshot(spark, tables_dir, out_dir)
-    snapshot.publish(changes.merge_changes(t.pessoa, t.pessoa_alteracao), version)
+    version = snapshot.version_of("change merge", run_id)
+    snapshot.publish(changes.merge_changes(snapshot.current(before=version), t.pessoa_alteracao), version, "change merge", run_id)
     return snapshot.current()
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings that hold on a laptop and on a large cluster alike.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # A document that repeats a key is still JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # Sort-merge joins split a partition that is 5x the median and over 256 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from careflow.sources.schemas import STREAM_SCHEMAS
 
@@ -52,10 +53,13 @@ class Tables:
 
 
 def resolve_table(spark: SparkSession, tables_dir: str, name: str | None) -> DataFrame | None:
-    """A table named at run time: a catalog table of that name if one exists, else
-    ``<tables_dir>/<name>.parquet``. The name is never pasted into SQL text."""
+    """A table named at run time: ``<tables_dir>/<name>.parquet`` if it exists, else the catalog's table
+    of that name. The name is never pasted into SQL text."""
     if name is None:
         return None
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    return read_table(spark, tables_dir, name)
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND" and spark.catalog.tableExists(name):
+            return spark.table(name)
+        raise

@@ -64,8 +64,8 @@ def test_booking_feed_accounts_for_every_event(spark, sf001, out):
 
 
 def test_change_merge_replay_changes_nothing(spark, sf001, out):
-    a = runs.run_patient_change_merge(spark, sf001, out, version=1).collect()
-    b = runs.run_patient_change_merge(spark, sf001, out, version=2).collect()
+    a = runs.run_patient_change_merge(spark, sf001, out, run_id=1).collect()
+    b = runs.run_patient_change_merge(spark, sf001, out, run_id=2).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
