@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.functions.contacts import cpf_digits, with_cpf_check
-from careflow.functions.dates import parse_date, parse_date_time, parse_datetime, seconds_between, time_seconds
+from careflow.functions.dates import parse_date, parse_date_time, parse_datetime, seconds_between, time_seconds, ts
 from careflow.functions.text import digits_only, name_key
 from careflow.operators.components import connected_components
 from careflow.sources.schemas import BOOKING_STAGING, BOOKING_STAGING_WIDTHS
@@ -74,6 +74,40 @@ def patient_identity_clusters(staging: DataFrame) -> DataFrame:
     return comp.join(sizes, "label").select("cd_cliente", F.col("label").alias("nr_cluster"), "qt_membros")
 
 
+def _versions(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_v``, a digest that is equal for rows equal in every column, nulls included."""
+    return rows.withColumn("_v", F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+
+
+def staging_key_guard(feeds: dict[str, DataFrame], as_of: str) -> DataFrame:
+    """Per feed and key (its first column): rows, different versions, and whether the key may load.
+
+    Copies of one row are accepted, with ``as_of`` for a missing load time; keys with conflicting
+    rows are quarantined.
+    """
+    def per_feed(name: str, rows: DataFrame) -> DataFrame:
+        versions = (_versions(rows).groupBy(F.col(rows.columns[0]).cast("decimal(30,0)").alias("nr_chave"), "_v")
+                    .agg(F.count(F.lit(1)).alias("_n"), F.max("dt_atualizacao").alias("_t")))
+        return (versions.groupBy("nr_chave").agg(F.sum("_n").alias("qt_linhas"), F.count(F.lit(1)).alias("qt_versoes"), F.max("_t").alias("_t"))
+                .select(F.lit(name).alias("ds_origem"), "nr_chave", "qt_linhas", "qt_versoes", "_t"))
+
+    parts = [per_feed(*feed) for feed in feeds.items()]
+    keys = parts[0]
+    for part in parts[1:]:
+        keys = keys.unionByName(part)
+    accepted = F.col("qt_versoes") == 1
+    return keys.select("ds_origem", "nr_chave", "qt_linhas", "qt_versoes", F.when(accepted, "aceita").otherwise("quarentena").alias("ie_situacao"),
+                       F.when(accepted, F.coalesce("_t", ts(as_of))).alias("dt_atualizacao"))
+
+
+def split_by_key(rows: DataFrame, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a feed to load, each once and with a load time, and all rows of conflicting keys."""
+    key = rows.columns[0]
+    conflicts = _versions(rows).groupBy(key).agg(F.min("_v").alias("_a"), F.max("_v").alias("_b")).where("_a <> _b").select(key)
+    clean = _versions(rows.join(conflicts, key, "left_anti")).dropDuplicates([key]).drop("_v")
+    return clean.withColumn("dt_atualizacao", F.coalesce("dt_atualizacao", ts(as_of))), rows.join(conflicts, key, "left_semi")
+
+
 def staging_duplicate_events(staging: DataFrame) -> DataFrame:
     """Groups of staged events identical except for sequence number and staging time."""
     same = [c for c in staging.columns if c not in ("nr_sequencia", "dt_atualizacao")]
@@ -251,3 +285,13 @@ REGISTER_STAGING_DISCREPANCY_SQL = f"""WITH j AS (
           CASE WHEN sb IS NOT NULL AND (rb IS NULL OR sb <> rb) THEN 'S' ELSE 'N' END AS ie_nasc_diverge,
           CASE WHEN length(sc) = 11 AND length(rc) = 11 AND sc <> rc THEN 'S' ELSE 'N' END AS ie_cpf_diverge FROM j)
   SELECT * FROM f WHERE 'S' IN (ie_nome_diverge, ie_nasc_diverge, ie_cpf_diverge)"""
+
+
+STAGING_KEY_GUARD_SQL = """SELECT ds_origem, nr_chave, qt_linhas, qt_versoes, CASE WHEN qt_versoes = 1 THEN 'aceita' ELSE 'quarentena' END AS ie_situacao,
+    CASE WHEN qt_versoes = 1 THEN coalesce(carga, TIMESTAMP '2025-10-01 00:00:00') END AS dt_atualizacao
+  FROM (SELECT 'agendamento' AS ds_origem, CAST(nr_sequencia AS DECIMAL(30,0)) AS nr_chave, count(*) AS qt_linhas,
+      count(DISTINCT t) AS qt_versoes, max(dt_atualizacao) AS carga FROM tbl_agendamento_consulta t GROUP BY ALL
+    UNION ALL SELECT 'cancelamento' AS ds_origem, CAST(nr_sequencia AS DECIMAL(30,0)) AS nr_chave, count(*) AS qt_linhas,
+      count(DISTINCT t) AS qt_versoes, max(dt_atualizacao) AS carga FROM tbl_cancel_consulta t GROUP BY ALL
+    UNION ALL SELECT 'hemocomponente' AS ds_origem, CAST(nr_seq_registro AS DECIMAL(30,0)) AS nr_chave, count(*) AS qt_linhas,
+      count(DISTINCT t) AS qt_versoes, max(dt_atualizacao) AS carga FROM tbl_hemocomponente t GROUP BY ALL)"""

@@ -314,6 +314,16 @@ def patient_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     return sq.patient_identity_clusters(Tables(spark, tables_dir).tbl_agendamento_consulta)
 
 
+def staging_key_guard(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Which staged keys may load: unique ones do, keys with conflicting rows don't."""
+    return sq.staging_key_guard(staging_feeds(spark, tables_dir), as_of)
+
+
+def staging_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return {"agendamento": t.tbl_agendamento_consulta, "cancelamento": t.tbl_cancel_consulta, "hemocomponente": t.tbl_hemocomponente}
+
+
 def staging_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sq.staging_duplicate_events(Tables(spark, tables_dir).tbl_agendamento_consulta)
 

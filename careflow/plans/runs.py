@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from careflow.operators import blood, changes, integration, messaging, orders, registry, scheduling
 from careflow.operators import staging_quality as sq
+from careflow.plans.jobs import staging_feeds
 from careflow.sources.sinks import VersionedTable, read_written, write_outbox, write_partitioned
 from careflow.sources.tables import Tables, resolve_table
 
@@ -209,6 +210,14 @@ def run_staging_validation(spark: SparkSession, tables_dir: str, out_dir: str, r
     return spark.read.parquet(os.path.join(out_dir, "violacoes"))
 
 
+def run_staging_key_guard(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int, as_of: str = AS_OF) -> DataFrame:
+    """Write each feed's accepted rows once, with a load time, and all rows of conflicting keys to its quarantine."""
+    for name, rows in staging_feeds(spark, tables_dir).items():
+        for kind, part in zip(("aceitas", "quarentena_chave"), sq.split_by_key(rows, as_of)):
+            write_partitioned(part.withColumn("nr_lote", F.lit(run_id)), os.path.join(out_dir, kind, name), "nr_lote")
+    return sq.staging_key_guard(staging_feeds(spark, tables_dir), as_of)
+
+
 def run_brand_status_history(spark: SparkSession, tables_dir: str, out_dir: str, version: int) -> DataFrame:
     """Merge the evaluation events into the history table (a new version): touched
     pairs get their open interval closed and the new intervals added."""

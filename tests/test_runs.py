@@ -87,3 +87,13 @@ def test_other_writers_run(spark, sf001, out):
     assert runs.run_brand_status_history(spark, sf001, out, version=1).count() == \
         jobs.brand_status_history(spark, sf001).count()
     assert runs.run_transform_load(spark, sf001, out, run_id=1).count() == 400
+
+
+def test_key_guard_loads_each_accepted_row_once(spark, sf001, out):
+    keys = runs.run_staging_key_guard(spark, sf001, out, run_id=1)
+    for name in ("agendamento", "hemocomponente"):
+        own = keys.where(F.col("ds_origem") == name)
+        loaded = spark.read.parquet(os.path.join(out, "aceitas", name))
+        assert loaded.count() == own.where("ie_situacao = 'aceita'").count() and loaded.where("dt_atualizacao is null").isEmpty()
+    held = spark.read.parquet(os.path.join(out, "quarentena_chave", "hemocomponente")).count()
+    assert held == own.where("ie_situacao = 'quarentena'").agg(F.sum("qt_linhas")).first()[0] > 0
