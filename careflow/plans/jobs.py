@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careflow.operators import blood, changes, integration, messaging, orders, registry, scheduling, stays
 from careflow.operators import staging_quality as sq
-from careflow.sources.tables import Tables, resolve_table
+from careflow.sources.tables import Tables, resolve_table, staging_feeds
 
 AS_OF = "2025-10-01 00:00:00"
 RUN_ID = 1
@@ -319,11 +319,6 @@ def staging_key_guard(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     return sq.staging_key_guard(staging_feeds(spark, tables_dir), as_of)
 
 
-def staging_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    t = Tables(spark, tables_dir)
-    return {"agendamento": t.tbl_agendamento_consulta, "cancelamento": t.tbl_cancel_consulta, "hemocomponente": t.tbl_hemocomponente}
-
-
 def staging_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sq.staging_duplicate_events(Tables(spark, tables_dir).tbl_agendamento_consulta)
 

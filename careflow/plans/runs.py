@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from careflow.operators import blood, changes, integration, messaging, orders, registry, scheduling
 from careflow.operators import staging_quality as sq
-from careflow.plans.jobs import staging_feeds
 from careflow.sources.sinks import VersionedTable, read_written, write_outbox, write_partitioned
-from careflow.sources.tables import Tables, resolve_table
+from careflow.sources.tables import Tables, resolve_table, staging_feeds
 
 AS_OF = "2025-10-01 00:00:00"
 

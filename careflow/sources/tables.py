@@ -63,3 +63,9 @@ def resolve_table(spark: SparkSession, tables_dir: str, name: str | None) -> Dat
         if error.getCondition() == "PATH_NOT_FOUND" and spark.catalog.tableExists(name):
             return spark.table(name)
         raise
+
+
+def staging_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The staged feeds by the name of their origin; each one's key is its first column."""
+    t = Tables(spark, tables_dir)
+    return {"agendamento": t.tbl_agendamento_consulta, "cancelamento": t.tbl_cancel_consulta, "hemocomponente": t.tbl_hemocomponente}
