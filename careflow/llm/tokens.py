@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from careflow.llm.words import WHITE_SPACE, hash_spans, slices
 
 BATCH_BYTES = 1 << 18
-KNOWN_CUTS = 2_500_000  # kept per worker; then it starts afresh
+KNOWN_CUTS = 1_500_000  # kept per worker; then it starts afresh
 TOKEN_LIMIT = 512
 
 _FOLD = np.arange(256, dtype=np.uint8)

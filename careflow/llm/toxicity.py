@@ -24,7 +24,7 @@ GRAMS = (3, 4, 5)
 BUCKETS = 1 << 18
 DIMENSIONS = 4
 RUN = 24
-SAMPLE = {1: 1000, 0: 3000}  # documents of each label that are learnt from, at most
+SAMPLE = {1: 1000, 0: 2400}  # documents of each label that are learnt from, at most
 LONGEST = 40_000  # characters of a document that is learnt from, at most
 STEPS = 70
 WHOLE_STEPS = 4  # first steps, which take whole documents
