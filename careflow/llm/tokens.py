@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -68,29 +69,29 @@ class Encoder:
                 size += len(texts[high])
                 high += 1
             batch = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts[low:high]], add_special_tokens=False)
-            for key, found in zip(keys[low:high], batch):
-                n, i = len(found), len(self.known)
-                if i == len(self.length):
-                    self.length, self.at = np.resize(self.length, 2 * i), np.resize(self.at, 2 * i)
-                self.known[key], self.length[i], self.at[i] = i, n, self.used
-                if self.keep_ids:
-                    if self.used + n > len(self.ids):
-                        self.ids = np.resize(self.ids, 2 * (self.used + n))
-                    self.ids[self.used: self.used + n] = found.ids
-                    self.used += n
+            n, i = np.array([len(found) for found in batch], np.int64), len(self.known)
+            self.known.update(zip(keys[low:high], range(i, i + high - low)))
+            self.length = _put(self.length, i, n)
+            if self.keep_ids:
+                self.at = _put(self.at, i, self.used + np.cumsum(n) - n)
+                self.ids = _put(self.ids, self.used, np.fromiter(chain.from_iterable(found.ids for found in batch), np.uint32))
+                self.used += int(n.sum())
             low = high
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         start = cut_places(data, offsets)
-        if self.folds and b"<|" not in data.tobytes():  # special tokens keep their case
+        raw = data.tobytes()
+        if self.folds and b"<|" not in raw:  # special tokens keep their case
             data = _FOLD[data]
+            raw = data.tobytes()
         end = np.append(start[1:], len(data))
         hashed, first, place = np.unique(hash_spans(data, start, end), return_index=True, return_inverse=True)
         keys = hashed.tolist()
         if len(self.known) + len(keys) > KNOWN_CUTS:
             self._forget()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        self._learn([keys[i] for i in new], [data[start[first[i]]: end[first[i]]].tobytes() for i in new])
+        new = np.array([i for i, key in enumerate(keys) if key not in self.known], np.int64)
+        at = first[new]
+        self._learn([keys[i] for i in new], [raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())])
         return start, np.array([self.known[key] for key in keys], np.int64)[place]
 
     def counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -112,6 +113,14 @@ class Encoder:
         return self.ids[place], total[np.searchsorted(start, offsets)]
 
 
+def _put(held: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """Write ``values`` from place ``at`` on, in a larger array where they don't fit."""
+    if at + len(values) > len(held):
+        held = np.resize(held, 2 * (at + len(values)))
+    held[at: at + len(values)] = values
+    return held
+
+
 def cut_places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where cuts begin: at each text, before white space after anything else, and before a mark after a letter."""
     space = WHITE_SPACE[data]
