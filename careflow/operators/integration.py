@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from careflow.functions.dates import parse_date_time
 from careflow.functions.ordering import day_bucket, latest_before
+from careflow.operators.scheduling import STATUS_CASE, derived_status
 
 PHASE_BAD_DATE = "data invalida"
 PHASE_NO_PATIENT = "cliente nao encontrado"
@@ -32,17 +33,20 @@ def unique_client_match(persons: DataFrame) -> DataFrame:
             .select("cd_cliente", F.when(F.col("_n") == 1, F.col("_p")).alias("cd_pessoa")))
 
 
-def booking_ingest(staging: DataFrame, persons: DataFrame) -> DataFrame:
-    """Every staged booking typed and matched; ``ie_valido`` S loads, N goes to the error log."""
+def booking_ingest(staging: DataFrame, persons: DataFrame, *carried: str) -> DataFrame:
+    """Every staged booking typed and matched; ``ie_valido`` S loads, N goes to the error log.
+
+    ``carried`` names further staged columns to keep.
+    """
     when_ts = parse_date_time("dt_agenda", "hr_ini")
     bookings = staging.where(F.col("tp_evento") == "A").select(
-        "nr_sequencia", SLOT, "cd_cliente", when_ts.alias("dt_agenda_ts"), "dt_atualizacao")
+        "nr_sequencia", SLOT, "cd_cliente", when_ts.alias("dt_agenda_ts"), "dt_atualizacao", *carried)
     j = bookings.join(unique_client_match(persons), "cd_cliente", "left")
     phase = (F.when(F.col("dt_agenda_ts").isNull(), PHASE_BAD_DATE)
              .when(F.col("cd_pessoa").isNull(), PHASE_NO_PATIENT))
     return j.select("nr_sequencia", SLOT, "cd_cliente", "cd_pessoa", "dt_agenda_ts",
                     F.when(phase.isNull(), "S").otherwise("N").alias("ie_valido"), phase.alias("ds_fase"),
-                    "dt_atualizacao")
+                    "dt_atualizacao", *carried)
 
 
 def _order() -> list[Column]:
@@ -128,9 +132,9 @@ def _applied() -> Column:
             | ((kind == "T") & F.col("_t").isNotNull() & booked_before))
 
 
-def apply_feed(staging: DataFrame, cancels: DataFrame, persons: DataFrame) -> SlotFeed:
-    """Type the bookings, then decide every cancellation and transfer from one ordered lookup."""
-    bookings = booking_ingest(staging, persons)
+def apply_feed(staging: DataFrame, cancels: DataFrame, persons: DataFrame, *carried: str) -> SlotFeed:
+    """Type the bookings (with their ``carried`` columns), then decide every cancellation and transfer from one ordered lookup."""
+    bookings = booking_ingest(staging, persons, *carried)
     ev = slot_events(bookings, cancels, staging).withColumn("_applied", _applied())
     return SlotFeed(bookings, _cancel_results(ev), _transfer_results(ev), ev)
 
@@ -210,10 +214,28 @@ def cancellation_reasons(cancels: DataFrame, cancel_results: DataFrame) -> DataF
             .groupBy("cd_unidade_executante", "id_motivo").agg(F.count(F.lit(1)).alias("qt_cancelamentos")))
 
 
-def valid_bookings(staging: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Valid typed bookings joined back to their full staged row."""
-    return (bookings.where(F.col("ie_valido") == "S").select("nr_sequencia", "cd_pessoa", "dt_agenda_ts")
-            .join(staging.drop("cd_pessoa"), "nr_sequencia"))
+def valid_bookings(staging: DataFrame, persons: DataFrame) -> DataFrame:
+    """Valid typed bookings with their unit, specialty and professional."""
+    return booking_ingest(staging, persons, "cd_unidade_executante", "id_especialidade", "id_profissional").where(F.col("ie_valido") == "S")
+
+
+def referral_outcomes(feed: SlotFeed, agenda: DataFrame, as_of: str) -> DataFrame:
+    """What became of the slots booked from outside, per executing unit and specialty of each slot's last valid booking.
+
+    ``feed`` carries cd_unidade_executante, id_especialidade and nr_seq_agend_sis. A slot is cancelled, or has no
+    appointment in the schedule, or counts by the appointment's status.
+    """
+    last = feed.bookings.where(F.col("ie_valido") == "S").groupBy(F.col(SLOT).alias("_slot")).agg(F.max(F.struct(
+        "dt_atualizacao", "nr_sequencia", "cd_unidade_executante", "id_especialidade", "nr_seq_agend_sis")).alias("b"))
+    status = agenda.select(F.col("nr_sequencia").alias("_agenda"), derived_status(as_of).alias("_status"))
+    slots = (slot_state(feed).join(last, F.equal_null(SLOT, "_slot")).select("ie_situacao", "b.*")
+             .join(status, F.col("nr_seq_agend_sis") == F.col("_agenda"), "left"))
+    outcome = F.when(F.col("ie_situacao") == "cancelado", "cancelados").when(F.col("_agenda").isNull(), "sem_agenda").when(
+        F.col("_status") == "Atendido", "atendidos").when(F.col("_status") == "Falta", "faltas").otherwise("outros")
+    counts = [F.count_if(outcome == o).alias(f"qt_{o}") for o in ("cancelados", "sem_agenda", "atendidos", "faltas", "outros")]
+    seen = F.col("qt_atendidos") + F.col("qt_faltas")
+    return (slots.groupBy("cd_unidade_executante", "id_especialidade").agg(F.count("*").alias("qt_horarios"), *counts)
+            .withColumn("taxa_atendimento", F.when(seen > 0, F.col("qt_atendidos") / seen)))
 
 
 def specialty_demand_by_unit(valid: DataFrame) -> DataFrame:
@@ -347,6 +369,19 @@ _VALID_SQL = f"""WITH bi AS ({BOOKING_INGEST_SQL}),
   v AS (SELECT s.*, bi.cd_pessoa AS cd_pessoa_ok, bi.dt_agenda_ts FROM bi JOIN tbl_agendamento_consulta s
         USING (nr_sequencia) WHERE bi.ie_valido = 'S')"""
 
+REFERRAL_OUTCOMES_SQL = f"""WITH st AS (SELECT id_age_consulta_hor, ie_situacao FROM ({SLOT_STATE_REBUILD_SQL})), b AS ({BOOKING_INGEST_SQL}),
+  l AS (SELECT s.id_age_consulta_hor AS slot, arg_max(s, (s.dt_atualizacao, s.nr_sequencia)) AS s
+        FROM b JOIN tbl_agendamento_consulta s USING (nr_sequencia) WHERE b.ie_valido = 'S' GROUP BY 1),
+  o AS (SELECT l.s.cd_unidade_executante AS cd_unidade_executante, l.s.id_especialidade AS id_especialidade,
+          CASE WHEN st.ie_situacao = 'cancelado' THEN 'c' WHEN a.nr_sequencia IS NULL THEN 'n' ELSE {STATUS_CASE} END AS r
+        FROM st JOIN l ON l.slot IS NOT DISTINCT FROM st.id_age_consulta_hor
+        LEFT JOIN agenda_cliente a ON a.nr_sequencia = l.s.nr_seq_agend_sis)
+  SELECT cd_unidade_executante, id_especialidade, count(*) AS qt_horarios, count(*) FILTER (r = 'c') AS qt_cancelados,
+    count(*) FILTER (r = 'n') AS qt_sem_agenda, count(*) FILTER (r = 'Atendido') AS qt_atendidos,
+    count(*) FILTER (r = 'Falta') AS qt_faltas, count(*) FILTER (r NOT IN ('c', 'n', 'Atendido', 'Falta')) AS qt_outros,
+    count(*) FILTER (r = 'Atendido') / nullif(count(*) FILTER (r IN ('Atendido', 'Falta')), 0) AS taxa_atendimento
+  FROM o GROUP BY 1, 2"""
+
 SPECIALTY_DEMAND_BY_UNIT_SQL = _VALID_SQL + """ SELECT cd_unidade_executante, id_especialidade,
     CAST(dt_agenda_ts AS DATE) AS dt_dia, count(DISTINCT id_age_consulta_hor) AS qt_slots, count(*) AS qt_eventos,
     count(DISTINCT cd_pessoa_ok) AS qt_pacientes FROM v GROUP BY 1, 2, 3"""

@@ -88,35 +88,24 @@ def backfill_report_lines(log: DataFrame, persons: DataFrame) -> DataFrame:
                     line.alias("ds_linha")))
 
 
-def backfill_report(lines: DataFrame, run_id: int, lines_per_page: int = 5000) -> DataFrame:
-    """One HTML document per run and page, updated patients first.
+def backfill_report(lines: DataFrame, run_id: int, keys_per_page: int = 5000) -> DataFrame:
+    """One HTML document per page of a run, updated patients first; page 0 is the cover.
 
-    A run's lines are split into pages by a hash of the patient key so no
-    document (and no aggregation group) grows with the whole register; a run
-    without lines still gets one page that says so.
+    A page holds the patients of one range of ``keys_per_page`` keys, so its size is bounded and a patient's page
+    is the same in every run. A run without patients has its cover alone.
     """
-    spark = lines.sparkSession
-    n_lines = lines.count()
-    pages = max(1, -(-n_lines // lines_per_page))
-    paged = lines.withColumn("nr_pagina", F.pmod(F.xxhash64("cd_pessoa"), F.lit(pages)).cast("int"))
-    desc_key = [F.lit(0) - F.col("cd_pessoa")]
-    sections = (paged.groupBy("nr_processamento", "nr_pagina").agg(
-        ordered_items(desc_key, F.when(F.col("ds_secao") == SECTION_UPDATED, F.col("ds_linha")), "").alias("upd"),
-        F.count(F.when(F.col("ds_secao") == SECTION_UPDATED, 1)).alias("n_upd"),
-        ordered_items(desc_key, F.when(F.col("ds_secao") != SECTION_UPDATED, F.col("ds_linha")), "").alias("nupd"),
-        F.count(F.when(F.col("ds_secao") != SECTION_UPDATED, 1)).alias("n_nupd")))
-    section = lambda title, body, n: F.when(n > 0, F.concat(F.lit(f"<h3>{title}</h3><div>"), body, F.lit("</div>")))
-    body = concat_skip_null(section(SECTION_UPDATED, F.col("upd"), F.col("n_upd")),
-                            section(SECTION_NOT_UPDATED, F.col("nupd"), F.col("n_nupd")))
-    title = F.concat(F.lit("<html><body><h2>Atualização de cadastro - processamento "),
-                     F.lit(str(run_id)), F.lit("</h2>"))
-    if n_lines == 0:  # a run without lines still reports, on one page
-        return spark.range(1).select(F.lit(run_id).cast("bigint").alias("nr_processamento"),
-                                     F.lit(0).alias("nr_pagina"), F.lit(1).alias("qt_paginas"),
-                                     F.concat(title, F.lit("<p>Sem atualizações</p></body></html>")).alias("ds_html"))
-    return sections.select(F.lit(run_id).cast("bigint").alias("nr_processamento"), "nr_pagina",
-                           F.lit(pages).alias("qt_paginas"),
-                           F.concat(title, body, F.lit("</body></html>")).alias("ds_html"))
+    updated = F.col("ds_secao") == SECTION_UPDATED
+    newest_first = [F.lit(0) - F.col("cd_pessoa")]
+    pages = lines.groupBy((F.floor(F.col("cd_pessoa") / keys_per_page) + 1).alias("nr_pagina")).agg(
+        ordered_items(newest_first, F.when(updated, F.col("ds_linha")), "").alias("upd"), F.count(F.when(updated, 1)).alias("n_upd"),
+        ordered_items(newest_first, F.when(~updated, F.col("ds_linha")), "").alias("nupd"), F.count(F.when(~updated, 1)).alias("n_nupd"))
+    section = lambda title, body, n: F.when(F.col(n) > 0, F.concat(F.lit(f"<h3>{title}</h3><div>"), F.col(body), F.lit("</div>")))
+    body = concat_skip_null(section(SECTION_UPDATED, "upd", "n_upd"), section(SECTION_NOT_UPDATED, "nupd", "n_nupd"))
+    cover = lines.sparkSession.range(1).select("id", F.lit(f"<p>{keys_per_page} códigos de paciente por página</p>").alias("ds_corpo"))
+    title = f"<html><body><h2>Atualização de cadastro - processamento {run_id}</h2>"
+    return pages.select("nr_pagina", body.alias("ds_corpo")).union(cover).select(
+        F.lit(run_id).cast("bigint").alias("nr_processamento"), "nr_pagina",
+        F.concat(F.lit(title), "ds_corpo", F.lit("</body></html>")).alias("ds_html"))
 
 
 def backfill_run_summary(log: DataFrame) -> DataFrame:

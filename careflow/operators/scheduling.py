@@ -134,13 +134,13 @@ def no_show_rate_by_room(agenda: DataFrame, as_of: str = AS_OF) -> DataFrame:
             .withColumn("taxa_falta", F.col("qt_falta") / F.col("qt_total").cast("double")))
 
 
-def punctuality_flag(agenda: DataFrame, as_of: str = AS_OF, tolerance_min: int = 0) -> DataFrame:
-    """Per past, uncancelled appointment: first arrival scan and whether it was on time."""
+def punctuality_flag(agenda: DataFrame, as_of: str = AS_OF, tolerance_min: int = 0, *carried: str) -> DataFrame:
+    """Per past, uncancelled appointment: first arrival scan and whether it was on time; ``carried`` columns are kept."""
     first_arrival = F.array_min("dt_chegadas")
     on_time = first_arrival <= F.timestamp_add("MINUTE", F.lit(tolerance_min), F.col("dt_agenda"))
     return (agenda.where((F.col("dt_agenda") < ts(as_of)) & (norm_status() != "C"))
             .select("nr_sequencia", "dt_agenda", first_arrival.alias("dt_chegada"),
-                    F.when(F.coalesce(on_time, F.lit(False)), "S").otherwise("N").alias("ie_pontual")))
+                    F.when(F.coalesce(on_time, F.lit(False)), "S").otherwise("N").alias("ie_pontual"), *carried))
 
 
 def patient_appointment_summary(agenda: DataFrame) -> DataFrame:
@@ -290,19 +290,19 @@ METHOD_LIST_PRIMARY_SQL = _LIST_SQL.format(items=_PRIMARY_ITEMS_SQL)
 METHOD_LIST_ADDITIONAL_SQL = _LIST_SQL.format(items=_ADDITIONAL_ITEMS_SQL)
 METHOD_LIST_ALL_SQL = _LIST_SQL.format(items=_PRIMARY_ITEMS_SQL + " UNION ALL " + _ADDITIONAL_ITEMS_SQL)
 
-_STATUS_SQL = """CASE WHEN upper(trim(ie_status_agenda)) = 'C' THEN 'Cancelado'
+STATUS_CASE = """CASE WHEN upper(trim(ie_status_agenda)) = 'C' THEN 'Cancelado'
       WHEN upper(trim(ie_status_agenda)) = 'E' OR len(list_filter(dt_chegadas, lambda x: x IS NOT NULL)) > 0
         THEN 'Atendido'
       WHEN upper(trim(ie_status_agenda)) = 'F' OR dt_agenda < TIMESTAMP '2025-10-01 00:00:00' THEN 'Falta'
       ELSE 'Agendado' END"""
 
 SCHEDULE_BY_STATUS_SQL = f"""SELECT nr_seq_local, max(ds_local) AS ds_local, CAST(dt_agenda AS DATE) AS dt_agenda,
-    {_STATUS_SQL} AS ds_status_agendamento, coalesce(sum(nr_minuto_duracao), 0) AS nr_minuto_duracao,
+    {STATUS_CASE} AS ds_status_agendamento, coalesce(sum(nr_minuto_duracao), 0) AS nr_minuto_duracao,
     count(*) AS qt_agendamentos
-  FROM agenda_cliente GROUP BY nr_seq_local, CAST(dt_agenda AS DATE), {_STATUS_SQL}"""
+  FROM agenda_cliente GROUP BY nr_seq_local, CAST(dt_agenda AS DATE), {STATUS_CASE}"""
 
 _SHIFTS_SQL = f"""SELECT nr_seq_local, CAST(dt_agenda AS DATE) AS dia,
-    sum(CASE WHEN {_STATUS_SQL} <> 'Cancelado' THEN coalesce(nr_minuto_duracao, 0) ELSE 0 END) AS occupied
+    sum(CASE WHEN {STATUS_CASE} <> 'Cancelado' THEN coalesce(nr_minuto_duracao, 0) ELSE 0 END) AS occupied
   FROM agenda_cliente GROUP BY nr_seq_local, CAST(dt_agenda AS DATE)"""
 
 VACANT_TIME_SQL = f"""SELECT nr_seq_local, dia AS dt_agenda, 'Horário vago' AS ds_status_agendamento,
@@ -314,10 +314,10 @@ ROOM_OCCUPANCY_RATE_SQL = f"""SELECT nr_seq_local, CAST(date_trunc('month', dia)
   FROM ({_SHIFTS_SQL}) GROUP BY 1, 2"""
 
 NO_SHOW_RATE_BY_ROOM_SQL = f"""SELECT nr_seq_local, CAST(date_trunc('month', dt_agenda) AS DATE) AS dt_mes,
-    count(*) AS qt_total, count(*) FILTER (WHERE {_STATUS_SQL} = 'Falta') AS qt_falta,
-    (count(*) FILTER (WHERE {_STATUS_SQL} = 'Falta'))::DOUBLE / count(*) AS taxa_falta
+    count(*) AS qt_total, count(*) FILTER (WHERE {STATUS_CASE} = 'Falta') AS qt_falta,
+    (count(*) FILTER (WHERE {STATUS_CASE} = 'Falta'))::DOUBLE / count(*) AS taxa_falta
   FROM agenda_cliente
-  WHERE dt_agenda < TIMESTAMP '2025-10-01 00:00:00' AND {_STATUS_SQL} <> 'Cancelado'
+  WHERE dt_agenda < TIMESTAMP '2025-10-01 00:00:00' AND {STATUS_CASE} <> 'Cancelado'
   GROUP BY 1, 2"""
 
 PUNCTUALITY_FLAG_SQL = """SELECT nr_sequencia, dt_agenda, list_min(dt_chegadas) AS dt_chegada,
@@ -387,11 +387,42 @@ REMINDER_OUTBOX_SQL = f"""WITH m AS ({ATTENDANCE_MESSAGE_SQL}),
   WHERE m.ds_mensagem IS NOT NULL AND (length(f.f) = 10 OR (length(f.f) = 11 AND substring(f.f, 3, 1) = '9'))"""
 
 
+def schedule_conflicts(agenda: DataFrame) -> DataFrame:
+    """Appointments that overlap others in the same room (``qt_sala``) or of the same patient (``qt_pessoa``).
+
+    Others that overlap an appointment are those that start before its end, less those that end by its start. Both
+    are running counts, kept per day and carried over from the days before, so no pairs are formed and a busy room is many tasks.
+    """
+    end = F.timestamp_add("MINUTE", F.col("nr_minuto_duracao"), F.col("dt_agenda"))
+    active = agenda.where((F.col("nr_minuto_duracao") > 0) & ~F.equal_null(norm_status(), F.lit("C")))
+    point = lambda kind, key, at, ends: F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"), at.alias("at"), F.lit(ends).alias("ends"))
+    points = active.select("nr_sequencia", "nr_seq_local", "cd_pessoa", "dt_agenda", F.inline(F.array(*[
+        point(kind, key, at, ends) for kind, key in (("sala", "nr_seq_local"), ("pessoa", "cd_pessoa"))
+        for at, ends in ((F.col("dt_agenda"), 0), (end, 1))]))).where(F.col("key").isNotNull()).withColumn("day", F.to_date("at"))
+    group = ["kind", "key"]
+    earlier_days = Window.partitionBy(*group).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = points.groupBy(*group, "day").agg(F.sum("ends").alias("e"), F.count("*").alias("n")).select(
+        *group, "day", F.coalesce(F.sum("e").over(earlier_days), F.lit(0)).alias("e"),
+        F.coalesce(F.sum(F.col("n") - F.col("e")).over(earlier_days), F.lit(0)).alias("s"))
+    so_far = Window.partitionBy(*group, "day").orderBy("at", F.desc("ends"))  # at one moment, ends come before starts
+    counted = points.withColumn("ended", F.sum("ends").over(so_far)).withColumn("started", F.sum(1 - F.col("ends")).over(so_far)).join(days, [*group, "day"])
+    signed = F.when(F.col("ends") == 1, F.col("s") + F.col("started") - 1).otherwise(-F.col("e") - F.col("ended"))
+    total = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, signed)), F.lit(0)).alias(f"qt_{kind}")
+    return (counted.groupBy("nr_sequencia", "nr_seq_local", "cd_pessoa", "dt_agenda").agg(total("sala"), total("pessoa"))
+            .where((F.col("qt_sala") > 0) | (F.col("qt_pessoa") > 0)))
+
+
+SCHEDULE_CONFLICTS_SQL = """WITH a AS (SELECT *, dt_agenda + to_minutes(CAST(nr_minuto_duracao AS INTEGER)) AS fim FROM agenda_cliente
+    WHERE coalesce(upper(trim(ie_status_agenda)), '') <> 'C' AND nr_minuto_duracao > 0)
+  SELECT a.nr_sequencia, a.nr_seq_local, a.cd_pessoa, a.dt_agenda,
+    count(*) FILTER (a.nr_seq_local = b.nr_seq_local) AS qt_sala, count(*) FILTER (a.cd_pessoa = b.cd_pessoa) AS qt_pessoa
+  FROM a JOIN a b ON a.nr_sequencia <> b.nr_sequencia AND a.dt_agenda < b.fim AND b.dt_agenda < a.fim
+    AND (a.nr_seq_local = b.nr_seq_local OR a.cd_pessoa = b.cd_pessoa) GROUP BY ALL"""
+
+
 def punctuality_rate_by_room(agenda: DataFrame, as_of: str = AS_OF, tolerance_min: int = 0) -> DataFrame:
     """Share of past, uncancelled appointments whose patient arrived on time, per room and month."""
-    flags = punctuality_flag(agenda.select("nr_sequencia", "nr_seq_local", "dt_agenda", "dt_chegadas",
-                                           "ie_status_agenda"), as_of, tolerance_min)
-    return (flags.join(agenda.select("nr_sequencia", "nr_seq_local"), "nr_sequencia")
+    return (punctuality_flag(agenda, as_of, tolerance_min, "nr_seq_local")
             .groupBy("nr_seq_local", month_start("dt_agenda").alias("dt_mes"))
             .agg(F.count(F.lit(1)).alias("qt_total"), F.count(F.when(F.col("ie_pontual") == "S", 1)).alias("qt_pontuais"))
             .withColumn("taxa_pontualidade", F.col("qt_pontuais") / F.col("qt_total").cast("double")))

@@ -123,8 +123,17 @@ def reminder_outbox(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
     return scheduling.reminder_outbox(t.agenda_cliente, t.pessoa, as_of)
 
 
+def reminder_reply_match(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return messaging.reminder_reply_match(t.tbl_lembrete_whatsapp, t.tbl_whatsapp_retorno, t.agenda_cliente, as_of)
+
+
 # --- schedule -----------------------------------------------------------------------------------
 
+def schedule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scheduling.schedule_conflicts(Tables(spark, tables_dir).agenda_cliente)
+
+
 def schedule_by_status(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     return scheduling.schedule_by_status(Tables(spark, tables_dir).agenda_cliente, as_of)
 
@@ -271,8 +280,14 @@ def cancellation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _valid(spark, tables_dir):
     t = Tables(spark, tables_dir)
-    staging = t.tbl_agendamento_consulta
-    return integration.valid_bookings(staging, integration.booking_ingest(staging, t.pessoa))
+    return integration.valid_bookings(t.tbl_agendamento_consulta, t.pessoa)
+
+
+def referral_outcomes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    feed = integration.apply_feed(t.tbl_agendamento_consulta, t.tbl_cancel_consulta, t.pessoa,
+                                  "cd_unidade_executante", "id_especialidade", "nr_seq_agend_sis")
+    return integration.referral_outcomes(feed, t.agenda_cliente, as_of)
 
 
 def specialty_demand_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def register_snapshot(spark: SparkSession, tables_dir: str, out_dir: str) -> Ver
 
 
 def run_identifier_backfill(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int,
-                            as_of: str = AS_OF, lines_per_page: int = 5000) -> DataFrame:
+                            as_of: str = AS_OF, keys_per_page: int = 5000) -> DataFrame:
     """Backfill run: new register version, the run's log partition, its report in the e-mail outbox.
 
     Candidates are read from the register version before this run, so a later
@@ -50,7 +50,7 @@ def run_identifier_backfill(spark: SparkSession, tables_dir: str, out_dir: str,
     result = registry.identifier_backfill(current, t.agenda_cliente, t.identificacao_registro, run_id, as_of)
     log = _persist(result.log)
     write_partitioned(log, os.path.join(out_dir, "backfill_log"), "nr_processamento")
-    report = registry.backfill_report(registry.backfill_report_lines(log, current), run_id, lines_per_page)
+    report = registry.backfill_report(registry.backfill_report_lines(log, current), run_id, keys_per_page)
     outbox = report.select(
         F.sha2(F.concat_ws("|", F.lit("relatorio"), "nr_processamento", "nr_pagina"), 256).alias("id_envio"),
         F.lit("email").alias("channel"), F.col("nr_processamento").alias("nr_lote"),

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ["metodo_interno", "pessoa", "pessoa_alteracao", "identificacao_registro", "atendimento", "agenda_cliente",
           "agenda_cliente_proc", "tbl_whatsapp_log", "tbl_agendamento_consulta", "tbl_cancel_consulta", "oc_item",
-          "mat_marca_aval", "tbl_hemocomponente"]
+          "mat_marca_aval", "tbl_hemocomponente", "tbl_lembrete_whatsapp", "tbl_whatsapp_retorno"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -209,4 +209,14 @@ def test_backfill_report_for_a_run_without_lines(spark, sf001):
 
     empty = jobs.backfill_report_lines(spark, sf001).where("false")
     pages = registry.backfill_report(empty, run_id=9).collect()
-    assert len(pages) == 1 and "Sem atualizações" in pages[0]["ds_html"] and pages[0]["nr_processamento"] == 9
+    assert [(p["nr_processamento"], p["nr_pagina"]) for p in pages] == [(9, 0)]
+
+
+def test_backfill_report_pages_depend_on_keys_alone(spark, sf001):
+    from careflow.operators import registry
+
+    lines = jobs.backfill_report_lines(spark, sf001)
+    whole = {p["nr_pagina"]: p["ds_html"] for p in registry.backfill_report(lines, 9, keys_per_page=100).collect()}
+    some = registry.backfill_report(lines.where("cd_pessoa < 1000"), 9, keys_per_page=100).collect()
+    assert len(whole) > len(some) > 1
+    assert all(whole[p["nr_pagina"]] == p["ds_html"] for p in some)
