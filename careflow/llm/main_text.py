@@ -1,8 +1,9 @@
 """Main text of web pages by composite text density.
 
 For every element, its characters per tag, adjusted for the share of link text, tell prose from menus.
-The element whose children's densities have the largest sum holds the main text. The lowest density on the path from it
-up to the body is the threshold at which text elsewhere (a title beside the text, say) belongs to it too.
+The element whose children's densities have the largest sum holds the main text, and all of the article around it
+belongs to it. The lowest density on the path from it up to the body is the threshold at which elements elsewhere belong
+to it too, each with all that it holds.
 (Sun, Song, Liao: "DOM Based Content Extraction via Text Density".) Elements that name themselves as something
 else (navigation, adverts, comments and the like) are left out first.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 BLOCK = set("""address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
 header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul""".split())
+ARTICLES = {"article", "main"}
 # Never part of the text; names in the second list only outside an article, which may have a header of its own.
 DROPPED = set("aside button dialog footer form head iframe nav noscript object script select style svg template textarea".split())
 DROPPED_OUTSIDE = {"header"}
@@ -28,6 +30,7 @@ DROPPED_OUTSIDE = {"header"}
 NOISE = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu nav navbar
 navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget""".split())
 NOISE_OUTSIDE = set("header masthead".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # An opening tag closes an open element of these, up to the nearest of those that bound the search.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
           "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
@@ -76,12 +79,12 @@ class _Page(HTMLParser):
             self.pieces.append((above, self.block, " "))
         if tag not in VOID:
             self.open.append(node)
-            self.articles += tag in ("article", "main")
+            self.articles += tag in ARTICLES
 
     def _says_noise(self, tag, attrs) -> bool:
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\s_-]+", v.lower())}
         hidden = any(k == "hidden" for k, _ in attrs)
-        return hidden or bool(names & NOISE) and tag not in ("article", "main") or not self.articles and (tag in DROPPED_OUTSIDE or bool(names & NOISE_OUTSIDE))
+        return hidden or bool(names & NOISE) and tag not in ARTICLES or not self.articles and (tag in DROPPED_OUTSIDE or bool(names & NOISE_OUTSIDE))
 
     def handle_endtag(self, tag):
         if tag in BLOCK:
@@ -94,7 +97,7 @@ class _Page(HTMLParser):
             if name in tags:
                 for node in self.open[depth:]:
                     self.last[node] = len(self.tags) - 1
-                    self.articles -= self.tags[node] in ("article", "main")
+                    self.articles -= self.tags[node] in ARTICLES
                 del self.open[depth:]
                 return
             if name in bounds:
@@ -139,13 +142,40 @@ def main_text(html: str) -> str:
     threshold, node = density[best], best
     while node >= 0:
         threshold, node = min(threshold, density[node]), page.parent[node]
+    top = _article(page, best)
+    menus = page.tags[top] not in ARTICLES  # what stands beside the densest element may be a menu
+    kept = [False] * n
+    for i in range(n):
+        if i == top:
+            kept[i] = True
+        elif page.last[i] < top or i > page.last[top]:
+            kept[i] = kept[page.parent[i]] or page.tags[i] in BLOCK and density[i] >= threshold
+        elif i > top:
+            beside = menus and (page.last[i] < best or i > page.last[best]) and page.tags[i] in BLOCK - HEADINGS
+            kept[i] = kept[page.parent[i]] and not (beside and 2 * link_chars[i] > chars[i])
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.pieces:
-        if not page.noise[node] and (best <= node <= page.last[best] or density[_holder(page, node)] >= threshold):
+        holder = _holder(page, node)
+        if not page.noise[node] and (kept[holder] or holder < top <= page.last[holder]):
             blocks.setdefault(block, []).append(text)
     return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
 
 
+def _article(page: _Page, best: int) -> int:
+    """The outermost article or main around the densest element; without one, the element that it shares with its title."""
+    around, node = [], best
+    while node >= 0:
+        around += [node] * (page.tags[node] in ARTICLES)
+        node = page.parent[node]
+    if around:
+        return around[-1]
+    titles = [(page.tags[i], -i) for i in range(1, page.last[best] + 1) if page.tags[i] in HEADINGS and not page.noise[i]]
+    node = min(best, -min(titles)[1]) if titles else best
+    while page.last[node] < best:
+        node = page.parent[node]
+    return node
+
+
 def _holder(page: _Page, node: int) -> int:
     """The nearest block around a piece of text: phrases stay or go with their paragraph."""
     while node and page.tags[node] not in BLOCK:

@@ -30,6 +30,19 @@ def test_page_without_article_element():
     assert main_text(html) == "\n".join(["Title of it all", LONG.strip(), "Tiny.", LONG.strip()])
 
 
+def test_titles_and_short_paragraphs_of_wrapped_and_split_articles():
+    body = f"<p>{LONG}</p>" * 5
+    wrapped = f"<h1>Title</h1><p>Lead.</p><div>{body}</div><p>End.</p>"
+    want = "\n".join(["Title", "Lead.", *[LONG.strip()] * 5, "End."])
+    assert main_text(page(f"{MENU}<article>{wrapped}</article>")) == want
+    assert main_text(page(f"{MENU}<div><div>{wrapped}</div></div>")) == want
+    assert main_text(page(f"{MENU.replace('nav', 'div')}{wrapped}")) == want
+    split = f"<h1>Title</h1><section><h2>One</h2>{body}</section><section><h2>Two</h2><p>Short.</p><p>{LONG}</p></section>"
+    want = "\n".join(["Title", "One", *[LONG.strip()] * 5, "Two", "Short.", LONG.strip()])
+    assert main_text(page(f"{MENU}<main>{split}</main>")) == want
+    assert main_text(page(f"{MENU}<div>{split}</div>")) == want
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain < text"), (4, "u", "<p>" * 3000 + "deep"), (5, "u", "<div>" * 3000 + "deep"), (5, "u", MENU)]
     got = [(r.page_id, r.text, r.n_chars) for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()]
