@@ -5,14 +5,17 @@ The element whose children's densities have the largest sum holds the main text,
 belongs to it. The lowest density on the path from it up to the body is the threshold at which elements elsewhere belong
 to it too, each with all that it holds.
 (Sun, Song, Liao: "DOM Based Content Extraction via Text Density".) Elements that name themselves as something
-else (navigation, adverts, comments and the like) are left out first.
+else (navigation, adverts, comments and the like) are left out first, unless the article or most of the
+text is in them: layouts have names such as "content-sidebar-wrap", and some pages are one form.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 from math import e, log
 
 import pyarrow as pa
@@ -24,12 +27,14 @@ BLOCK = set("""address article aside blockquote body dd details dialog div dl dt
 header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul""".split())
 ARTICLES = {"article", "main"}
 # Never part of the text; names in the second list only outside an article, which may have a header of its own.
-DROPPED = set("aside button dialog footer form head iframe nav noscript object script select style svg template textarea".split())
+DROPPED = set("aside button dialog footer head iframe nav noscript object script select style svg template textarea".split())
 DROPPED_OUTSIDE = {"header"}
 # Words in class, id or role that say the same.
 NOISE = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu nav navbar
 navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget""".split())
 NOISE_OUTSIDE = set("header masthead".split())
+# Of those, names of what may hold articles of its own beside the page's.
+OTHERS = set("""ad ads advert advertisement adverts comment comments disqus promo related sponsored""".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # An opening tag closes an open element of these, up to the nearest of those that bound the search.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -59,6 +64,7 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parent, self.noise, self.last = ["body"], [-1], [False], [0]
+        self.named: dict[int, tuple[bool, int]] = {}  # noise by name, or a form: whether in OTHERS, and the pieces before
         self.open, self.articles, self.block = [0], 0, 0
         self.pieces: list[tuple[int, int, str]] = []
 
@@ -74,17 +80,19 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.parent.append(above)
         self.last.append(node)
-        self.noise.append(self.noise[above] or tag in DROPPED or self._says_noise(tag, attrs))
+        self.noise.append(self.noise[above] or tag in DROPPED or tag in DROPPED_OUTSIDE and not self.articles or any(k == "hidden" for k, _ in attrs))
+        names = self._noise_names(tag, attrs)
+        if not self.noise[node] and (names or tag == "form"):
+            self.named[node] = bool(names & OTHERS), len(self.pieces)
         if tag == "br":
             self.pieces.append((above, self.block, " "))
         if tag not in VOID:
             self.open.append(node)
             self.articles += tag in ARTICLES
 
-    def _says_noise(self, tag, attrs) -> bool:
+    def _noise_names(self, tag, attrs) -> set[str]:
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\s_-]+", v.lower())}
-        hidden = any(k == "hidden" for k, _ in attrs)
-        return hidden or bool(names & NOISE) and tag not in ARTICLES or not self.articles and (tag in DROPPED_OUTSIDE or bool(names & NOISE_OUTSIDE))
+        return (names & NOISE if tag not in ARTICLES else set()) | (names & NOISE_OUTSIDE if not self.articles else set())
 
     def handle_endtag(self, tag):
         if tag in BLOCK:
@@ -116,11 +124,15 @@ def main_text(html: str) -> str:
     n = len(page.tags)
     for node in page.open:
         page.last[node] = n - 1
+    if page.named:
+        _drop_named(page)
     chars, link_chars, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
     in_link = [False] * n
     for i in range(1, n):
         in_link[i] = page.tags[i] == "a" or in_link[page.parent[i]]
     for node, _, text in page.pieces:
+        if page.noise[node]:
+            continue
         size = len("".join(text.split()))
         chars[node] += size
         link_chars[node] += size if in_link[node] else 0
@@ -161,6 +173,36 @@ def main_text(html: str) -> str:
     return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
 
 
+def _drop_named(page: _Page) -> None:
+    """Mark elements that are noise by name, and forms, unless they hold the page's article or most of its text."""
+    n = len(page.tags)
+    prose, in_link, in_named = [0] * (n + 1), [False] * n, [False] * n
+    for i in range(1, n):
+        in_link[i] = page.tags[i] == "a" or in_link[page.parent[i]]
+        in_named[i] = i in page.named or in_named[page.parent[i]]
+    for node, _, text in page.pieces:
+        prose[node + 1] += 0 if in_link[node] else len("".join(text.split()))
+    prose = list(accumulate(prose))
+    size = lambda i: prose[page.last[i] + 1] - prose[i]
+    articles = [i for i in range(1, n) if page.tags[i] in ARTICLES and not page.noise[i] and size(i)]
+    mains = [i for i in articles if page.tags[i] == "main"]
+    holds = lambda i, nodes: (at := bisect_right(nodes, i)) < len(nodes) and nodes[at] <= page.last[i]
+    free = [i for i in articles if not in_named[i]]
+    first_end = min((page.last[i] for i in free), default=n)
+    most = lambda i: 2 * size(i) > prose[-1] and first_end >= i and not (free and free[-1] > page.last[i])  # and no article is elsewhere
+    seen, begun = 0, False  # comments can outweigh an article, but stand after text that is not a title
+    for i in range(1, n):
+        if page.noise[page.parent[i]]:
+            page.noise[i] = True
+        elif i in page.named and not page.noise[i]:
+            others, before = page.named[i]
+            while others and not begun and seen < before:
+                node, _, text = page.pieces[seen]
+                begun = not (page.noise[node] or in_link[node] or page.tags[_holder(page, node)] in HEADINGS or text.isspace())
+                seen += 1
+            page.noise[i] = not (holds(i, articles) or most(i)) or others and begun and not holds(i, mains)
+
+
 def _article(page: _Page, best: int) -> int:
     """The outermost article or main around the densest element; without one, the element that it shares with its title."""
     around, node = [], best

@@ -43,6 +43,18 @@ def test_titles_and_short_paragraphs_of_wrapped_and_split_articles():
     assert main_text(page(f"{MENU}<div>{split}</div>")) == want
 
 
+def test_article_in_an_element_named_like_noise():
+    article, want = f"<h1>Title</h1><p>Short.</p><p>{LONG}</p>", "\n".join(["Title", "Short.", LONG.strip()])
+    comments = f'<div id="comments"><article class="comment"><p>{LONG * 9}</p></article></div>'
+    sidebar = f'<div class="sidebar"><p>{LONG}</p></div>'
+    for inside in (f"<main>{article}{comments}</main>{sidebar}", f"<article>{article}</article>{comments}{sidebar}", article):
+        for name in ("content-sidebar-wrap", "post no-sidebar", "hentry comments-open", "page-header-wrap"):
+            assert main_text(page(f'{MENU}<div class="{name}">{inside}</div>')) == want, (name, inside)
+        assert main_text(page(f'<form>{MENU}<select><option>Choose</select><button>Go</button><div>{inside}</div></form>')) == want
+    assert main_text(page(f'<div class="ad">{LONG}</div><article><h1>Title</h1></article>{sidebar}')) == "Title"
+    assert main_text(page(f'<article>{article}<form><p>Your name</p><input></form></article>')) == want
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain < text"), (4, "u", "<p>" * 3000 + "deep"), (5, "u", "<div>" * 3000 + "deep"), (5, "u", MENU)]
     got = [(r.page_id, r.text, r.n_chars) for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()]
