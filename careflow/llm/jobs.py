@@ -49,7 +49,7 @@ def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and quality verdict of every document."""
-    return quality_verdicts(read_table(spark, tables_dir, "documents")).drop("ratio", "chunk_ratio")
+    return quality_verdicts(read_table(spark, tables_dir, "documents")).drop("ratio", "odd_chunks")
 
 
 def packing(spark: SparkSession, tables_dir: str) -> DataFrame:

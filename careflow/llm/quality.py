@@ -1,8 +1,8 @@
 """Quality rules: counts of words, symbols and repeats, and bands of compression ratios.
 
 Repetitive text compresses far better than prose, random text hardly at all. Both the ratio of
-the whole text and that of its fixed chunks together are held against limits. The whole text's limits
-depend on its length, as longer texts compress better.
+the whole text and that of each of its fixed chunks are held against limits. The whole text's limits
+depend on its length, as longer texts compress better; of the chunks, few may be outside theirs.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ LEVEL = 3
 CHUNK_BYTES = 2048
 # Bytes from which a limit holds, and the lowest and highest ratio of size to compressed size.
 RATIO_BANDS = ((0, 0.0, 2.5), (256, 1.2, 2.4), (1024, 1.4, 2.45), (4096, 1.5, 2.7), (16384, 1.5, 3.2), (65536, 1.5, 4.0))
-HIGHEST_CHUNK_RATIO = 2.2  # over all full chunks of a text
+CHUNK_BAND = (1.65, 2.2)  # chunks of good prose lie between 1.79 and 2.2
+ODD_CHUNK_PERCENT = 10
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -35,19 +36,19 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: counts, ratios and the verdict ``kept``.
 
     ``base_failed`` marks texts of under 20 words, or with over 30% of their words in eight-word runs
-    that come twice or more. ``ratio`` is null for empty texts, ``chunk_ratio`` for texts without a full
-    chunk; a null ratio rejects nothing. A null text counts as empty, and is not kept.
+    that come twice or more. ``ratio`` is null for empty texts, ``odd_chunks`` (the share of chunks outside their limits)
+    for texts shorter than a chunk; a null rejects nothing. A null text counts as empty, and is not kept.
     """
     counts = ", ".join(f"{c} long" for c in _COUNTS)
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _measure, f"doc_id long, {counts}, n_bytes long, ratio double, chunk_ratio double")
+        _measure, f"doc_id long, {counts}, n_bytes long, ratio double, odd_chunks double")
     low, high = F.lit(RATIO_BANDS[0][1]), F.lit(RATIO_BANDS[0][2])
     for least, lowest, highest in RATIO_BANDS[1:]:
         low = F.when(F.col("n_bytes") >= least, lowest).otherwise(low)
         high = F.when(F.col("n_bytes") >= least, highest).otherwise(high)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
-    in_band = F.coalesce(F.col("ratio").between(low, high), F.lit(True)) & F.coalesce(F.col("chunk_ratio") <= HIGHEST_CHUNK_RATIO, F.lit(True))
-    return found.select("doc_id", *_COUNTS, failed.alias("base_failed"), (~failed & in_band).alias("kept"), "ratio", "chunk_ratio")
+    in_band = F.coalesce(F.col("ratio").between(low, high), F.lit(True)) & F.coalesce(100 * F.col("odd_chunks") <= ODD_CHUNK_PERCENT, F.lit(True))
+    return found.select("doc_id", *_COUNTS, failed.alias("base_failed"), (~failed & in_band).alias("kept"), "ratio", "odd_chunks")
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,13 +61,16 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(row, len(w)), *(pa.array(np.asarray(c, np.int64)) for c in columns),
                  *(pa.array([r[k] for r in ratios], pa.float64()) for k in (0, 1))],
-                ["doc_id", *_COUNTS, "n_bytes", "ratio", "chunk_ratio"])
+                ["doc_id", *_COUNTS, "n_bytes", "ratio", "odd_chunks"])
 
 
 def _ratios(pack: zstandard.ZstdCompressor, text: bytes) -> tuple[float | None, float | None]:
     whole = len(text) / len(pack.compress(text)) if text else None
-    chunks = [text[i: i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    return whole, sum(map(len, chunks)) / sum(len(pack.compress(c)) for c in chunks) if chunks else None
+    if len(text) < CHUNK_BYTES:
+        return whole, None
+    starts = [*range(0, len(text) - CHUNK_BYTES, CHUNK_BYTES), len(text) - CHUNK_BYTES]  # the last one reaches the end
+    ratios = [CHUNK_BYTES / len(pack.compress(text[i: i + CHUNK_BYTES])) for i in starts]
+    return whole, sum(not CHUNK_BAND[0] <= x <= CHUNK_BAND[1] for x in ratios) / len(ratios)
 
 
 def _counts(w: Words, offsets: np.ndarray) -> list[np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 from collections import Counter
@@ -47,5 +48,17 @@ def test_prose_is_kept_and_extremes_are_not(spark):
     assert kept == {i: i < 10 for i in texts}
 
 
+def test_incompressible_stretches(spark):
+    rng = random.Random(3)
+    words = prose(rng, 3000).split(" ")
+    random_words = [base64.b64encode(rng.randbytes(9)).decode() for _ in range(1600)]  # made up, stands for encoded data
+    mixed = words + random_words
+    rng.shuffle(mixed)
+    texts = {1: " ".join(words), 2: " ".join(mixed), 3: " ".join(words[:1500] + random_words[:500] + words[1500:]), 4: " ".join(words[:1200] + random_words[:150])}
+    rows = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert {i: r.kept for i, r in rows.items()} == {1: True, 2: False, 3: False, 4: False}
+    assert all(1.5 < r.ratio < 2.7 for r in rows.values())  # the whole text's ratio doesn't tell them apart
+
+
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
