@@ -7,7 +7,8 @@ directly or through others. Only built-in functions are used.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from html.entities import html5
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,15 +51,63 @@ def url_verdicts(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def same_page_links(pages: DataFrame) -> DataFrame:
-    """``(left, right)``: a page's url with its canonical form, and with what its html names as canonical or redirects to."""
+    """``(left, right)``: a page's url with what its html names as canonical or redirects to, and each of these urls with its canonical form."""
+    pages = pages.filter(F.contains("url", F.lit("://")))
     tag = lambda kind: F.regexp_extract("html", rf"(?is)<{kind}[^>]*>", 0)
-    canonical = F.regexp_extract(tag(r"link\b[^>]*\brel\s*=\s*[\"']?canonical\b"), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    redirect = F.regexp_extract(tag(r"meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b"), r"(?i)\burl\s*=\s*([^\"'\s>;]+)", 1)
-    origin = F.regexp_extract("url", r"^[^/?#]*://[^/?#]*", 0)
-    whole = lambda link: F.when(link.startswith("/") & ~link.startswith("//"), F.concat(origin, link)).otherwise(link)
-    targets = F.array(canonical_url(F.col("url")), whole(canonical), whole(redirect))
-    links = pages.filter(F.contains("url", F.lit("://"))).select(F.col("url").alias("left"), F.explode(targets).alias("right"))
-    return links.filter(F.contains("right", F.lit("://")) & (F.col("left") != F.col("right"))).distinct()
+    value = lambda tag, name: F.regexp_extract(tag, rf"(?is)[\s\"'/]{name}\s*=\s*(\"[^\"]*|'[^']*|[^\s\"'>]+)", 1)
+    canonical = value(tag(r"link\b[^>]*\brel\s*=\s*[\"']?canonical\b"), "href")
+    refresh = value(tag(r"meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b"), "content")
+    named = pages.select("url", F.posexplode(F.array(canonical, refresh)).alias("redirects", "link")).filter("link <> ''")
+    link = _with(_decoded(F.regexp_replace("link", "^[\"']", "")), lambda x: F.when(F.col("redirects") == 1, _refresh_url(x)).otherwise(x))
+    named = named.select("url", F.explode(F.array(_with(F.trim(F.regexp_replace(link, r"[\t\r\n]", "")), lambda x: _resolved(x, F.col("url"))))).alias("target"))
+    named = named.filter(F.contains("target", F.lit("://")))
+    forms = pages.select("url").union(named.select("target")).select(F.col("url").alias("left"), canonical_url(F.col("url")).alias("right"))
+    return named.select(F.col("url").alias("left"), F.col("target").alias("right")).union(forms).filter("left <> right").distinct()
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _decoded(text: Column) -> Column:
+    """An attribute's value with its character references decoded, each once."""
+    names = F.str_to_map(F.lit("\x02".join(f"{k}\x01{v}" for k, v in html5.items())), F.lit("\x02"), F.lit("\x01"))
+    part = r"(?s)&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z][A-Za-z0-9]*(?:;|(?![=A-Za-z0-9;]))|[^&]+|&"
+
+    def decode(x: Column) -> Column:
+        digits = F.regexp_extract(x, "^&#[xX]?0*([0-9a-fA-F]{1,8})", 1)  # more than any character has
+        code = F.when(x.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10)).cast("long")
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise("\ufffd")
+        return F.when(x.startswith("&#") & (digits != ""), char).when(x.startswith("&"), F.coalesce(F.try_element_at(names, F.substring(x, 2, 99)), x)).otherwise(x)
+
+    return F.when(text.contains("&"), F.array_join(F.transform(F.regexp_extract_all(text, F.lit(part), F.lit(0)), decode), "")).otherwise(text)
+
+
+def _refresh_url(content: Column) -> Column:
+    """The url in a refresh such as ``5; url='/next'``, quoted or not; empty if it only reloads the page."""
+    rest = F.regexp_extract(content, r"(?is)^\s*[0-9.]*\s*[;,\s]\s*(?:url\s*=\s*)?(.*)$", 1)
+    return F.regexp_replace(F.regexp_extract(rest, r"(?s)^(?:\"[^\"]*|'[^']*|[^\"'].*)", 0), "^[\"']", "")
+
+
+def _resolved(link: Column, page: Column) -> Column:
+    """The whole url of a link on a page; empty if the link is, or has a scheme without ``//``."""
+    origin = F.regexp_extract(page, r"^[^/?#]*://[^/?#]*", 0)
+    folder = F.regexp_replace(_path(page), "[^/]*$", "")
+    path, rest = F.regexp_extract(link, r"(?s)^[^?#]*", 0), F.regexp_extract(link, r"(?s)^[^?#]*(.*)$", 1)
+    path = F.when(path.startswith("/"), path).when(path == "", _path(page)).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    return (F.when((link == "") | link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:(?!//)"), "")
+            .when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+            .when(link.startswith("//"), F.concat(F.regexp_extract(page, "^[^/?#]*:", 0), link))
+            .otherwise(F.concat(origin, _without_dots(path), rest)))
+
+
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments carried out."""
+    steps = F.split(F.regexp_replace(F.substring(path, 2, 1 << 30), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    walk = lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(F.array_append(done, step))
+    return F.when(path.rlike(r"/\.\.?(?:/|$)"), F.concat(F.lit("/"), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/"))).otherwise(path)
 
 
 def canonical_url(url: Column) -> Column:
