@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 COMMON_SHARE = 2000  # a shingle is common if more than one document in so many has it
 CHUNK = 1024  # documents compared in one task at a time; longer lists are sent once for each chunk
+CHUNK_BYTES = 32 << 20  # bytes of their texts, on average over a list's chunks
 _COUNTED = 4_000_000  # shingles counted together before their repeats are sent on
 
 
@@ -134,8 +136,10 @@ def _links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame
                    .select(F.col("first").alias("head"), "member").distinct(), "listed")
 
     sieve = Sieve.of(listed.select("head").union(listed.select("member")), "head")
-    texts = saved(sieve.keep(docs, "doc_id").mapInArrow(_pack, "doc_id long, packed binary"), "texts")
-    chunks = listed.groupBy("head").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
+    texts = saved(sieve.keep(docs, "doc_id").mapInArrow(_pack, "doc_id long, packed binary, size long"), "texts")
+    listed = listed.join(texts.select(F.col("doc_id").alias("member"), "size"), "member")
+    needed = F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("size") / CHUNK_BYTES))
+    chunks = saved(listed.groupBy("head").agg(needed.alias("chunks")), "chunks")
     listed = saved(listed.join(chunks, "head"), "chunked")
     place = lambda n: F.pmod(F.xxhash64("member"), F.col(n))
     every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
@@ -147,8 +151,8 @@ def _links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame
         return near
     found = connected_components(near, "left", "right")
     label = lambda df, c: df.join(found.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in")), c, "left")
-    apart = label(label(large, "member"), "head").filter("not member_in <=> head_in or member_in is null").select("head", "chunks", "member")
-    pieces = apart.groupBy("head").agg(F.ceil(F.count("*") / CHUNK).alias("pieces"))
+    apart = label(label(large, "member"), "head").filter("not member_in <=> head_in or member_in is null").select("head", "chunks", "member", "size")
+    pieces = apart.groupBy("head").agg(needed.alias("pieces"))
     apart = apart.join(pieces, "head").select("head", place("pieces").alias("i"), every.alias("j"), "member")
     rest = large.join(pieces, "head").select(
         "head", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("i"), place("chunks").alias("j"), "member")
@@ -166,7 +170,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor()
     for batch in batches:
         packed = [pack.compress((t.as_py() or "").encode()) for t in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "packed"])
+        size = pc.cast(pc.binary_length(batch.column("text")), pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary()), size], ["doc_id", "packed", "size"])
 
 
 def _sign(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -229,8 +234,14 @@ def _compare_all(table: pa.Table) -> pa.Table:
     _, once = np.unique(ids, return_index=True)
     table, ids = table.take(once), ids[once]
     unpack = zstandard.ZstdDecompressor()
-    texts = pa.array([unpack.decompress(t.as_py()) for t in table.column("packed")], pa.binary()).cast(pa.string())
-    sets = [s for _, data, offsets in slices(texts) for s in shingle_sets(words(data, offsets, lower=True), SHINGLE_WORDS)]
+    sets, texts, size = [], [], 0
+    for k, packed in enumerate(table.column("packed"), 1):  # small texts together, large ones alone
+        texts.append(unpack.decompress(packed.as_py()))
+        size += len(texts[-1])
+        if size > 1 << 20 or k == len(ids):
+            for _, data, offsets in slices(pa.array(texts, pa.binary()).cast(pa.string())):
+                sets += shingle_sets(words(data, offsets, lower=True), SHINGLE_WORDS)
+            texts, size = [], 0
     left, right = similar_pairs(sets)
     return pa.table({"left": ids[left], "right": ids[right]}, pa.schema([("left", pa.int64()), ("right", pa.int64())]))
 

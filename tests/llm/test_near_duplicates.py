@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from careflow.llm import near_duplicates
 from careflow.llm.near_duplicates import near_duplicate_groups, signatures
@@ -61,6 +62,23 @@ def test_groups_match_all_pairs(spark, monkeypatch, chunk):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(docs)
 
 
+def test_large_texts_are_compared_in_small_chunks(spark, monkeypatch):
+    rng, compare, largest = random.Random(8), near_duplicates._compare, []
+
+    def measured(tasks, texts):
+        sizes = tasks.join(texts, tasks["member"] == texts["doc_id"]).groupBy("head", "i", "j").agg(F.sum("size").alias("size"))
+        largest.append(sizes.agg(F.max("size")).first()[0] or 0)
+        return compare(tasks, texts)
+
+    monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", 100_000)
+    monkeypatch.setattr(near_duplicates, "_compare", measured)
+    base = [str(rng.random()) for _ in range(1000)]
+    docs = [(i, " ".join([*base, str(i)])) for i in range(60)]
+    got = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert 0 < max(largest) < sum(len(t) for _, t in docs) / 3
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
