@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careflow.llm.sieve import Sieve
@@ -128,8 +128,7 @@ def _links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame
     """``(left, right)``: links that connect all classes of equal sets which links connect."""
     shared_common = docs.sparkSession.sparkContext.broadcast(common)
     signed = docs.filter("doc_id is not null").mapInArrow(lambda batches: _sign(batches, shared_common.value), "signature long, doc_id long")
-    same = Window.partitionBy("signature")
-    met = (signed.withColumn("head", F.min("doc_id").over(same)).filter("head <> doc_id").select("head", "doc_id").distinct())
+    met = _met(saved(signed, "signatures"))
     of = classes.select("doc_id", "first")
     listed = saved(met.join(of, "doc_id").select("head", F.col("first").alias("member"))
                    .join(of.withColumnRenamed("doc_id", "head"), "head").filter("first <> member")
@@ -159,6 +158,12 @@ def _links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame
     return near.union(_compare(apart.union(rest).distinct(), texts))
 
 
+def _met(signed: DataFrame) -> DataFrame:
+    """``(head, doc_id)``: each document with the smallest one of each of its signatures; a join can split a frequent signature, a window can't."""
+    heads = signed.groupBy("signature").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head <> last")
+    return signed.join(heads, "signature").filter("head <> doc_id").select("head", "doc_id").distinct()
+
+
 def _compare(tasks: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the members of each task (head, i, j); as many as it takes to connect them."""
     return (tasks.join(texts, tasks["member"] == texts["doc_id"]).select("head", "i", "j", "doc_id", "packed")

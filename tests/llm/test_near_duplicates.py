@@ -79,6 +79,13 @@ def test_large_texts_are_compared_in_small_chunks(spark, monkeypatch):
     assert 0 < max(largest) < sum(len(t) for _, t in docs) / 3
 
 
+def test_frequent_signature_needs_no_window(spark):
+    signed = spark.createDataFrame([(1, i) for i in range(5, 50)] + [(2, 7), (2, 6), (3, 4)], "signature long, doc_id long")
+    met = near_duplicates._met(signed)
+    assert sorted(map(tuple, met.collect())) == sorted([(5, i) for i in range(6, 50)] + [(6, 7)])
+    assert "Window" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
