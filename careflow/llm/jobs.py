@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careflow.llm.archive import page_records
+from careflow.llm.centroids import cluster_report
 from careflow.llm.decontamination import contaminated_documents
+from careflow.llm.fill_in_middle import digested
 from careflow.llm.main_text import main_texts
+from careflow.llm.minhash import minhash_groups
 from careflow.llm.near_duplicates import near_duplicate_groups
 from careflow.llm.packing import pack_documents
 from careflow.llm.quality import quality_verdicts
@@ -60,3 +63,18 @@ def packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document."""
     return token_counts(read_table(spark, tables_dir, "documents"))
+
+
+def minhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, by word pairs, and the one of each group that is kept."""
+    return minhash_groups(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding."""
+    return cluster_report(read_table(spark, tables_dir, "embeddings"))
+
+
+def fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cuts and digests of every document's fill-in-the-middle text."""
+    return digested(read_table(spark, tables_dir, "documents"))

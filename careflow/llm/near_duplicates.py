@@ -73,7 +73,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _links(docs, classes, common)
     found = connected_components(links, "left", "right")
     return classes.join(found, classes["first"] == found["node"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id")).alias("component_id"))
 
 
 def _few_partitions(docs: DataFrame) -> DataFrame:
@@ -128,12 +128,18 @@ def _links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame
     """``(left, right)``: links that connect all classes of equal sets which links connect."""
     shared_common = docs.sparkSession.sparkContext.broadcast(common)
     signed = docs.filter("doc_id is not null").mapInArrow(lambda batches: _sign(batches, shared_common.value), "signature long, doc_id long")
-    met = _met(saved(signed, "signatures"))
     of = classes.select("doc_id", "first")
-    listed = saved(met.join(of, "doc_id").select("head", F.col("first").alias("member"))
-                   .join(of.withColumnRenamed("doc_id", "head"), "head").filter("first <> member")
-                   .select(F.col("first").alias("head"), "member").distinct(), "listed")
+    listed = (_met(signed).join(of, "doc_id").select("head", F.col("first").alias("member"))
+              .join(of.withColumnRenamed("doc_id", "head"), "head").select(F.col("first").alias("head"), "member"))
+    return links_in_lists(docs, listed, SHINGLE_WORDS)
 
+
+def links_in_lists(docs: DataFrame, listed: DataFrame, shingle_words: int) -> DataFrame:
+    """``(left, right)``: links that connect all documents which links within the lists connect, confirmed on whole sets.
+
+    ``listed`` has (head, member): each document of a list beside the one that names it. ``docs`` has doc_id and text.
+    """
+    listed = saved(listed.filter("head <> member").distinct(), "listed")
     sieve = Sieve.of(listed.select("head").union(listed.select("member")), "head")
     texts = saved(sieve.keep(docs, "doc_id").mapInArrow(_pack, "doc_id long, packed binary, size long"), "texts")
     listed = listed.join(texts.select(F.col("doc_id").alias("member"), "size"), "member")
@@ -143,7 +149,7 @@ def _links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame
     place = lambda n: F.pmod(F.xxhash64("member"), F.col(n))
     every = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     near = saved(_compare(listed.select("head", place("chunks").alias("i"), F.lit(0).alias("j"), "member").union(
-        chunks.select("head", every.alias("i"), F.lit(0), "head")), texts), "links")
+        chunks.select("head", every.alias("i"), F.lit(0), "head")), texts, shingle_words), "links")
 
     large = listed.filter("chunks > 1")
     if large.isEmpty():
@@ -155,19 +161,36 @@ def _links(docs: DataFrame, classes: DataFrame, common: np.ndarray) -> DataFrame
     apart = apart.join(pieces, "head").select("head", place("pieces").alias("i"), every.alias("j"), "member")
     rest = large.join(pieces, "head").select(
         "head", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("i"), place("chunks").alias("j"), "member")
-    return near.union(_compare(apart.union(rest).distinct(), texts))
+    return near.union(_compare(apart.union(rest).distinct(), texts, shingle_words))
 
 
 def _met(signed: DataFrame) -> DataFrame:
-    """``(head, doc_id)``: each document with the smallest one of each of its signatures; a join can split a frequent signature, a window can't."""
-    heads = signed.groupBy("signature").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head <> last")
-    return signed.join(heads, "signature").filter("head <> doc_id").select("head", "doc_id").distinct()
+    """``(head, doc_id)``: each document with the smallest one of each of its signatures.
+
+    The signatures are shuffled once and stream past in order. A frequent one is a stream of short rows in one task, and takes no memory.
+    """
+    dealt = signed.repartition("signature").sortWithinPartitions("signature", "doc_id")
+    return dealt.mapInArrow(_heads, "head long, doc_id long").distinct()
 
 
-def _compare(tasks: DataFrame, texts: DataFrame) -> DataFrame:
+def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last, head = None, 0
+    for batch in batches:
+        signature, doc = (batch.column(c).to_numpy() for c in ("signature", "doc_id"))
+        if not len(doc):
+            continue
+        begins = np.append(signature[0] != last, signature[1:] != signature[:-1])
+        group = np.cumsum(begins)
+        heads = np.append(head, doc[begins])[group]
+        last, head = signature[-1], heads[-1]
+        met = heads != doc
+        yield pa.RecordBatch.from_arrays([pa.array(heads[met]), pa.array(doc[met])], ["head", "doc_id"])
+
+
+def _compare(tasks: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Links between the members of each task (head, i, j); as many as it takes to connect them."""
     return (tasks.join(texts, tasks["member"] == texts["doc_id"]).select("head", "i", "j", "doc_id", "packed")
-            .groupBy("head", "i", "j").applyInArrow(_compare_all, "left long, right long"))
+            .groupBy("head", "i", "j").applyInArrow(lambda table: _compare_all(table, shingle_words), "left long, right long"))
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +257,7 @@ def _cut(item: np.ndarray, own: np.ndarray, band: np.ndarray, cut: int) -> tuple
     return (mix(content[slot] + place) >> np.uint64(16)).view(np.int64), doc, filled
 
 
-def _compare_all(table: pa.Table) -> pa.Table:
+def _compare_all(table: pa.Table, shingle_words: int) -> pa.Table:
     ids = table.column("doc_id").to_numpy()
     _, once = np.unique(ids, return_index=True)
     table, ids = table.take(once), ids[once]
@@ -245,7 +268,7 @@ def _compare_all(table: pa.Table) -> pa.Table:
         size += len(texts[-1])
         if size > 1 << 20 or k == len(ids):
             for _, data, offsets in slices(pa.array(texts, pa.binary()).cast(pa.string())):
-                sets += shingle_sets(words(data, offsets, lower=True), SHINGLE_WORDS)
+                sets += shingle_sets(words(data, offsets, lower=True), shingle_words)
             texts, size = [], 0
     left, right = similar_pairs(sets)
     return pa.table({"left": ids[left], "right": ids[right]}, pa.schema([("left", pa.int64()), ("right", pa.int64())]))

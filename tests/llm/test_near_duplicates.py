@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,10 +66,10 @@ def test_groups_match_all_pairs(spark, monkeypatch, chunk):
 def test_large_texts_are_compared_in_small_chunks(spark, monkeypatch):
     rng, compare, largest = random.Random(8), near_duplicates._compare, []
 
-    def measured(tasks, texts):
+    def measured(tasks, texts, shingle_words):
         sizes = tasks.join(texts, tasks["member"] == texts["doc_id"]).groupBy("head", "i", "j").agg(F.sum("size").alias("size"))
         largest.append(sizes.agg(F.max("size")).first()[0] or 0)
-        return compare(tasks, texts)
+        return compare(tasks, texts, shingle_words)
 
     monkeypatch.setattr(near_duplicates, "CHUNK_BYTES", 100_000)
     monkeypatch.setattr(near_duplicates, "_compare", measured)
@@ -79,11 +80,24 @@ def test_large_texts_are_compared_in_small_chunks(spark, monkeypatch):
     assert 0 < max(largest) < sum(len(t) for _, t in docs) / 3
 
 
-def test_frequent_signature_needs_no_window(spark):
+def test_signatures_are_shuffled_once_and_need_no_window(spark):
     signed = spark.createDataFrame([(1, i) for i in range(5, 50)] + [(2, 7), (2, 6), (3, 4)], "signature long, doc_id long")
     met = near_duplicates._met(signed)
+    plan = met._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, met.collect())) == sorted([(5, i) for i in range(6, 50)] + [(6, 7)])
-    assert "Window" not in met._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("hashpartitioning(signature") == 1
+
+
+def test_heads_are_remembered_across_batches():
+    batch = lambda s, d: pa.RecordBatch.from_pydict({"signature": pa.array(s, pa.int64()), "doc_id": pa.array(d, pa.int64())})
+    found = near_duplicates._heads(iter([batch([0, 1, 1], [9, 2, 3]), batch([], []), batch([1, 1, 2], [4, 4, 5]), batch([2, 3], [6, 7])]))
+    assert [pair for b in found for pair in zip(*b.to_pydict().values())] == [(2, 3), (2, 4), (2, 4), (5, 6)]
+
+
+def test_row_without_id_has_no_group(spark):
+    rows = [(None, "a b c d e f"), (3, "a b c d e f"), (4, "a b c d e f")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(None, None), (3, 3), (4, 3)}
 
 
 def test_empty_table(spark):
