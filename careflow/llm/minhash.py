@@ -8,8 +8,8 @@ Documents are posted under (coordinate, value) pairs, and those that meet there
 
 * Prefix: whoever agrees in MATCHES coordinates also agrees in one of the first COORDINATES - MATCHES + 1 of any order that both
   keep. So only those are posted, rare pairs first, which leaves out word pairs that many documents have.
-* Skipping: a document with more than WIDE matches in a posting list leads a list of all that follow, and
-  its matches are not merged any further. So a group of copies costs a few rows for each document, not one for each pair.
+* Skipping: once a document has more than WIDE matches in a posting list, the whole list stands under it and is not merged any further.
+  So a group of copies costs a few rows for each document, not one for each pair.
 
 Sets that are equal count as one. Whoever is listed together is compared on whole sets, in chunks of bounded size.
 """
@@ -31,7 +31,8 @@ from careflow.session import saved
 SHINGLE_WORDS = 2
 COORDINATES = 32
 MATCHES = 12
-WIDE = 64
+WIDE = 64  # matches of one document in a posting list, beyond which it lists all others
+SMALL = 8  # documents of a posting list that is counted in full
 COMMON_SHARE = 2000  # a pair is common if more than one set in so many has it; there are at most COORDINATES times as many
 _BLOCK = 1024  # signatures counted against others at a time
 
@@ -133,42 +134,30 @@ def _listed(signed: DataFrame) -> DataFrame:
 
 
 class _Leaders:
-    """The documents of one posting list that later ones are counted against."""
+    """The documents of one long posting list that later ones are counted against, until one of them leads all the rest."""
 
     def __init__(self):
         self.doc, self.short, self.met = np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.uint8), np.zeros(0, np.int64)
-        self.wide: list[tuple[int, np.ndarray]] = []
+        self.head: int | None = None
 
     def add(self, doc: np.ndarray, short: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Count a further block of the list; yields heads and members."""
-        known = np.zeros(len(doc), bool)  # a wide leader has matched these; it lists all that follow it
-        for head, own in self.wide:
-            yield np.full(len(doc), head), doc
-            known |= agreements(own[None], short)[0] >= MATCHES
-        for i in range(0, len(self.doc), _BLOCK):
-            a, b = np.nonzero(agreements(self.short[i: i + _BLOCK], short) >= MATCHES)
-            self.met[i: i + _BLOCK] += np.bincount(a, minlength=len(self.met[i: i + _BLOCK]))
-            yield self.doc[i + a], doc[b]
-        left, single, met = np.flatnonzero(~known), [], []
-        while len(left):
-            i, left = left[0], left[1:]
-            near = agreements(short[i: i + 1], short[i + 1:])[0] >= MATCHES
-            if near.sum() > WIDE:
-                self.wide.append((doc[i], short[i]))
-                yield np.full(len(near), doc[i]), doc[i + 1:]
-                left = left[~near[left - i - 1]]
-            else:
-                single.append(i)
-                met.append(near.sum())
-                yield np.full(near.sum(), doc[i]), doc[i + 1:][near]
-        self.doc, self.short = np.append(self.doc, doc[single]), np.vstack([self.short, short[single]])
-        self.met = np.append(self.met, np.array(met, np.int64))
-        while (self.met > WIDE).any():  # a leader that turns wide takes those that it matches into its list
-            i = self.met.argmax()
-            near = agreements(self.short[i: i + 1], self.short)[0] >= MATCHES
-            self.wide.append((self.doc[i], self.short[i]))
-            yield np.full(near.sum(), self.doc[i]), self.doc[near]
-            self.doc, self.short, self.met = self.doc[~near], self.short[~near], self.met[~near]
+        if self.head is None:
+            for i in range(0, len(self.doc), _BLOCK):
+                a, b = np.nonzero(agreements(self.short[i: i + _BLOCK], short) >= MATCHES)
+                self.met[i: i + _BLOCK] += np.bincount(a, minlength=len(self.met[i: i + _BLOCK]))
+                yield self.doc[i + a], doc[b]
+            for i in range(len(doc)):
+                near = doc[i + 1:][agreements(short[i: i + 1], short[i + 1:])[0] >= MATCHES]
+                self.doc, self.short, self.met = np.append(self.doc, doc[i]), np.vstack([self.short, short[i]]), np.append(self.met, len(near))
+                if len(near) > WIDE:
+                    break
+                yield np.full(len(near), doc[i]), near
+            if self.met.max() > WIDE:
+                self.head = self.doc[self.met.argmax()]
+                doc = np.append(self.doc, doc[i + 1:])
+        if self.head is not None:
+            yield np.full(len(doc), self.head), doc
 
 
 def agreements(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -180,26 +169,32 @@ def agreements(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count agreements list by list, as the sorted postings pass; most lists hold one document and are passed over."""
+    """Count agreements list by list, as the sorted postings pass."""
     last, leaders = None, _Leaders()
     for batch in batches:
         pair, doc = batch.column("pair").to_numpy(), batch.column("doc_id").to_numpy()
         if not len(pair):
             continue
+        short = _matrix(batch.column("short"), np.uint8)
         begin = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
         end = np.append(begin[1:], len(pair))
-        heads, members = [], []
-        for low, high in zip(begin.tolist(), end.tolist()):
-            goes_on = low == 0 and pair[0] == last
-            if not goes_on:
-                if high - low == 1 and high < len(pair):
-                    continue
+        small = (end - begin <= SMALL) & (end < len(pair)) & (pair[begin] != last)
+        found = [*_all_pairs(np.repeat(begin, end - begin), np.repeat(small, end - begin), doc, short)]
+        for low, high in zip(begin[~small].tolist(), end[~small].tolist()):
+            if pair[low] != last:
                 leaders = _Leaders()
-            short = _matrix(batch.column("short").slice(low, high - low), np.uint8)
             for i in range(low, high, _BLOCK):
-                for head, member in leaders.add(doc[i: min(i + _BLOCK, high)], short[i - low: i - low + _BLOCK]):
-                    heads.append(head)
-                    members.append(member)
+                found += leaders.add(doc[i: min(i + _BLOCK, high)], short[i: min(i + _BLOCK, high)])
         last = pair[-1]
-        if heads:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(heads), pa.int64()), pa.array(np.concatenate(members), pa.int64())], ["head", "member"])
+        heads, members = (np.concatenate([x[k] for x in found] or [[]]) for k in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(heads, pa.int64()), pa.array(members, pa.int64())], ["head", "member"])
+
+
+def _all_pairs(group: np.ndarray, small: np.ndarray, doc: np.ndarray, short: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Matches within all small groups at once: of neighbours in the order, then of those two apart, and so on."""
+    for apart in range(1, SMALL):
+        i = np.flatnonzero(small[:-apart] & (group[:-apart] == group[apart:]))
+        i = i[(short[i] == short[i + apart]).sum(1) >= MATCHES]
+        yield doc[i], doc[i + apart]
+
+

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from careflow.llm import minhash
-from careflow.llm.minhash import COORDINATES, MATCHES, agreements, minhash_groups
+from careflow.llm.minhash import COORDINATES, MATCHES, WIDE, agreements, minhash_groups
 
 
 def shingles(text):
@@ -43,10 +43,11 @@ def corpus():
     return [(i * 3 + 7, t) for i, t in enumerate(texts + texts[20:60])]
 
 
-@pytest.mark.parametrize("wide", [64, 5])
+@pytest.mark.parametrize("wide", [minhash.WIDE, 3])
 def test_groups_match_all_pairs(spark, monkeypatch, wide):
     monkeypatch.setattr(minhash, "WIDE", wide)
     monkeypatch.setattr(minhash, "_BLOCK", 16)
+    monkeypatch.setattr(minhash, "SMALL", 2)
     docs = corpus()
     df = spark.createDataFrame([(t, i, "x") for i, t in docs], "text string, doc_id long, first string").repartition(5)
     got = minhash_groups(df).collect()
@@ -54,10 +55,11 @@ def test_groups_match_all_pairs(spark, monkeypatch, wide):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(docs)
 
 
-def test_lists_hold_every_pair_that_agrees_and_grow_slowly():
+@pytest.mark.parametrize("other", [0.05, 0.2, 0.45])
+def test_lists_hold_every_pair_that_agrees_and_grow_slowly(other):
     rng = np.random.default_rng(2)
     base = rng.integers(0, 256, COORDINATES, dtype=np.uint8)
-    short = np.where(rng.random((600, COORDINATES)) < 0.45, rng.integers(0, 256, (600, COORDINATES)), base).astype(np.uint8)
+    short = np.where(rng.random((600, COORDINATES)) < other, rng.integers(0, 256, (600, COORDINATES)), base).astype(np.uint8)
     leaders, listed = minhash._Leaders(), {}
     for i in range(0, 600, 100):
         for heads, members in leaders.add(np.arange(i, i + 100), short[i: i + 100]):
@@ -65,7 +67,7 @@ def test_lists_hold_every_pair_that_agrees_and_grow_slowly():
                 listed.setdefault(head, {head}).add(member)
     near = [(a, b) for a, b in zip(*np.nonzero(agreements(short, short) >= MATCHES)) if a < b]
     assert near and all(any(a in one and b in one for one in listed.values()) for a, b in near)
-    assert sum(map(len, listed.values())) < len(near) / 2
+    assert sum(map(len, listed.values())) < 600 * WIDE
 
 
 def test_rows_without_id_and_empty_table(spark):
