@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.llm.sieve import Sieve
@@ -21,6 +21,7 @@ from careflow.session import saved
 
 TILE_WORDS = 5
 COVERED_PERCENT = 80
+COMMON_ITEMS = 10  # items that share a seed, from which it may be left out of the search
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -36,18 +37,32 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string").alias("item_text")).filter("item_id is not null")
-    item_seeds = saved(items.distinct().mapInArrow(_item_seeds, "item_id string, seed long, seeds int"), "seeds")
+    items = items.distinct().withColumn("text_key", F.xxhash64("item_text"))
+    item_seeds = saved(_telling_seeds(items.mapInArrow(_item_seeds, "item_id string, text_key long, seed long, times int, seeds int")), "seeds")
     sieve = Sieve.of(item_seeds, "seed")
     doc_seeds = saved(docs.mapInArrow(lambda batches: _doc_seeds(batches, sieve), "doc_id long, seed long"), "met")
-    # Every tile of n words holds n - 4 seeds, so this many seeds are shared at least if the tiles cover enough.
-    met = doc_seeds.join(item_seeds, "seed").groupBy("doc_id", "item_id").agg(F.count("*").alias("shared"), F.first("seeds").alias("seeds"))
-    enough = 100 * TILE_WORDS * F.col("shared") >= COVERED_PERCENT * (F.col("seeds") + TILE_WORDS - 1)
-    pairs = saved(met.filter(enough).select("doc_id", "item_id"), "pairs")
+    met = doc_seeds.join(item_seeds, "seed").groupBy("doc_id", "item_id", "text_key").agg(F.count("*").alias("shared"), F.max("least").alias("least"))
+    pairs = saved(met.filter("shared >= least").select("doc_id", "item_id", "text_key"), "pairs")
     texts = Sieve.of(pairs, "doc_id").keep(docs, "doc_id")
-    both = pairs.join(items.distinct(), "item_id").join(texts, "doc_id")
+    both = pairs.join(items, ["item_id", "text_key"]).join(texts, "doc_id")
     return both.select("doc_id", "item_id", "text", "item_text").mapInArrow(_tile_pairs, _MATCH).distinct()
 
 
+def _telling_seeds(seeds: DataFrame) -> DataFrame:
+    """The seeds by which each item is looked up, and how many of them a match has at ``least``.
+
+    Every tile of n words holds n - 4 seeds, so tiles that cover enough of an item hold a known number of its seeds. Up to half that number
+    can be left out of the search: the commonest ones, such as "which of the following is", which would meet a great many documents.
+    """
+    needed = F.ceil((COVERED_PERCENT * (F.col("seeds") + TILE_WORDS - 1)) / (100 * TILE_WORDS))
+    items = F.count("*").over(Window.partitionBy("seed"))
+    before = Window.partitionBy("item_id", "text_key").orderBy(F.desc("items"), "seed").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = seeds.withColumn("needed", needed).withColumn("items", items).withColumn("before", F.sum("times").over(before))
+    common = (F.col("items") > COMMON_ITEMS) & (2 * F.col("before") <= F.col("needed"))
+    left_out = F.coalesce(F.sum(F.when(common, F.col("times"))).over(Window.partitionBy("item_id", "text_key")), F.lit(0))
+    return ranked.withColumn("least", F.col("needed") - left_out).filter(~common).select("item_id", "text_key", "seed", "least")
+
+
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without its contaminated documents."""
     return docs.join(contaminated_documents(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
@@ -59,10 +74,11 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             w = words(data, offsets, lower=True)
             seed, at = windows(w, TILE_WORDS)
             of = np.searchsorted(w.first, at, "right") - 1
-            _, once = np.unique(np.stack([of.astype(np.uint64), seed]), axis=1, return_index=True)
-            n = np.maximum(np.diff(w.first) - TILE_WORDS + 1, 0)
-            yield pa.RecordBatch.from_arrays([batch.column("item_id").take(pa.array(row + of[once])), pa.array(seed[once].view(np.int64)),
-                                              pa.array(n[of[once]].astype(np.int32))], ["item_id", "seed", "seeds"])
+            _, once, times = np.unique(np.stack([of.astype(np.uint64), seed]), axis=1, return_index=True, return_counts=True)
+            n, own = np.maximum(np.diff(w.first) - TILE_WORDS + 1, 0), pa.array(row + of[once])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("item_id").take(own), batch.column("text_key").take(own), pa.array(seed[once].view(np.int64)),
+                 pa.array(times.astype(np.int32)), pa.array(n[of[once]].astype(np.int32))], ["item_id", "text_key", "seed", "times", "seeds"])
 
 
 def _doc_seeds(batches: Iterator[pa.RecordBatch], sieve: Sieve) -> Iterator[pa.RecordBatch]:

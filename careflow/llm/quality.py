@@ -2,7 +2,9 @@
 
 Repetitive text compresses far better than prose, random text hardly at all. Both the ratio of
 the whole text and that of each of its fixed chunks are held against limits. The whole text's limits
-depend on its length, as longer texts compress better; of the chunks, few may be outside theirs.
+depend on its length, as longer texts compress better; of the chunks, few may be outside theirs. The limits leave room
+for formulaic prose such as contracts; texts full of symbols, which compress like it, have tighter ones. Letters of
+alphabets that take two or three bytes each (Cyrillic, Greek, Hindi and the like) count as one and a half, or plain prose in them would seem repetitive.
 """
 
 from __future__ import annotations
@@ -22,11 +24,16 @@ REPEAT_WINDOW = 8
 REPEAT_PERCENT = 30
 LEVEL = 3
 CHUNK_BYTES = 2048
-# Bytes from which a limit holds, and the lowest and highest ratio of size to compressed size.
-RATIO_BANDS = ((0, 0.0, 2.5), (256, 1.2, 2.4), (1024, 1.4, 2.45), (4096, 1.5, 2.7), (16384, 1.5, 3.2), (65536, 1.5, 4.0))
-CHUNK_BAND = (1.65, 2.2)  # chunks of good prose lie between 1.79 and 2.2
+# Bytes from which limits hold, the lowest ratio of size to compressed size, and the highest for prose and for texts full of symbols.
+RATIO_BANDS = ((0, 0.0, 2.5, 2.5), (256, 1.2, 2.6, 2.4), (1024, 1.4, 3.1, 2.45), (4096, 1.5, 3.3, 2.7), (16384, 1.5, 3.6, 3.2), (65536, 1.5, 4.0, 4.0))
+CHUNK_BAND = (1.5, 2.7, 2.2)
+SYMBOL_PERCENT = 1  # of a text's bytes, from which it is full of symbols
 ODD_CHUNK_PERCENT = 10
 
+# Bytes of a letter that don't count, by its first byte: U+0380 to U+07FF and U+0800 to U+1FFF.
+_WIDE_LETTER = np.zeros(256)
+_WIDE_LETTER[0xCE:0xE0] = 0.5
+_WIDE_LETTER[0xE0:0xE2] = 1.5
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -42,10 +49,11 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     counts = ", ".join(f"{c} long" for c in _COUNTS)
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _measure, f"doc_id long, {counts}, n_bytes long, ratio double, odd_chunks double")
-    low, high = F.lit(RATIO_BANDS[0][1]), F.lit(RATIO_BANDS[0][2])
-    for least, lowest, highest in RATIO_BANDS[1:]:
+    low = high = F.lit(None).cast("double")
+    crowded = 100 * F.col("n_symbols") >= SYMBOL_PERCENT * F.col("n_bytes")
+    for least, lowest, prose, symbols in RATIO_BANDS:
         low = F.when(F.col("n_bytes") >= least, lowest).otherwise(low)
-        high = F.when(F.col("n_bytes") >= least, highest).otherwise(high)
+        high = F.when(F.col("n_bytes") >= least, F.when(crowded, symbols).otherwise(prose)).otherwise(high)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))
     in_band = F.coalesce(F.col("ratio").between(low, high), F.lit(True)) & F.coalesce(100 * F.col("odd_chunks") <= ODD_CHUNK_PERCENT, F.lit(True))
     return found.select("doc_id", *_COUNTS, failed.alias("base_failed"), (~failed & in_band).alias("kept"), "ratio", "odd_chunks")
@@ -56,21 +64,23 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in slices(batch.column("text")):
             w = words(data, offsets, lower=False)
-            ratios = [_ratios(pack, data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
             columns = [*_counts(w, offsets), np.diff(offsets)]
+            crowded = 100 * columns[_COUNTS.index("n_symbols")] >= SYMBOL_PERCENT * columns[-1]
+            ratios = [_ratios(pack, data[a:b], high) for a, b, high in zip(offsets[:-1], offsets[1:], np.where(crowded, CHUNK_BAND[2], CHUNK_BAND[1]))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(row, len(w)), *(pa.array(np.asarray(c, np.int64)) for c in columns),
                  *(pa.array([r[k] for r in ratios], pa.float64()) for k in (0, 1))],
                 ["doc_id", *_COUNTS, "n_bytes", "ratio", "odd_chunks"])
 
 
-def _ratios(pack: zstandard.ZstdCompressor, text: bytes) -> tuple[float | None, float | None]:
-    whole = len(text) / len(pack.compress(text)) if text else None
+def _ratios(pack: zstandard.ZstdCompressor, text: np.ndarray, high: float) -> tuple[float | None, float | None]:
+    """The ratio of the whole text, and the share of its chunks outside their limits."""
+    ratio = lambda part: (len(part) - _WIDE_LETTER[part].sum()) / len(pack.compress(part.tobytes()))
+    whole = ratio(text) if len(text) else None
     if len(text) < CHUNK_BYTES:
         return whole, None
     starts = [*range(0, len(text) - CHUNK_BYTES, CHUNK_BYTES), len(text) - CHUNK_BYTES]  # the last one reaches the end
-    ratios = [CHUNK_BYTES / len(pack.compress(text[i: i + CHUNK_BYTES])) for i in starts]
-    return whole, sum(not CHUNK_BAND[0] <= x <= CHUNK_BAND[1] for x in ratios) / len(ratios)
+    return whole, sum(not CHUNK_BAND[0] <= ratio(text[i: i + CHUNK_BYTES]) <= high for i in starts) / len(starts)
 
 
 def _counts(w: Words, offsets: np.ndarray) -> list[np.ndarray]:

@@ -1,8 +1,8 @@
 """Token counts and token ids of whole texts, by a public tokenizer's file.
 
 Texts are cut where the tokenizer's own splitting can't reach across: before white space that
-follows a word, and before most punctuation after a letter. Each distinct cut is encoded once per Python
-worker, in batches of about equal bytes; long texts never reach the tokenizer whole. Cuts are told apart
+follows a word, and before most punctuation after a letter. Each distinct cut is encoded once per
+task, in batches of about equal bytes; long texts never reach the tokenizer whole. Cuts are told apart
 by 64-bit hashes. The cuts suit byte-level and word-end BPE files that split at white space, letters,
 digits and punctuation; special tokens must hold no white space and no ASCII punctuation besides ``<|>_'``.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from careflow.llm.words import WHITE_SPACE, hash_spans, slices
 
 BATCH_BYTES = 1 << 18
-KNOWN_CUTS = 1_500_000  # kept per worker; then it starts afresh
+KNOWN_CUTS = 1_500_000  # kept by a task; then it starts afresh
 TOKEN_LIMIT = 512
 
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -136,13 +137,17 @@ def cut_places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 _encoders: dict[tuple[int, bool], Encoder] = {}
 
 
-def encoder(source: str, keep_ids: bool) -> Encoder:
-    """This worker's encoder for a tokenizer; what it has learnt serves later tasks too."""
+@contextmanager
+def encoder(source: str, keep_ids: bool) -> Iterator[Encoder]:
+    """An encoder for one task. The worker keeps the tokenizer for its next task, but not the cuts, which would take memory from later stages."""
     key = (hash(source), keep_ids)
     if key not in _encoders:
         _encoders.clear()
         _encoders[key] = Encoder(source, keep_ids)
-    return _encoders[key]
+    try:
+        yield _encoders[key]
+    finally:
+        _encoders[key]._forget()
 
 
 def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -154,12 +159,12 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = TOK
     source = shared_source(docs, tokenizer, "byte_bpe_50k.json")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(source.value, keep_ids=False)
-        for batch in batches:
-            for row, data, offsets in slices(batch.column("text")):
-                found = own.counts(data, offsets)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(found)), pa.array(np.diff(offsets)), pa.array(found)],
-                                                 ["doc_id", "n_bytes", "n_tokens"])
+        with encoder(source.value, keep_ids=False) as own:
+            for batch in batches:
+                for row, data, offsets in slices(batch.column("text")):
+                    found = own.counts(data, offsets)
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(found)), pa.array(np.diff(offsets)), pa.array(found)],
+                                                     ["doc_id", "n_bytes", "n_tokens"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(count, "doc_id long, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit))

@@ -25,7 +25,7 @@ BUCKETS = 1 << 18
 DIMENSIONS = 4
 RUN = 24
 SAMPLE = {1: 1000, 0: 2400}  # documents of each label that are learnt from, at most
-LONGEST = 40_000  # characters of a document that is learnt from, at most
+SAMPLE_CHARS = {1: 4_000_000, 0: 9_000_000}  # and about so many characters in all; documents of any length count
 STEPS = 70
 WHOLE_STEPS = 4  # first steps, which take whole documents
 RATE = 0.5
@@ -52,7 +52,8 @@ def held_out(doc_id="doc_id"):
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs``, by a model learnt from ``labels``.
 
-    ``labels`` has doc_id and toxic (0 or 1; null is left out). A text without letters or digits (null,
+    ``labels`` has doc_id and toxic (0 or 1; null is left out; of two labels for one document, either may count). At most SAMPLE documents of
+    each label and SAMPLE_CHARS of their characters are learnt from, whatever their lengths. A text without letters or digits (null,
     empty) scores as the share of label 1 among the documents learnt from. With no label 1 or no label 0 to learn from, every score is 0.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -62,12 +63,14 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
-    """Train on up to SAMPLE documents of each label, chosen by a hash of their ids."""
+    """Train on a bounded sample of the labelled documents, chosen by a hash of their ids."""
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).filter(~held_out())
     chosen = {r.doc_id: r.toxic for toxic in (0, 1)
               for r in known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE[toxic]).collect()}
-    rows = docs.filter(F.col("doc_id").isin(list(chosen)) & (F.length("text") <= LONGEST)).collect() if chosen else []
-    rows = sorted(rows, key=lambda r: r.doc_id)
+    sizes = docs.filter(F.col("doc_id").isin(list(chosen))).groupBy("doc_id").agg(F.max(F.length("text")).alias("size")).dropna().collect() if chosen else []
+    fit = [i for toxic in (0, 1) for i in _fitting({r.doc_id: r.size for r in sizes if chosen[r.doc_id] == toxic}, SAMPLE_CHARS[toxic])]
+    rows = docs.filter(F.col("doc_id").isin(fit) & F.col("text").isNotNull()).collect() if fit else []
+    rows = sorted(rows, key=lambda r: (r.doc_id, r.text))
     label = np.array([chosen[r.doc_id] for r in rows])
     if len(set(label.tolist())) < 2:
         return Model(np.zeros(BUCKETS, np.float32), -np.inf, -np.inf)
@@ -76,6 +79,16 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     return train(_split(data, offsets), label)
 
 
+def _fitting(sizes: dict[int, int], room: int) -> list[int]:
+    """Documents in a random order, as long as they fit; the shortest one if none does."""
+    out = []
+    for doc_id in np.random.default_rng(1).permutation(sorted(sizes)).tolist():
+        if sizes[doc_id] <= room:
+            out.append(doc_id)
+            room -= sizes[doc_id]
+    return out or sorted(sizes, key=sizes.get)[:1]
+
+
 def train(w: Words, label: np.ndarray) -> Model:
     """Fit n-gram vectors and the softmax together: each step takes every document's most toxic run so far."""
     rng = np.random.default_rng(0)

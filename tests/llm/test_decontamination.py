@@ -47,3 +47,23 @@ def test_reordered_passages_are_found_and_others_left(spark):
     assert {r.doc_id: r.n_tiles for r in got}[2] == 2
     assert sorted(r.doc_id for r in without_contaminated(docs, bench).collect()) == [3, 4, 5, 9, 10]
     assert contaminated_documents(docs, bench.limit(0)).count() == 0 == contaminated_documents(docs.limit(0), bench).count()
+
+
+def test_texts_that_share_an_item_id_are_separate_items(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    short, long = [word() for _ in range(20)], [word() for _ in range(200)]
+    docs = spark.createDataFrame([(1, " ".join(short + long[50:60]))], "doc_id long, text string")
+    bench = spark.createDataFrame([("q", " ".join(short)), ("q", " ".join(long))], "item_id string, text string")
+    assert [(r.doc_id, r.item_words) for r in contaminated_documents(docs, bench).collect()] == [(1, 20)]
+
+
+def test_common_phrases_of_items_do_not_hide_or_find_documents(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    phrase = "which of the following statements is true".split()
+    items = [phrase + [word() for _ in range(n)] for n in range(8, 60)]
+    docs = [(i, " ".join([word(), *item, word()])) for i, item in enumerate(items)]
+    docs += [(100 + i, " ".join([*phrase, *(word() for _ in range(90))])) for i in range(40)]
+    got = contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(str(i), " ".join(x)) for i, x in enumerate(items)], "item_id string, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == sorted((i, str(i)) for i in range(len(items)))

@@ -60,5 +60,25 @@ def test_incompressible_stretches(spark):
     assert all(1.5 < r.ratio < 2.7 for r in rows.values())  # the whole text's ratio doesn't tell them apart
 
 
+RUSSIAN = """Все счастливые семьи похожи друг на друга, каждая несчастливая семья несчастлива по-своему. Все смешалось в доме Облонских. Жена узнала,
+что муж был в связи с бывшею в их доме француженкою-гувернанткой, и объявила мужу, что не может жить с ним в одном доме. Положение это продолжалось уже третий
+день и мучительно чувствовалось и самими супругами, и всеми членами семьи, и домочадцами. Все члены семьи и домочадцы чувствовали, что нет смысла в их сожительстве
+и что на каждом постоялом дворе случайно сошедшиеся люди более связаны между собой, чем они, члены семьи и домочадцы Облонских. Жена не выходила из своих комнат,
+мужа третий день не было дома. Дети бегали по всему дому, как потерянные; англичанка поссорилась с экономкой и написала записку приятельнице, прося приискать ей
+новое место; повар ушел еще вчера со двора, во время обеда; черная кухарка и кучер просили расчета. На третий день после ссоры князь Степан Аркадьич Облонский
+проснулся в обычный час, то есть в восемь часов утра, не в спальне жены, а в своем кабинете, на сафьянном диване."""  # Tolstoy, in the public domain
+PHRASES = """under the terms of this section|provided that you also meet|a copy of this agreement|without charge to all third parties|carries a notice of the change|any person who receives
+the work|may in turn exercise these rights|to the extent that the law allows|in whole or in part|the holder of the rights|shall not be held liable|for any damages that arise|from the use of the work|
+by way of written notice|within thirty days of receipt|each of the parties to this agreement""".replace("\n", " ").split("|")  # made up, stand for a formulaic text
+
+
+def test_other_alphabets_and_formulaic_prose_are_kept(spark):
+    rng = random.Random(5)
+    contract = ", ".join(f"{rng.choice(PHRASES).strip()} {prose(rng, 9)}" for _ in range(300))
+    texts = [(1, RUSSIAN), (2, contract), (3, RUSSIAN[:-300])]
+    rows = {r.doc_id: r for r in quality_verdicts(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert {i: (r.base_failed, r.kept) for i, r in rows.items()} == {1: (False, True), 2: (False, True), 3: (False, True)}, rows
+
+
 def test_empty_table(spark):
     assert quality_verdicts(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -30,6 +30,23 @@ def test_unseen_spellings_in_held_out_texts_are_found(spark):
     assert not any(got[i].predicted for i in range(5000, 5004))
 
 
+def test_long_documents_alone_give_a_working_model(spark):
+    rng = random.Random(2)
+    known = ["".join(rng.choices("bdfgklmnprstaeiou", k=rng.randint(2, 9))) for _ in range(3000)]
+    rows = []
+    for i in range(330):
+        text = rng.choices(known, k=8500)
+        if i % 3 == 0:
+            for at in rng.sample(range(8500), 60):
+                text[at] = rng.choice(("zwovvex", "zwovvexy", "xzwovvex"))
+        rows.append((i, " ".join(text)))
+    assert min(len(t) for _, t in rows) > 50_000
+    got = toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string").repartition(4),
+                          spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id long, toxic int")).collect()
+    test = [r for r in got if r.held_out]
+    assert sum(r.predicted == (r.doc_id % 3 == 0) for r in test) >= 0.9 * len(test)
+
+
 def test_without_both_labels_every_score_is_zero(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
