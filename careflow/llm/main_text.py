@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -35,6 +36,8 @@ navigation newsletter notice popup promo related share sidebar social sponsored
 NOISE_OUTSIDE = set("header masthead".split())
 # Of those, names of what may hold articles of its own beside the page's.
 OTHERS = set("""ad ads advert advertisement adverts comment comments disqus promo related sponsored""".split())
+# Elements in an article whose names are read word by word; in others a name counts only as a whole.
+CONTAINERS = set("div dl fieldset figure form header ol section table ul".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # An opening tag closes an open element of these, up to the nearest of those that bound the search.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -64,8 +67,10 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parent, self.noise, self.last = ["body"], [-1], [False], [0]
+        self.holder = [0]  # the nearest block around: phrases stay or go with their paragraph
         self.named: dict[int, tuple[bool, int]] = {}  # noise by name, or a form: whether in OTHERS, and the pieces before
         self.open, self.articles, self.block = [0], 0, 0
+        self.open_tags: Counter[str] = Counter()
         self.pieces: list[tuple[int, int, str]] = []
 
     def handle_starttag(self, tag, attrs):
@@ -80,7 +85,8 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.parent.append(above)
         self.last.append(node)
-        self.noise.append(self.noise[above] or tag in DROPPED or tag in DROPPED_OUTSIDE and not self.articles or any(k == "hidden" for k, _ in attrs))
+        self.holder.append(node if tag in BLOCK else self.holder[above])
+        self.noise.append(self.noise[above] or tag in DROPPED or tag in DROPPED_OUTSIDE and not self.articles or any(map(_hides, attrs)))
         names = self._noise_names(tag, attrs)
         if not self.noise[node] and (names or tag == "form"):
             self.named[node] = bool(names & OTHERS), len(self.pieces)
@@ -88,10 +94,12 @@ class _Page(HTMLParser):
             self.pieces.append((above, self.block, " "))
         if tag not in VOID:
             self.open.append(node)
+            self.open_tags[tag] += 1
             self.articles += tag in ARTICLES
 
     def _noise_names(self, tag, attrs) -> set[str]:
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[\s_-]+", v.lower())}
+        apart = r"[\s_-]+" if tag in CONTAINERS or not self.articles else r"\s+"  # "share-price" is a fine name for a paragraph
+        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(apart, v.lower())}
         return (names & NOISE if tag not in ARTICLES else set()) | (names & NOISE_OUTSIDE if not self.articles else set())
 
     def handle_endtag(self, tag):
@@ -100,11 +108,14 @@ class _Page(HTMLParser):
         self._close({tag}, {"article", "main", "table"} if tag == "p" else set())
 
     def _close(self, tags, bounds):
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[depth]]
             if name in tags:
                 for node in self.open[depth:]:
                     self.last[node] = len(self.tags) - 1
+                    self.open_tags[self.tags[node]] -= 1
                     self.articles -= self.tags[node] in ARTICLES
                 del self.open[depth:]
                 return
@@ -116,6 +127,11 @@ class _Page(HTMLParser):
             self.pieces.append((self.open[-1], self.block, data))
 
 
+def _hides(attribute: tuple[str, str | None]) -> bool:
+    name, value = attribute
+    return name == "hidden" or name == "style" and "display:none" in re.sub(r"\s", "", value or "").lower()
+
+
 def main_text(html: str) -> str:
     """The main text of one page, empty if there is none."""
     page = _Page()
@@ -149,7 +165,7 @@ def main_text(html: str) -> str:
     total = [0.0] * n
     for i in range(1, n):
         if page.tags[i] in BLOCK:
-            total[_holder(page, page.parent[i])] += density[i]
+            total[page.holder[page.parent[i]]] += density[i]
     best = max(range(n), key=lambda i: (total[i], -i)) if any(total) else 0
     threshold, node = density[best], best
     while node >= 0:
@@ -167,7 +183,7 @@ def main_text(html: str) -> str:
             kept[i] = kept[page.parent[i]] and not (beside and 2 * link_chars[i] > chars[i])
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.pieces:
-        holder = _holder(page, node)
+        holder = page.holder[node]
         if not page.noise[node] and (kept[holder] or holder < top <= page.last[holder]):
             blocks.setdefault(block, []).append(text)
     return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
@@ -198,7 +214,7 @@ def _drop_named(page: _Page) -> None:
             others, before = page.named[i]
             while others and not begun and seen < before:
                 node, _, text = page.pieces[seen]
-                begun = not (page.noise[node] or in_link[node] or page.tags[_holder(page, node)] in HEADINGS or text.isspace())
+                begun = not (page.noise[node] or in_link[node] or page.tags[page.holder[node]] in HEADINGS or text.isspace())
                 seen += 1
             page.noise[i] = not (holds(i, articles) or most(i)) or others and begun and not holds(i, mains)
 
@@ -218,13 +234,6 @@ def _article(page: _Page, best: int) -> int:
     return node
 
 
-def _holder(page: _Page, node: int) -> int:
-    """The nearest block around a piece of text: phrases stay or go with their paragraph."""
-    while node and page.tags[node] not in BLOCK:
-        node = page.parent[node]
-    return node
-
-
 def _density(chars: int, link_chars: int, tags: int, links: int, page_share: float) -> float:
     """Characters per tag, lower the more of them are links, compared with the whole page."""
     if not chars:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from time import perf_counter
+
 from careflow.llm.main_text import main_text, main_texts
 
 MENU = "<nav><ul>" + "".join(f'<li><a href="/{i}">Section {i}</a></li>' for i in range(9)) + "</ul></nav>"
@@ -55,6 +57,23 @@ def test_article_in_an_element_named_like_noise():
     assert main_text(page(f'<article>{article}<form><p>Your name</p><input></form></article>')) == want
 
 
+def test_names_of_paragraphs_and_hidden_text():
+    article = f"""<article><h1 class="banner-title">Title</h1><p class="share-price">Shares rose 4 percent.</p><p class="notice-period">A month.</p>
+      <p>The <span class="ad-hoc">ad hoc</span> group.</p><p style="color:red; Display : none">Not shown.</p><p hidden>Nor this.</p><div class="share-buttons">Share</div><p>{LONG}</p></article>"""
+    assert main_text(page(MENU + article)) == "\n".join(["Title", "Shares rose 4 percent.", "A month.", "The ad hoc group.", LONG.strip()])
+
+
+def test_time_grows_with_the_page():
+    def seconds(n, tags):
+        html, start = page(f"<article><p>{tags * n}word</p></article>"), perf_counter()
+        main_text(html)
+        return perf_counter() - start
+
+    for tags in ("<b>x", "<b><div>x"):
+        seconds(4000, tags)
+        assert seconds(40_000, tags) < 40 * seconds(4000, tags) + 1
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain < text"), (4, "u", "<p>" * 3000 + "deep"), (5, "u", "<div>" * 3000 + "deep"), (5, "u", MENU)]
     got = [(r.page_id, r.text, r.n_chars) for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()]
