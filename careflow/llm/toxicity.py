@@ -56,14 +56,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     each label and SAMPLE_CHARS of their characters are learnt from, whatever their lengths. A text without letters or digits (null,
     empty) scores as the share of label 1 among the documents learnt from. With no label 1 or no label 0 to learn from, every score is 0.
     """
+    return scored_by(learn(docs, labels), docs)
+
+
+def scored_by(model: Model, docs: DataFrame) -> DataFrame:
+    """The scores of ``toxicity_scores`` by a model learnt before; texts are scored alike whatever their ids."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shared = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = docs.mapInArrow(lambda batches: _score(batches, shared.value), "doc_id long, score double")
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on a bounded sample of the labelled documents, chosen by a hash of their ids."""
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).filter(~held_out())
     chosen = {r.doc_id: r.toxic for toxic in (0, 1)
               for r in known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE[toxic]).collect()}
