@@ -25,7 +25,7 @@ BUCKETS = 1 << 18
 DIMENSIONS = 4
 RUN = 24
 SAMPLE = {1: 1000, 0: 2400}  # documents of each label that are learnt from, at most
-SAMPLE_CHARS = {1: 4_000_000, 0: 9_000_000}  # and about so many characters in all; documents of any length count
+SAMPLE_CHARS = {1: 3_000_000, 0: 6_000_000}  # and about so many characters in all; documents of any length count
 STEPS = 70
 WHOLE_STEPS = 4  # first steps, which take whole documents
 RATE = 0.5
@@ -81,6 +81,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     if len(set(label.tolist())) < 2:
         return Model(np.zeros(BUCKETS, np.float32), -np.inf, -np.inf)
     text = pc.utf8_lower(pa.array([r.text for r in rows], pa.large_string()))
+    del rows
     (_, data, offsets), = slices(text, max_bytes=1 << 40)
     return train(_split(data, offsets), label)
 
@@ -116,7 +117,7 @@ def train(w: Words, label: np.ndarray) -> Model:
         many = size[used]
         of = np.repeat(np.arange(len(used)), many)
         gram = bucket[np.arange(len(of)) + np.repeat(begin[used] - np.cumsum(many) + many, many)]
-        per_word = np.add.reduceat(vector[gram], np.cumsum(many) - many) / many[:, None]
+        per_word = np.stack([np.add.reduceat(vector[:, d][gram], np.cumsum(many) - many) for d in range(DIMENSIONS)], 1) / many[:, None]
         mean = np.stack([np.bincount(doc, per_word[own, d], len(label)) for d in range(DIMENSIONS)], 1) / np.maximum(n, 1)[:, None]
         z = mean @ softmax + bias
         z = np.exp(z - z.max(1, keepdims=True))
