@@ -1,5 +1,5 @@
 """Blood-component rules over the procedure catalog: which procedures describe
-platelets or red cells, and their transform-and-load with a per-row log."""
+platelets or red cells, and the transform-and-load of staged blood components with a per-row log."""
 
 from __future__ import annotations
 
@@ -28,29 +28,23 @@ def blood_component_flag(methods: DataFrame) -> DataFrame:
 
 class LoadResult(NamedTuple):
     loaded: DataFrame  # rows written to the target
-    log: DataFrame     # one row per input row, success or error
+    log: DataFrame     # one row per input row, loaded or not
 
 
-def transform_load_log(methods: DataFrame, run_id: int) -> LoadResult:
-    """Load blood-component procedures, logging every input row as success (S) or error (E).
+SOURCE_IDS = ("nr_seq_emprestimo", "nr_seq_producao", "nr_seq_reserva", "nr_seq_reserva_item")
 
-    Loan, production and reservation ids are carried in the log; the catalog
-    has none of them, so they stay NULL until a source provides them.
+
+def transform_load_log(staged: DataFrame) -> LoadResult:
+    """Load the staged rows that are platelets or red cells, and log every row as loaded (S) or not (E) with the reason.
+
+    The log carries the loan, production and reservation that a component came from. Repeated rows and keys each give a log row.
     """
-    flagged = (methods.select("nr_sequencia", "ds_metodo", "ds_proc_exame",
-                              is_blood_component(F.col("ds_proc_exame")).alias("ie_hemocomponente"))
-               .withColumn("ds_tipo", F.when(F.upper("ds_proc_exame").contains("PLAQUETA"), "PLAQUETAS")
-                           .when(F.upper("ds_proc_exame").contains("HEMACIA"), "HEMACIAS")))
-    ok = F.col("ie_hemocomponente") == "S"
-    loaded = flagged.where(ok).select("nr_sequencia", "ds_metodo", "ds_proc_exame", "ds_tipo")
-    null_id = F.lit(None).cast("bigint")
-    log = flagged.select(
-        F.lit(run_id).cast("bigint").alias("nr_processamento"), "nr_sequencia",
-        F.when(ok, "S").otherwise("E").alias("ie_tipo"),
-        F.when(ok, F.concat(F.lit("carregado como "), F.col("ds_tipo")))
-        .when(F.col("ds_proc_exame").isNull(), "texto do procedimento ausente")
-        .otherwise("procedimento nao e hemocomponente").alias("ds_log"),
-        null_id.alias("nr_seq_emprestimo"), null_id.alias("nr_seq_producao"), null_id.alias("nr_seq_reserva"))
+    text = F.col("ds_hemocomponente")
+    rows = staged.withColumn("ie_tipo", F.when(is_blood_component(text) == "S", "S").otherwise("E"))
+    kind = F.when(F.upper(text).contains("PLAQUETA"), "PLAQUETAS").otherwise("HEMACIAS")
+    loaded = rows.where("ie_tipo = 'S'").select("nr_seq_registro", "ds_hemocomponente", kind.alias("ds_tipo"), *SOURCE_IDS, "dt_atualizacao")
+    reason = F.when(text.isNull(), "descricao ausente").otherwise("nao e plaqueta nem hemacia")
+    log = rows.select("nr_seq_registro", "ie_tipo", F.when(F.col("ie_tipo") == "E", reason).alias("ds_stack"), *SOURCE_IDS)
     return LoadResult(loaded, log)
 
 
@@ -60,3 +54,9 @@ BLOOD_COMPONENT_FLAG_SQL = """SELECT nr_sequencia, ds_proc_exame,
     CASE WHEN contains(upper(ds_proc_exame), 'PLAQUETA') OR contains(upper(ds_proc_exame), 'HEMACIA') THEN 'S'
       ELSE 'N' END AS ie_hemocomponente
   FROM metodo_interno"""
+
+
+TRANSFORM_LOAD_LOG_SQL = """SELECT nr_seq_registro, CASE WHEN ok THEN 'S' ELSE 'E' END AS ie_tipo,
+    CASE WHEN ok THEN NULL WHEN ds_hemocomponente IS NULL THEN 'descricao ausente' ELSE 'nao e plaqueta nem hemacia' END AS ds_stack,
+    nr_seq_emprestimo, nr_seq_producao, nr_seq_reserva, nr_seq_reserva_item
+  FROM (SELECT *, coalesce(regexp_matches(upper(ds_hemocomponente), 'PLAQUETA|HEMACIA'), false) AS ok FROM tbl_hemocomponente)"""

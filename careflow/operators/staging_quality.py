@@ -76,7 +76,8 @@ def patient_identity_clusters(staging: DataFrame) -> DataFrame:
 
 def _versions(rows: DataFrame) -> DataFrame:
     """``rows`` with ``_v``, a digest that is equal for rows equal in every column, nulls included."""
-    return rows.withColumn("_v", F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+    exact = (F.col(c).cast("string").alias(c) if kind.startswith("timestamp") else F.col(c) for c, kind in rows.dtypes)  # JSON has milliseconds only
+    return rows.withColumn("_v", F.sha2(F.to_json(F.struct(*exact)), 256))
 
 
 def staging_key_guard(feeds: dict[str, DataFrame], as_of: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careflow.operators import blood, changes, integration, messaging, orders, registry, scheduling, stays
+from careflow.operators import blood, changes, integration, messaging, orders, patients, registry, scheduling, stays
 from careflow.operators import staging_quality as sq
 from careflow.sources.tables import Tables, resolve_table, staging_feeds
 
@@ -368,8 +368,8 @@ def blood_component_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blood.blood_component_flag(Tables(spark, tables_dir).metodo_interno)
 
 
-def transform_load_log(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID) -> DataFrame:
-    return blood.transform_load_log(Tables(spark, tables_dir).metodo_interno, run_id).log
+def transform_load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blood.transform_load_log(Tables(spark, tables_dir).tbl_hemocomponente).log
 
 
 # --- register change feed -----------------------------------------------------------------------
@@ -417,3 +417,15 @@ def delivery_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_changes_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.register_changes_by_user(Tables(spark, tables_dir).pessoa_alteracao)
+
+
+# --- whole patients -----------------------------------------------------------------------------
+
+def patient_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return patients.patient_journey(t.pessoa, t.atendimento, t.agenda_cliente, t.tbl_lembrete_whatsapp)
+
+
+def duplicate_patient_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return patients.duplicate_patient_merge(t.pessoa, t.atendimento, t.agenda_cliente)

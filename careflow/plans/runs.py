@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.operators import blood, changes, integration, messaging, orders, registry, scheduling
+from careflow.operators import blood, changes, integration, messaging, orders, patients, registry, scheduling
 from careflow.operators import staging_quality as sq
 from careflow.sources.sinks import VersionedTable, read_written, write_outbox, write_partitioned
 from careflow.sources.tables import Tables, resolve_table, staging_feeds
@@ -230,9 +230,26 @@ def run_brand_status_history(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def run_transform_load(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int) -> DataFrame:
-    """Load blood-component procedures and log every input row, under the run id."""
-    result = blood.transform_load_log(Tables(spark, tables_dir).metodo_interno, run_id)
-    write_partitioned(result.loaded.withColumn("nr_lote", F.lit(run_id)), os.path.join(out_dir, "hemocomponentes"),
-                      "nr_lote")
-    write_partitioned(result.log, os.path.join(out_dir, "log_hemocomponentes"), "nr_processamento")
+    """Load the staged blood components and log every input row, under the run id."""
+    result = blood.transform_load_log(Tables(spark, tables_dir).tbl_hemocomponente)
+    for name, rows in (("hemocomponentes", result.loaded), ("log_hemocomponentes", result.log)):
+        write_partitioned(rows.withColumn("nr_processamento", F.lit(run_id)), os.path.join(out_dir, name), "nr_processamento")
     return spark.read.parquet(os.path.join(out_dir, "log_hemocomponentes"))
+
+
+def run_patient_merge(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int) -> DataFrame:
+    """Merge patients registered more than once: a new register version, the cross-reference from every key to the one kept, and the
+    stays and appointments under the kept keys. A run again starts from the register that it started from."""
+    t = Tables(spark, tables_dir)
+    snapshot = register_snapshot(spark, tables_dir, out_dir)
+    version = snapshot.version_of("patient merge", run_id)
+    current = snapshot.current(before=version)
+    merge = patients.merge_duplicates(current)
+    path = os.path.join(out_dir, "de_para_pessoa")
+    write_partitioned(merge.crossref.withColumn("nr_processamento", F.lit(run_id)), path, "nr_processamento")
+    crossref = spark.read.parquet(path).where(F.col("nr_processamento") == run_id).drop("nr_processamento")
+    for name, rows in (("atendimento", t.atendimento), ("agenda_cliente", t.agenda_cliente)):
+        table = VersionedTable(spark, os.path.join(out_dir, name), base=rows)
+        table.publish(patients.repointed(table.current(before=version), crossref), version)
+    snapshot.publish(patients.merged_register(current, merge), version, "patient merge", run_id)
+    return snapshot.current()

@@ -54,6 +54,13 @@ BRAND_EVALUATIONS = _schema(
     ("cd_referencia", S), ("nr_seq_status_aval", L), ("nr_seq_status_ant", L), ("nm_usuario", S),
 )
 
+WHATSAPP_RETURNS = _schema(("nr_seq_retorno", L), ("dt_registro", TS), ("ds_json", S))
+
+ORDER_ITEMS = _schema(
+    ("nr_pedido", L), ("nr_item_oci", L), ("cd_equipamento", L), ("ds_equipamento", S), ("nr_seq_marca", L), ("ds_marca", S),
+    ("dt_pedido", TS), ("dt_baixa", TS), ("dt_prevista_entrega", TS), ("qt_entrega", L),
+)
+
 # Widths declared for the text columns of the booking staging table.
 BOOKING_STAGING_WIDTHS = {
     "tp_consulta": 100, "age_consulta_nome": 60, "nm_especialidade": 50, "dt_agenda": 10, "hr_ini": 8,
@@ -68,4 +75,6 @@ STREAM_SCHEMAS = {
     "tbl_whatsapp_log": WHATSAPP_LOG,
     "pessoa_alteracao": PATIENT_CHANGES,
     "mat_marca_aval": BRAND_EVALUATIONS,
+    "tbl_whatsapp_retorno": WHATSAPP_RETURNS,
+    "oc_item": ORDER_ITEMS,
 }

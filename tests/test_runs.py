@@ -86,7 +86,10 @@ def test_other_writers_run(spark, sf001, out):
     assert violations.select("nr_sequencia").distinct().count() == quarantined
     assert runs.run_brand_status_history(spark, sf001, out, version=1).count() == \
         jobs.brand_status_history(spark, sf001).count()
-    assert runs.run_transform_load(spark, sf001, out, run_id=1).count() == 400
+    log = runs.run_transform_load(spark, sf001, out, run_id=1)
+    loaded = spark.read.parquet(os.path.join(out, "hemocomponentes"))
+    assert log.where("ie_tipo = 'S'").count() == loaded.count() > 0
+    assert log.count() == spark.read.parquet(os.path.join(sf001, "tbl_hemocomponente.parquet")).count()
 
 
 def test_key_guard_loads_each_accepted_row_once(spark, sf001, out):
