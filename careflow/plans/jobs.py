@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careflow.operators import blood, changes, integration, messaging, orders, patients, registry, scheduling, stays
+from careflow.operators import analysis, blood, changes, feed_profile, integration, messaging, orders, patients, rebooking, registry, scheduling, stays
 from careflow.operators import staging_quality as sq
 from careflow.sources.tables import Tables, resolve_table, staging_feeds
 
@@ -429,3 +429,27 @@ def patient_journey(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_patient_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return patients.duplicate_patient_merge(t.pessoa, t.atendimento, t.agenda_cliente)
+
+
+def rebooking_plan(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rebooking.rebooking_plan(t.agenda_cliente, t.tbl_lembrete_whatsapp, t.tbl_whatsapp_retorno, as_of)
+
+
+# --- planning and research ----------------------------------------------------------------------
+
+def discharge_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return analysis.discharge_forecast(Tables(spark, tables_dir).atendimento, as_of)
+
+
+def frequent_ward_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.frequent_ward_routes(Tables(spark, tables_dir).atendimento)
+
+
+def research_extract(spark: SparkSession, tables_dir: str, k: int = analysis.PATIENTS) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analysis.research_extract(t.atendimento, t.pessoa, k)
+
+
+def staging_feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_profile.feed_profile(feed_profile.daily_figures(Tables(spark, tables_dir).tbl_agendamento_consulta))

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.operators import blood, changes, integration, messaging, orders, patients, registry, scheduling
+from careflow.operators import analysis, blood, changes, feed_profile, integration, messaging, orders, patients, registry, scheduling
 from careflow.operators import staging_quality as sq
 from careflow.sources.sinks import VersionedTable, read_written, write_outbox, write_partitioned
 from careflow.sources.tables import Tables, resolve_table, staging_feeds
@@ -253,3 +253,19 @@ def run_patient_merge(spark: SparkSession, tables_dir: str, out_dir: str, run_id
         table.publish(patients.repointed(table.current(before=version), crossref), version)
     snapshot.publish(patients.merged_register(current, merge), version, "patient merge", run_id)
     return snapshot.current()
+
+
+def run_staging_feed_profile(spark: SparkSession, tables_dir: str, out_dir: str, day: str) -> DataFrame:
+    """Store one day's figures of the booking feed (``day`` as yyyy-MM-dd) and profile all stored days; older rows are not read again."""
+    path = os.path.join(out_dir, "perfil_diario")
+    start = F.lit(day).cast("timestamp_ntz")
+    rows = Tables(spark, tables_dir).tbl_agendamento_consulta.where((F.col("dt_atualizacao") >= start) & (F.col("dt_atualizacao") < F.timestamp_add("DAY", F.lit(1), start)))
+    write_partitioned(feed_profile.daily_figures(rows), path, "dt_dia")
+    return feed_profile.feed_profile(spark.read.parquet(path))
+
+
+def run_discharge_forecast(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int, as_of: str = AS_OF) -> DataFrame:
+    """Write each clinic's curve of patients still in hospital, under the run id, and return the forecast."""
+    stays = Tables(spark, tables_dir).atendimento
+    write_partitioned(analysis.stay_survival(stays, as_of).withColumn("nr_processamento", F.lit(run_id)), os.path.join(out_dir, "curva_permanencia"), "nr_processamento")
+    return analysis.discharge_forecast(stays, as_of)
