@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from careflow.llm.tokens import encoder, shared_source
+from careflow.llm.tokens import Encoder, shared_source
 from careflow.llm.words import slices
 from careflow.session import saved
 
@@ -62,21 +62,21 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     source = shared_source(docs, tokenizer, "word_bpe_49k.json")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with encoder(source.value, keep_ids=True) as own:
-            for batch in batches:
-                doc_ids = batch.column("doc_id").to_pylist()
-                for row, data, offsets in slices(batch.column("text")):
-                    rows = []
-                    ids, at = own.encode(data, offsets)
-                    for i in range(len(at) - 1):
-                        whole = np.append(ids[at[i]: at[i + 1]], np.uint32(END)).astype("<u4")
-                        for n, start in enumerate(range(0, len(whole), capacity)):
-                            piece = whole[start: start + capacity]
-                            rows.append((doc_ids[row + i], n, start, len(piece), zlib.crc32(piece.tobytes())))
-                    columns = list(zip(*rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                        ["doc_id", "piece", "start", "length", "ids_crc32"])
+        own = Encoder(source.value, keep_ids=True)
+        for batch in batches:
+            doc_ids = batch.column("doc_id").to_pylist()
+            for row, data, offsets in slices(batch.column("text")):
+                rows = []
+                ids, at = own.encode(data, offsets)
+                for i in range(len(at) - 1):
+                    whole = np.append(ids[at[i]: at[i + 1]], np.uint32(END)).astype("<u4")
+                    for n, start in enumerate(range(0, len(whole), capacity)):
+                        piece = whole[start: start + capacity]
+                        rows.append((doc_ids[row + i], n, start, len(piece), zlib.crc32(piece.tobytes())))
+                columns = list(zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
+                    ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import chain
 from pathlib import Path
 
@@ -40,7 +39,10 @@ _WIDE_SPACE[[0xC285, 0xC2A0, 0x9A80, *range(0x8080, 0x808B), 0x80A8, 0x80A9, 0x8
 
 
 class Encoder:
-    """Encodes slices of texts with a tokenizer given as the text of its JSON file."""
+    """Encodes slices of texts with a tokenizer given as the text of its JSON file.
+
+    Each task makes its own, so that what it has learnt takes no memory from later stages.
+    """
 
     def __init__(self, source: str, keep_ids: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -134,22 +136,6 @@ def cut_places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-_encoders: dict[tuple[int, bool], Encoder] = {}
-
-
-@contextmanager
-def encoder(source: str, keep_ids: bool) -> Iterator[Encoder]:
-    """An encoder for one task. The worker keeps the tokenizer for its next task, but not the cuts, which would take memory from later stages."""
-    key = (hash(source), keep_ids)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(source, keep_ids)
-    try:
-        yield _encoders[key]
-    finally:
-        _encoders[key]._forget()
-
-
 def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = TOKEN_LIMIT) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens, over_limit)`` for every row; a null text counts as empty.
 
@@ -159,12 +145,12 @@ def token_counts(docs: DataFrame, tokenizer: str | None = None, limit: int = TOK
     source = shared_source(docs, tokenizer, "byte_bpe_50k.json")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with encoder(source.value, keep_ids=False) as own:
-            for batch in batches:
-                for row, data, offsets in slices(batch.column("text")):
-                    found = own.counts(data, offsets)
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(found)), pa.array(np.diff(offsets)), pa.array(found)],
-                                                     ["doc_id", "n_bytes", "n_tokens"])
+        own = Encoder(source.value, keep_ids=False)
+        for batch in batches:
+            for row, data, offsets in slices(batch.column("text")):
+                found = own.counts(data, offsets)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(found)), pa.array(np.diff(offsets)), pa.array(found)],
+                                                 ["doc_id", "n_bytes", "n_tokens"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(count, "doc_id long, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit))

@@ -25,7 +25,7 @@ BUCKETS = 1 << 18
 DIMENSIONS = 4
 RUN = 24
 SAMPLE = {1: 1000, 0: 2400}  # documents of each label that are learnt from, at most
-SAMPLE_CHARS = {1: 3_000_000, 0: 6_000_000}  # and about so many characters in all; documents of any length count
+SAMPLE_CHARS = {1: 2_500_000, 0: 5_000_000}  # and about so many characters in all; documents of any length count
 STEPS = 70
 WHOLE_STEPS = 4  # first steps, which take whole documents
 RATE = 0.5
@@ -115,16 +115,16 @@ def train(w: Words, label: np.ndarray) -> Model:
         place = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
         used, own = np.unique(word[place], return_inverse=True)
         many = size[used]
-        of = np.repeat(np.arange(len(used)), many)
-        gram = bucket[np.arange(len(of)) + np.repeat(begin[used] - np.cumsum(many) + many, many)]
-        per_word = np.stack([np.add.reduceat(vector[:, d][gram], np.cumsum(many) - many) for d in range(DIMENSIONS)], 1) / many[:, None]
+        start = np.cumsum(many) - many
+        gram = bucket if len(used) == len(size) else bucket[np.arange(many.sum()) + np.repeat(begin[used] - start, many)]
+        per_word = np.stack([np.add.reduceat(vector[:, d][gram], start) for d in range(DIMENSIONS)], 1) / many[:, None]
         mean = np.stack([np.bincount(doc, per_word[own, d], len(label)) for d in range(DIMENSIONS)], 1) / np.maximum(n, 1)[:, None]
         z = mean @ softmax + bias
         z = np.exp(z - z.max(1, keepdims=True))
         error = (z / z.sum(1, keepdims=True) - np.eye(2)[label]) * share[:, None]
         back = error @ softmax.T / np.maximum(n, 1)[:, None]
         to_word = np.stack([np.bincount(own, back[doc, d], len(used)) for d in range(DIMENSIONS)], 1) / many[:, None]
-        to_vector = np.stack([np.bincount(gram, to_word[of, d], BUCKETS) for d in range(DIMENSIONS)], 1)
+        to_vector = np.stack([np.bincount(gram, np.repeat(to_word[:, d], many), BUCKETS) for d in range(DIMENSIONS)], 1)
         for x, gradient, seen in zip((vector, softmax, bias), (to_vector, mean.T @ error, error.sum(0)), squares):
             seen += gradient**2
             x -= RATE * gradient / np.sqrt(seen)
@@ -153,8 +153,8 @@ def subwords(w: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashed = np.full(len(at), n, np.uint64)
         for k in range(n):
             hashed = hashed * np.uint64(0x9E3779B97F4A7C15) + code[at + k]
-        found.append((mix(hashed) % np.uint64(BUCKETS)).astype(np.int64))
-        of.append(ends[at + 1] - 1)
+        found.append((mix(hashed) % np.uint64(BUCKETS)).astype(np.int32))
+        of.append((ends[at + 1] - 1).astype(np.int32))
     of, found = np.concatenate(of), np.concatenate(found)
     order = np.argsort(of, kind="stable")
     return found[order], np.searchsorted(of[order], np.arange(len(chosen)))
