@@ -41,7 +41,7 @@ SIMILAR_PERCENT = 80
 COMMON_SHARE = 2000  # a shingle is common if more than one document in so many has it
 CHUNK = 1024  # documents compared in one task at a time; longer lists are sent once for each chunk
 CHUNK_BYTES = 32 << 20  # bytes of their texts, on average over a list's chunks
-_COUNTED = 4_000_000  # shingles counted together before their repeats are sent on
+_COUNTED = 2_000_000  # shingles counted together before their repeats are sent on
 
 
 def _band_tops() -> np.ndarray:
@@ -274,7 +274,7 @@ def _compare_all(table: pa.Table, shingle_words: int) -> pa.Table:
     return pa.table({"left": ids[left], "right": ids[right]}, pa.schema([("left", pa.int64()), ("right", pa.int64())]))
 
 
-def similar_pairs(sets: list[np.ndarray], columns: int = 1 << 14) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(sets: list[np.ndarray], columns: int = 1 << 13) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all sets which links connect: each set with the first set it reaches."""
     size = np.array([len(s) for s in sets])
     item, n = np.unique(np.concatenate(sets), return_counts=True)
