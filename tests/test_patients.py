@@ -11,7 +11,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from careflow.functions.json import parse
 from careflow.operators import messaging, patients
+from careflow.operators.staging_quality import staging_key_guard
 from careflow.plans import jobs, runs
 from careflow.sources.tables import read_table
 from careflow.streaming import jobs as streams
@@ -94,3 +96,16 @@ def test_replies_reach_the_schedule_whatever_the_split(spark, sf001):
     status = F.coalesce("ie_status_novo", "ie_status_agenda")
     _same(tables.schedule.current().select("nr_sequencia", "ie_status_agenda"),
           agenda.join(want, "nr_sequencia", "left").select("nr_sequencia", status.alias("ie_status_agenda")))
+
+
+def test_documents_with_several_values_are_not_json(spark):
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1},{"b":2}', '{"a":1} x', "1],[2", "", None, "[1, 2]", '{"a":']
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", parse("t").isNotNull().alias("ok")).collect()
+    assert [r.ok for r in sorted(rows)] == [True, True, False, False, False, False, False, True, False]
+
+
+def test_rows_a_microsecond_apart_are_two_versions(spark):
+    moment = datetime(2025, 1, 1, microsecond=5)
+    rows = spark.createDataFrame([(1, moment), (1, moment + timedelta(microseconds=1)), (2, moment), (2, moment)], "k long, dt_atualizacao timestamp_ntz")
+    got = staging_key_guard({"x": rows}, "2025-10-01 00:00:00").collect()
+    assert {(int(r.nr_chave), r.qt_versoes, r.ie_situacao) for r in got} == {(1, 2, "quarentena"), (2, 1, "aceita")}
