@@ -139,12 +139,12 @@ def apply_feed(staging: DataFrame, cancels: DataFrame, persons: DataFrame, *carr
     return SlotFeed(bookings, _cancel_results(ev), _transfer_results(ev), ev)
 
 
-def slot_state(feed: SlotFeed) -> DataFrame:
+def slot_state(feed: SlotFeed, dated: bool = False) -> DataFrame:
     """Current state of every slot with an applied event: the last applied event decides.
 
     One aggregation over the applied events, with only per-slot maxima of
     (time, sequence, …) structs, so it combines map-side and a slot with many
-    events costs nothing extra.
+    events costs nothing extra. ``dated`` adds the time of that event, ``dt_ultimo``.
     """
     ev = feed.events.where(F.col("_applied"))
     key = lambda *extra: F.struct(F.col("dt_atualizacao").alias("a"), F.col("nr_sequencia").alias("s"), *extra)
@@ -154,7 +154,7 @@ def slot_state(feed: SlotFeed) -> DataFrame:
         F.max(F.when(F.col("_kind") == "B", key(F.col("cd_pessoa").alias("p")))).alias("_last_booking"))
     return agg.select(SLOT, F.when(F.col("_last.k") == "C", "cancelado").otherwise("agendado").alias("ie_situacao"),
                       F.col("_last_time.t").alias("dt_agenda"), F.col("_last_booking.p").alias("cd_pessoa"),
-                      F.col("_last.s").alias("nr_seq_ultimo"))
+                      F.col("_last.s").alias("nr_seq_ultimo"), *([F.col("_last.a").alias("dt_ultimo")] if dated else []))
 
 
 EVENT_NAMES = {"B": "agendamento", "C": "cancelamento", "T": "transferencia"}
@@ -219,14 +219,19 @@ def valid_bookings(staging: DataFrame, persons: DataFrame) -> DataFrame:
     return booking_ingest(staging, persons, "cd_unidade_executante", "id_especialidade", "id_profissional").where(F.col("ie_valido") == "S")
 
 
+def last_valid_booking(feed: SlotFeed, *carried: str) -> DataFrame:
+    """``(_slot, b)``: of each slot, the last valid booking's time, sequence number and ``carried`` columns."""
+    return feed.bookings.where(F.col("ie_valido") == "S").groupBy(F.col(SLOT).alias("_slot")).agg(
+        F.max(F.struct("dt_atualizacao", "nr_sequencia", *carried)).alias("b"))
+
+
 def referral_outcomes(feed: SlotFeed, agenda: DataFrame, as_of: str) -> DataFrame:
     """What became of the slots booked from outside, per executing unit and specialty of each slot's last valid booking.
 
     ``feed`` carries cd_unidade_executante, id_especialidade and nr_seq_agend_sis. A slot is cancelled, or has no
     appointment in the schedule, or counts by the appointment's status.
     """
-    last = feed.bookings.where(F.col("ie_valido") == "S").groupBy(F.col(SLOT).alias("_slot")).agg(F.max(F.struct(
-        "dt_atualizacao", "nr_sequencia", "cd_unidade_executante", "id_especialidade", "nr_seq_agend_sis")).alias("b"))
+    last = last_valid_booking(feed, "cd_unidade_executante", "id_especialidade", "nr_seq_agend_sis")
     status = agenda.select(F.col("nr_sequencia").alias("_agenda"), derived_status(as_of).alias("_status"))
     slots = (slot_state(feed).join(last, F.equal_null(SLOT, "_slot")).select("ie_situacao", "b.*")
              .join(status, F.col("nr_seq_agend_sis") == F.col("_agenda"), "left"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from careflow.functions.dates import seconds_between, ts
 from careflow.functions.lists import ordered_join
-from careflow.functions.ordering import day_bucket, earliest_after
+from careflow.functions.ordering import day_bucket, earliest_after, latest_before
 
 AS_OF = "2025-10-01 00:00:00"
 REJECTED = 2
@@ -106,6 +106,30 @@ def rejected_brand_exposure(events: DataFrame, items: DataFrame) -> DataFrame:
     return rejected.join(open_items, ["nr_seq_marca", "cd_equipamento"]).where(F.col("qt_itens") > 0)
 
 
+ORDER = ["nr_pedido", "nr_seq_marca", "cd_equipamento", "dt_pedido"]
+VALID_DAYS = 90  # how long an evaluation speaks against an order
+
+
+def placed_orders(items: DataFrame) -> DataFrame:
+    """Orders of a brand for an equipment, with their number of items; rows without a full order header are left out."""
+    return items.dropna(subset=ORDER).groupBy(ORDER).agg(F.count(F.lit(1)).alias("qt_itens"))
+
+
+def orders_of_rejected_brands(placed: DataFrame, events: DataFrame, days: int = VALID_DAYS) -> DataFrame:
+    """Orders whose brand was rejected for their equipment when they were placed, by the last evaluation of the ``days`` before.
+
+    Each order looks up the evaluation before it among both tables' rows in time order, so no pairs are formed.
+    """
+    judged = distinct_events(events.where(F.col("nr_seq_status_aval").isNotNull() & F.col("dt_evento").isNotNull()))
+    evaluation = F.struct("nr_seq_evento", "dt_evento", "nr_seq_status_aval").alias("_aval")
+    rows = (judged.select(F.col("nr_sequencia").alias("nr_seq_marca"), "cd_equipamento", evaluation, F.struct(F.col("dt_evento").alias("t"), F.lit(0).alias("k"), F.col("nr_seq_evento").alias("n")).alias("_em"))
+            .unionByName(placed.select("*", F.struct(F.col("dt_pedido").alias("t"), F.lit(1).alias("k"), F.col("nr_pedido").alias("n")).alias("_em")), allowMissingColumns=True))
+    found = latest_before(rows, ["nr_seq_marca", "cd_equipamento"], day_bucket("_em.t"), [F.col("_em")], F.col("_aval"), "_ultima")
+    recent = F.col("_ultima.dt_evento") >= F.timestamp_add("DAY", F.lit(-days), F.col("dt_pedido"))
+    return (found.where((F.col("_em.k") == 1) & (F.col("_ultima.nr_seq_status_aval") == REJECTED) & recent)
+            .select(*ORDER, "_ultima.nr_seq_evento", "_ultima.dt_evento", "qt_itens"))
+
+
 def pending_orders_by_brand(items: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Open items per (brand, equipment): counts, overdue items, next expected delivery."""
     cut = ts(as_of)
@@ -160,3 +184,11 @@ SUPPLIER_DELIVERY_DELAY_SQL = """SELECT nr_seq_marca, count(*) AS qt_itens,
     count(*) FILTER (WHERE dt_baixa > dt_prevista_entrega) AS qt_atrasados
   FROM oc_item WHERE nr_seq_marca IS NOT NULL AND dt_baixa IS NOT NULL AND dt_prevista_entrega IS NOT NULL
   GROUP BY 1"""
+
+ORDERS_OF_REJECTED_BRANDS_SQL = """WITH o AS (SELECT nr_pedido, nr_seq_marca, cd_equipamento, dt_pedido, count(*) AS qt_itens FROM oc_item
+    WHERE nr_pedido IS NOT NULL AND nr_seq_marca IS NOT NULL AND cd_equipamento IS NOT NULL AND dt_pedido IS NOT NULL GROUP BY ALL),
+  l AS (SELECT o.*, arg_max(e, (e.dt_evento, e.nr_seq_evento)) AS e FROM o JOIN mat_marca_aval e
+    ON e.nr_sequencia = o.nr_seq_marca AND e.cd_equipamento = o.cd_equipamento AND e.nr_seq_status_aval IS NOT NULL
+      AND e.dt_evento <= o.dt_pedido AND e.dt_evento >= o.dt_pedido - INTERVAL 90 DAY GROUP BY ALL)
+  SELECT nr_pedido, nr_seq_marca, cd_equipamento, dt_pedido, e.nr_seq_evento AS nr_seq_evento, e.dt_evento AS dt_evento, qt_itens
+  FROM l WHERE e.nr_seq_status_aval = 2"""

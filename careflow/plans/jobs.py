@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careflow.operators import analysis, blood, changes, feed_profile, integration, messaging, orders, patients, rebooking, registry, scheduling, stays
+from careflow.operators import (analysis, blood, changes, exposure, feed_profile, integration, linkage, messaging, orders, patients, rebooking, registry,
+                                schedule_sync as sync, scheduling, stays)
 from careflow.operators import staging_quality as sq
 from careflow.sources.tables import Tables, resolve_table, staging_feeds
 
@@ -232,6 +233,11 @@ def rejected_brand_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.rejected_brand_exposure(t.mat_marca_aval, t.oc_item)
 
 
+def orders_of_rejected_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return orders.orders_of_rejected_brands(orders.placed_orders(t.oc_item), t.mat_marca_aval)
+
+
 def pending_orders_by_brand(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     return orders.pending_orders_by_brand(Tables(spark, tables_dir).oc_item, as_of)
 
@@ -290,6 +296,12 @@ def referral_outcomes(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     return integration.referral_outcomes(feed, t.agenda_cliente, as_of)
 
 
+def schedule_sync(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    feed = integration.apply_feed(t.tbl_agendamento_consulta, t.tbl_cancel_consulta, t.pessoa, "nr_seq_agend_sis")
+    return sync.schedule_sync(feed, t.agenda_cliente, as_of)
+
+
 def specialty_demand_by_unit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integration.specialty_demand_by_unit(_valid(spark, tables_dir))
 
@@ -436,6 +448,15 @@ def rebooking_plan(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) ->
     return rebooking.rebooking_plan(t.agenda_cliente, t.tbl_lembrete_whatsapp, t.tbl_whatsapp_retorno, as_of)
 
 
+def patient_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return linkage.patient_record_linkage(t.tbl_agendamento_consulta, t.pessoa)
+
+
+def infection_exposure(spark: SparkSession, tables_dir: str, cid: str = exposure.PNEUMONIA) -> DataFrame:
+    return exposure.infection_exposure(Tables(spark, tables_dir).atendimento, cid)
+
+
 # --- planning and research ----------------------------------------------------------------------
 
 def discharge_forecast(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.operators import analysis, blood, changes, feed_profile, integration, messaging, orders, patients, registry, scheduling
+from careflow.operators import schedule_sync as sync
 from careflow.operators import staging_quality as sq
 from careflow.sources.sinks import VersionedTable, read_written, write_outbox, write_partitioned
 from careflow.sources.tables import Tables, resolve_table, staging_feeds
@@ -250,11 +251,33 @@ def run_patient_merge(spark: SparkSession, tables_dir: str, out_dir: str, run_id
     crossref = spark.read.parquet(path).where(F.col("nr_processamento") == run_id).drop("nr_processamento")
     for name, rows in (("atendimento", t.atendimento), ("agenda_cliente", t.agenda_cliente)):
         table = VersionedTable(spark, os.path.join(out_dir, name), base=rows)
-        table.publish(patients.repointed(table.current(before=version), crossref), version)
+        own = table.version_of("patient merge", run_id)
+        table.publish(patients.repointed(table.current(before=own), crossref), own, "patient merge", run_id)
     snapshot.publish(patients.merged_register(current, merge), version, "patient merge", run_id)
     return snapshot.current()
 
 
+def run_schedule_sync(spark: SparkSession, tables_dir: str, out_dir: str, run_id: int, as_of: str = AS_OF) -> DataFrame:
+    """Apply the staged feed to the schedule: a new version of it, and of the staged bookings with the keys of added appointments.
+
+    Returns the actions. Keys written by earlier runs are kept for bookings that are still staged, so that the next run finds nothing left to do.
+    """
+    t = Tables(spark, tables_dir)
+    schedule = VersionedTable(spark, os.path.join(out_dir, "agenda_cliente"), base=t.agenda_cliente)
+    bookings = VersionedTable(spark, os.path.join(out_dir, "tbl_agendamento_consulta"), base=t.tbl_agendamento_consulta)
+    versions = [table.version_of("schedule sync", run_id) for table in (schedule, bookings)]
+    agenda, earlier = (table.current(before=v) for table, v in zip((schedule, bookings), versions))
+    staged = sync.with_keys(t.tbl_agendamento_consulta, earlier.select("nr_sequencia", F.col("nr_seq_agend_sis").alias("_chave")))
+    feed = integration.apply_feed(staged, t.tbl_cancel_consulta, t.pessoa, "nr_seq_agend_sis")
+    path = os.path.join(out_dir, "acoes_agenda")
+    write_partitioned(sync.schedule_sync(feed, agenda, as_of).withColumn("nr_processamento", F.lit(run_id)), path, "nr_processamento")
+    actions = spark.read.parquet(path).where(F.col("nr_processamento") == run_id).drop("nr_processamento")
+    synced = sync.apply_actions(actions, feed, agenda, staged)
+    bookings.publish(synced.staging, versions[1], "schedule sync", run_id)
+    schedule.publish(synced.agenda, versions[0], "schedule sync", run_id)
+    return actions
+
+
 def run_staging_feed_profile(spark: SparkSession, tables_dir: str, out_dir: str, day: str) -> DataFrame:
     """Store one day's figures of the booking feed (``day`` as yyyy-MM-dd) and profile all stored days; older rows are not read again."""
     path = os.path.join(out_dir, "perfil_diario")

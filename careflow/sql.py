@@ -7,10 +7,10 @@ same tables, registered as views under their names, and compare results.
 
 from __future__ import annotations
 
-from careflow.operators import analysis, blood, changes, integration, messaging, orders, patients, registry, scheduling, stays
+from careflow.operators import analysis, blood, changes, integration, messaging, orders, patients, registry, schedule_sync, scheduling, stays
 from careflow.operators import staging_quality
 
-MODULES = (analysis, blood, changes, integration, messaging, orders, patients, registry, scheduling, stays, staging_quality)
+MODULES = (analysis, blood, changes, integration, messaging, orders, patients, registry, schedule_sync, scheduling, stays, staging_quality)
 
 
 def oracle_queries() -> dict[str, str]:
