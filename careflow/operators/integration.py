@@ -77,11 +77,8 @@ def slot_events(bookings: DataFrame, cancels: DataFrame, staging: DataFrame | No
             "nr_sequencia", SLOT, "dt_atualizacao", F.lit("T").alias("_kind"),
             parse_date_time("dt_agenda", "hr_ini").alias("_t"), none_id.alias("cd_pessoa")))
     ev = latest_before(ev, [SLOT], day_bucket("dt_atualizacao"), _order(),
-                       F.when(F.col("_kind") != "T", F.col("_kind")), "_prev_bc")
-    # Whether any valid booking came earlier: compare with the slot's first booking (an aggregate, no window).
-    first_b = b.groupBy(SLOT).agg(F.min(F.struct(*_order())).alias("_first_b"))
-    return ev.join(first_b, SLOT, "left").withColumn(
-        "_had_booking", F.coalesce(F.col("_first_b") < F.struct(*_order()), F.lit(False))).drop("_first_b")
+                       {"_prev_bc": F.when(F.col("_kind") != "T", F.col("_kind")), "_had_booking": F.when(F.col("_kind") == "B", F.lit(True))})
+    return ev.withColumn("_had_booking", F.coalesce("_had_booking", F.lit(False)))
 
 
 def _cancel_results(ev: DataFrame) -> DataFrame:

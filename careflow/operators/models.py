@@ -16,7 +16,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, SQLTransformer, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.functions.dates import ts
@@ -43,18 +43,17 @@ def _holdout(key: str):
 
 def no_show_features(agenda: DataFrame, persons: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Per appointment: type, room, hour, weekday, duration, age, sex and the patient's
-    no-show history (other past appointments only, so a row never sees its own label)."""
+    no-show history on earlier days, which is what is known when the appointment comes up."""
     st = derived_status(as_of)
     past = (F.col("dt_agenda") < ts(as_of)) & (st != "Cancelado")
     labelled = agenda.withColumn("_past", past).withColumn("label", F.when(st == "Falta", 1.0).otherwise(0.0))
-    history = (labelled.where("_past").groupBy("cd_pessoa")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_f")))
-    own_n = F.when(F.col("_past"), 1).otherwise(0)
-    own_f = F.when(F.col("_past"), F.col("label")).otherwise(0.0)
-    n_other = F.coalesce(F.col("_n"), F.lit(0)) - own_n
-    f_other = F.coalesce(F.col("_f"), F.lit(0.0)) - own_f
+    labelled = labelled.withColumn("_dia", F.to_date("dt_agenda"))
+    earlier = Window.partitionBy("cd_pessoa").orderBy("_dia").rowsBetween(Window.unboundedPreceding, -1)
+    history = (labelled.groupBy("cd_pessoa", "_dia").agg(F.count_if("_past").alias("_n"), F.sum(F.when(F.col("_past"), F.col("label"))).alias("_f"))
+               .select("cd_pessoa", "_dia", F.sum("_n").over(earlier).alias("_n"), F.sum("_f").over(earlier).alias("_f")))
+    n_earlier, f_earlier = F.coalesce("_n", F.lit(0)), F.coalesce("_f", F.lit(0.0))
     people = persons.select("cd_pessoa", "dt_nascimento", F.upper(F.trim("ie_sexo")).alias("_sexo"))
-    return (labelled.join(history, "cd_pessoa", "left").join(people, "cd_pessoa", "left")
+    return (labelled.join(history, ["cd_pessoa", "_dia"], "left").join(people, "cd_pessoa", "left")
             .select("nr_sequencia", "cd_pessoa", "dt_agenda", "_past", "label",
                     F.coalesce("cd_tipo_agenda", F.lit(0)).cast("double").alias("tipo"),
                     F.coalesce("nr_seq_local", F.lit(0)).cast("double").alias("sala"),
@@ -64,8 +63,8 @@ def no_show_features(agenda: DataFrame, persons: DataFrame, as_of: str = AS_OF)
                     F.coalesce(F.datediff(F.to_date("dt_agenda"), F.to_date("dt_nascimento")) / 365.25, F.lit(-1.0))
                     .alias("idade"),
                     F.when(F.col("_sexo") == "F", 1.0).otherwise(0.0).alias("feminino"),
-                    n_other.cast("double").alias("hist_n"),
-                    F.when(n_other > 0, f_other / n_other).otherwise(F.lit(-1.0)).alias("hist_taxa")))
+                    n_earlier.cast("double").alias("hist_n"),
+                    F.when(n_earlier > 0, f_earlier / n_earlier).otherwise(F.lit(-1.0)).alias("hist_taxa")))
 
 
 def no_show_risk_model(agenda: DataFrame, persons: DataFrame, as_of: str = AS_OF) -> ScoredModel:
@@ -119,9 +118,20 @@ def _reply_texts(log: DataFrame) -> DataFrame:
             .withColumn("free_text", F.coalesce(scalar_text(m, "$.text.body"), scalar_text(wm, "$.text.body"))))
 
 
-def reply_intent_classifier(log: DataFrame) -> ScoredModel:
+def understood_answers(returns: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(texto, ds_intencao)``: patients' free texts with what clerks understood, one row per text (the most frequent reading)."""
+    text = F.lower(name_key(F.coalesce(scalar_text(F.col("_m"), "$.text.body"), scalar_text(F.col("_wm"), "$.text.body"))))
+    return (with_document(returns.join(labels.select("nr_seq_retorno", "ds_intencao"), "nr_seq_retorno")).select(text.alias("texto"), "ds_intencao")
+            .where("texto is not null and ds_intencao is not null").groupBy("texto").agg(F.mode("ds_intencao", True).alias("ds_intencao")))
+
+
+def reply_intent_classifier(log: DataFrame, answers: DataFrame | None = None) -> ScoredModel:
     """Learn intent (confirm, cancel, reschedule) from button replies, where the payload is
-    the label and the button caption the text, then classify free-text replies."""
+    the label and the button caption the text, then classify free-text replies.
+
+    With ``answers`` (see ``understood_answers``), the model learns from them too, and its quality is measured on
+    texts among them that it did not learn from; else on held-out button replies.
+    """
     rows = _reply_texts(log).cache()
     mapping = F.create_map(*[F.lit(x) for kv in INTENT_OF_PAYLOAD.items() for x in kv])
     # Each button reply teaches twice: its caption and its payload word, both labelled by the payload.
@@ -131,6 +141,11 @@ def reply_intent_classifier(log: DataFrame) -> ScoredModel:
                         .alias("texto"),
                         F.element_at(mapping, F.col("payload")).alias("ds_intencao"))
                 .where(F.col("ds_intencao").isNotNull() & F.col("texto").isNotNull()))
+    held = _holdout("_key")
+    if answers is not None:
+        labelled = labelled.withColumn("_key", F.lit(None).cast("string")).unionByName(answers.select(
+            F.col("texto").alias("_key"), "texto", F.element_at(mapping, F.upper(F.trim("ds_intencao"))).alias("ds_intencao")).where("ds_intencao is not null"))
+        held = F.col("_key").isNotNull() & held
     indexer = StringIndexer(inputCol="ds_intencao", outputCol="label", stringOrderType="alphabetAsc").fit(labelled)
     labelled = indexer.transform(labelled)
     tokens = RegexTokenizer(inputCol="texto", outputCol="palavras", pattern="[^a-z0-9]+", minTokenLength=2)
@@ -141,7 +156,6 @@ def reply_intent_classifier(log: DataFrame) -> ScoredModel:
     assemble = VectorAssembler(inputCols=["tf_w", "tf_c"], outputCol="features")
     nb = NaiveBayes(smoothing=1.0, modelType="multinomial")
     pipeline = Pipeline(stages=[tokens, grams, tf_w, tf_c, assemble, nb])
-    held = _holdout("_key")
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
     quality = evaluator.evaluate(pipeline.fit(labelled.where(~held)).transform(labelled.where(held)))
     model = pipeline.fit(labelled)

@@ -17,5 +17,6 @@ def no_show_risk_model(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
 
 
 def reply_intent_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Intent of every free-text reply, with the held-out accuracy on button replies."""
-    return models.reply_intent_classifier(Tables(spark, tables_dir).tbl_whatsapp_log).scores
+    """Intent of every free-text reply, with the accuracy on texts that clerks have read and the model has not."""
+    t = Tables(spark, tables_dir)
+    return models.reply_intent_classifier(t.tbl_whatsapp_log, models.understood_answers(t.tbl_whatsapp_retorno, t.rotulo_resposta)).scores

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from careflow.operators import models
@@ -25,3 +27,19 @@ def test_reply_intent_holds_out_button_replies(spark, sf001):
     intents = {r["ds_intencao"] for r in result.scores.collect()}
     assert intents <= set(models.INTENT_OF_PAYLOAD.values())
     assert result.scores.where(F.col("ds_texto").isNull()).count() == 0
+
+
+def test_intents_agree_with_clerks_on_new_texts(spark, sf001):
+    t = Tables(spark, sf001)
+    answers = models.understood_answers(t.tbl_whatsapp_retorno, t.rotulo_resposta)
+    assert answers.count() == answers.select("texto").distinct().count() > 50
+    assert models.reply_intent_classifier(t.tbl_whatsapp_log, answers).quality >= 0.7
+
+
+def test_history_is_what_was_known_before(spark):
+    day = lambda i: datetime(2025, 1, i)
+    agenda = spark.createDataFrame([(i, 1, day(i), s) for i, s in ((1, "F"), (2, "E"), (3, "F"), (4, "F"))], "nr_sequencia long, cd_pessoa long, dt_agenda timestamp_ntz, ie_status_agenda string")
+    agenda = agenda.selectExpr("*", "cast(array() as array<timestamp_ntz>) dt_chegadas", "1 cd_tipo_agenda", "1 nr_seq_local", "30 nr_minuto_duracao")
+    people = spark.createDataFrame([(1, day(1), "F")], "cd_pessoa long, dt_nascimento timestamp_ntz, ie_sexo string")
+    rows = models.no_show_features(agenda, people, "2025-01-04 00:00:00").orderBy("nr_sequencia").collect()
+    assert [(r.hist_n, round(r.hist_taxa, 2)) for r in rows] == [(0, -1), (1, 1), (2, 0.5), (3, 0.67)]
