@@ -62,7 +62,7 @@ def chat_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataF
     """``records`` (a JSON text in ``record``) with ``layout`` and ``turns``, an array of (role, text).
 
     Fields that no layout knows are ignored. A record of an unknown layout, null or not JSON, has null for both. Null
-    roles and texts are empty.
+    roles and texts are empty. Text after a record's JSON value is ignored.
     """
     lists = sorted({x.items[0] for x in layouts if x.items})
     inner = sorted({f for x in layouts if x.items for f in x.items[1:]})

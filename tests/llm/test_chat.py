@@ -29,6 +29,7 @@ def test_layouts_and_round_trip(spark):
         add("instruction", [("user", ask), ("assistant", answer)], {"instruction": ask, "output": answer, "source": {"a": [1]}})
         add("prompt", [("system", more), ("user", ask), ("assistant", answer)], {"system": more, "prompt": ask, "response": answer})
     add("messages", [("", "x"), ("user", "")], {"messages": [{"role": None, "content": "x"}, {"role": "user", "content": None}]})
+    add("prompt", [("user", "x"), ("assistant", "y")], '{"prompt": "x", "response": "y"} and more')
     for odd in (None, "", "{", "[1]", {"prompt": "x"}, {"messages": []}):
         add(None, None, odd)
 
