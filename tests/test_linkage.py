@@ -6,6 +6,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
+from careflow.operators import linkage
 from careflow.operators.linkage import learn_odds, patient_record_linkage
 from careflow.sources.tables import read_table
 
@@ -34,6 +35,25 @@ def test_no_patients(spark, sf0001):
     assert patient_record_linkage(staging.limit(0), persons).isEmpty()
 
 
+def test_pairs_are_counted_once_and_not_passed_on(spark, monkeypatch):
+    # Made-up patients: 150 of one name in the register, 20 of that name in the bookings, with other birth dates.
+    persons = spark.range(150).selectExpr("id AS cd_pessoa", "'ANA LIMA' AS nm_pessoa", "timestamp_ntz '1950-01-01' + make_interval(0, 0, 0, int(id)) AS dt_nascimento",
+                                          "string(null) AS nr_cpf")
+    staging = spark.range(20).selectExpr("id AS nr_sequencia", "'Ana Lima' AS nm_cliente", "date_format(date_add(date '1950-01-11', int(id)), 'dd/MM/yyyy') AS dt_nasc",
+                                         "string(null) AS cpf")
+    kept = {}
+
+    def keep(df, purpose, save=linkage.saved):
+        kept[purpose] = save(df, purpose)
+        return kept[purpose]
+
+    monkeypatch.setattr(linkage, "saved", keep)
+    found = {r["nr_sequencia"]: r["cd_pessoa"] for r in patient_record_linkage(staging, persons).collect()}
+    assert len(found) == 20 and all(p in (None, b + 10) for b, p in found.items())
+    rows, pairs = kept["candidates"].selectExpr("count(*)", "sum(n)").first()
+    assert pairs == 20 * 150 and rows <= 20 * 3  # equal, similar and different birth dates
+
+
 def test_agreement_that_chance_explains_says_little():
     same, chance = {(2, 2, 2): 900, (2, 2, 0): 50, (0, 2, 0): 40}, {(0, 2, 0): 500, (0, 0, 0): 500}
     _, (name, born, _) = learn_odds(same, chance, 1_000_000)
