@@ -35,12 +35,20 @@ def pending_by_pair(items: DataFrame, as_of: str = AS_OF) -> DataFrame:
                  F.max("ds_marca").alias("ds_marca"), F.max("ds_equipamento").alias("ds_equipamento")))
 
 
+def rejections(events: DataFrame) -> DataFrame:
+    """The distinct events that reject a brand."""
+    # Repeated deliveries are identical rows, so filtering first is the same and reaches the scan.
+    return distinct_events(events.where(F.col("nr_seq_status_aval") == REJECTED))
+
+
 def rejected_brand_alert(events: DataFrame, items: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """One alert per rejection event whose brand still has items pending delivery."""
-    # Repeated deliveries are identical rows, so filtering first is the same and reaches the scan.
-    rejections = distinct_events(events.where(F.col("nr_seq_status_aval") == REJECTED))
-    pending = pending_by_pair(items, as_of).withColumnRenamed("nr_seq_marca", "nr_sequencia")
-    return (rejections.join(pending, ["cd_equipamento", "nr_sequencia"])
+    return alerts_of(rejections(events), pending_by_pair(items, as_of))
+
+
+def alerts_of(rejected: DataFrame, pending: DataFrame) -> DataFrame:
+    """The alert of each distinct rejection event that has ``pending`` orders (``pending_by_pair``)."""
+    return (rejected.join(pending.withColumnRenamed("nr_seq_marca", "nr_sequencia"), ["cd_equipamento", "nr_sequencia"])
             .select("nr_seq_evento", "nr_sequencia", "cd_equipamento", "cd_referencia", "ds_marca",
                     "ds_equipamento", "qt_itens", "ds_pedidos"))
 
